@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from litlake.config import DEFAULT
-from litlake.plans import analytics, silver
+from litlake.plans import analytics, expectations, profiling, quality, silver
 from litlake.sources.tables import read_table
 
 
@@ -187,3 +187,144 @@ def score_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_students(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct students per state and year."""
     return analytics.approx_distinct_students(_students(spark, root))
+
+
+# ---- Quality rules -----------------------------------------------------------
+
+def _territory(spark, root):
+    return silver.dim_territory(_read(spark, root, "municipios"))
+
+
+def rule_referential(spark: SparkSession, root: str) -> DataFrame:
+    """Q1: target-versus-result rows missing from the territory dimension."""
+    return quality.rule_referential(_comparison(spark, root), _territory(spark, root)).select(
+        "id", "severidade", "observado", "aprovado")
+
+
+def rule_id_format(spark: SparkSession, root: str) -> DataFrame:
+    """Q2: municipal ids typed as text with seven characters."""
+    return quality.rule_id_format(_indicator(spark, root)).select("id", "severidade", "tipo", "observado", "aprovado")
+
+
+def rule_unique_key(spark: SparkSession, root: str) -> DataFrame:
+    """Q3: repeated (ano, id_municipio, rede_codigo) groups."""
+    return quality.rule_unique_key(_indicator(spark, root)).select("id", "severidade", "observado", "aprovado")
+
+
+def rule_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Q4: territory rows without state or region."""
+    return quality.rule_hierarchy(_territory(spark, root)).select("id", "severidade", "observado", "aprovado")
+
+
+def rule_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Q5: raw literacy flags against the cutoff."""
+    return quality.rule_cutoff(_read(spark, root, "alunos")).select(
+        "id", "severidade", "observado", "testados", "aprovado")
+
+
+def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Q6 (warning): municipalities and years covered."""
+    return quality.rule_coverage(_indicator(spark, root)).select("id", "severidade", "municipios", "anos", "aprovado")
+
+
+def rule_structural_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Q7 (warning): level distribution only in 2024 rows."""
+    return quality.rule_structural_nulls(_indicator(spark, root)).select("id", "severidade", "observado", "aprovado")
+
+
+def rule_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Q8: raw and conformed municipal results have equal row counts."""
+    return quality.rule_volume(_read(spark, root, "municipios"), _indicator(spark, root)).select(
+        "id", "severidade", "bronze", "silver", "aprovado")
+
+
+# ---- Bronze expectations -------------------------------------------------------
+
+def _expectation_inputs(spark, root):
+    return {n: _read(spark, root, n) for n in ("municipios", "metas_municipios", "alunos")}
+
+
+def expect_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Declared compound keys of results and targets are unique."""
+    return expectations.unique_checks(_expectation_inputs(spark, root))
+
+
+def expect_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier and year columns have no NULL."""
+    return expectations.not_null_checks(_expectation_inputs(spark, root))
+
+
+def expect_between(spark: SparkSession, root: str) -> DataFrame:
+    """Rates, targets and scores lie within inclusive ranges."""
+    return expectations.between_checks(_expectation_inputs(spark, root))
+
+
+def expect_in_parent(spark: SparkSession, root: str) -> DataFrame:
+    """Target and student municipality ids occur in the results."""
+    return expectations.in_parent_checks(_expectation_inputs(spark, root))
+
+
+# ---- Profiling -----------------------------------------------------------------
+
+def _raw(spark, root, names=profiling.RAW_TABLES):
+    return {n: _read(spark, root, n) for n in names}
+
+
+def profile_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and surplus duplicates per raw table."""
+    return profiling.profile_inventory(_raw(spark, root))
+
+
+def profile_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Code meanings per table and column."""
+    return profiling.profile_dictionary(_read(spark, root, "dicionario"))
+
+
+def profile_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct network and year values per raw table."""
+    return profiling.profile_domains(_raw(spark, root, profiling.RAW_TABLES[:-1]))
+
+
+def profile_vintage_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Targets revised between vintages."""
+    return profiling.profile_vintage_drift({
+        "metas_municipios": (_read(spark, root, "metas_municipios"), "id_municipio"),
+        "metas_uf": (_read(spark, root, "metas_uf"), "sigla_uf"),
+        "metas_brasil": (_read(spark, root, "metas_brasil"), None),
+    }, DEFAULT.target_prefix)
+
+
+def profile_presence_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal results per year with and without level distribution."""
+    return profiling.profile_presence_crosstab(_read(spark, root, "municipios"), list(DEFAULT.level_columns))
+
+
+def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count and share of every raw column."""
+    return profiling.profile_nulls(_raw(spark, root))
+
+
+def profile_absent_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Absent students and their not-literate flags."""
+    return profiling.profile_absent_labels(_read(spark, root, "alunos"))
+
+
+def profile_candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Surplus rows per candidate key."""
+    return profiling.profile_candidate_keys(_raw(spark, root, profiling.RAW_TABLES[:-1]))
+
+
+def key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Municipality key sets of results and targets."""
+    return profiling.key_coverage_of(_read(spark, root, "municipios"), _read(spark, root, "metas_municipios"),
+                                     DEFAULT.universe_size)
+
+
+def key_difference(spark: SparkSession, root: str) -> DataFrame:
+    """States with targets but no state result."""
+    return profiling.key_difference_of(_read(spark, root, "metas_uf"), _read(spark, root, "alfabetizacao"))
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """A handful of municipal result rows."""
+    return profiling.preview_rows(_read(spark, root, "municipios"), 20)
