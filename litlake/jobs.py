@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from litlake import contracts
 from litlake.config import DEFAULT
-from litlake.plans import analytics, expectations, profiling, quality, silver
-from litlake.sources.tables import read_table
+from litlake.plans import analytics, corrections, expectations, models, named, profiling, publish, quality, silver
+from litlake.session import lake_root, new_run_id
+from litlake.sources import bronze, catalog
+from litlake.sources.tables import read_first_available, read_table
+from litlake.streaming import corrections as stream_corrections
+from litlake.streaming import students as stream_students
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -328,3 +333,119 @@ def key_difference(spark: SparkSession, root: str) -> DataFrame:
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """A handful of municipal result rows."""
     return profiling.preview_rows(_read(spark, root, "municipios"), 20)
+
+
+def ml_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table per municipality and year."""
+    return analytics.ml_features(_indicator(spark, root), _targets(spark, root), _students(spark, root))
+
+
+# ---- Models ----------------------------------------------------------------------
+
+def _prior_features(spark, root):
+    return models.prior_year_features(_indicator(spark, root), _history(spark, root), 2023, 2024)
+
+
+def predict_municipal_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted 2024 municipal-network rate for held-out municipalities."""
+    panel = analytics.balanced_panel(_indicator(spark, root))
+    return models.predict_rate(panel, _prior_features(spark, root))
+
+
+def target_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of missing the 2024 target for held-out municipalities."""
+    return models.miss_risk(_comparison(spark, root), _prior_features(spark, root), 2024)
+
+
+# ---- Lake jobs: landing, catalog, Silver, quality, exports -------------------------
+
+def _run_folder(spark: SparkSession, kind: str) -> tuple[str, str]:
+    run_id = new_run_id()
+    return run_id, f"{lake_root(spark)}/{kind}/{run_id}"
+
+
+def _bronze_inputs(spark, root):
+    return {n: _read(spark, root, n) for n in publish.BRONZE_INPUTS}
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the seven raw tables unchanged in Bronze and count their rows."""
+    return bronze.ingest(spark, root, f"{lake_root(spark)}/bronze")
+
+
+def catalog_discover(spark: SparkSession, root: str) -> DataFrame:
+    """Land the project's raw tables and the corrections feed in Bronze, then
+    register every Bronze table folder in the bronze database and list
+    their columns."""
+    bronze_root = f"{lake_root(spark)}/bronze"
+    bronze.ingest(spark, root, bronze_root, [*contracts.BRONZE_SOURCES, "retificacoes"])
+    return catalog.discover(spark, bronze_root, "bronze")
+
+
+def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw tables, then audit the bronze database."""
+    bronze.ingest(spark, root, f"{lake_root(spark)}/bronze")
+    return catalog.audit(spark, "bronze")
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the eight Silver tables; rows of inputs and outputs."""
+    return publish.build_and_write(spark, _bronze_inputs(spark, root), f"{lake_root(spark)}/silver")
+
+
+def silver_staged_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Stage Silver, gate it, publish only a clean run. A blocked run is
+    logged and reported with publicada false; use
+    ``publish.staged_publish(..., raise_on_block=True)`` to fail instead."""
+    return publish.staged_publish(spark, _bronze_inputs(spark, root), lake_root(spark), raise_on_block=False)
+
+
+def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate the eight rules on Silver built from the raw tables and save
+    the report. Returns the rule table; ``quality.run_gate`` with
+    ``raise_on_block=True`` fails the run instead."""
+    bronze_tables = _bronze_inputs(spark, root)
+    built = silver.build_silver(spark, bronze_tables)
+    return quality.run_gate(spark, built, bronze_tables, f"{lake_root(spark)}/reports", raise_on_block=False)
+
+
+def bronze_expectations(spark: SparkSession, root: str) -> DataFrame:
+    """Run the three Bronze suites, saving definitions and results as JSON."""
+    tables = {n: read_first_available(spark, [f"{root}/{n}.parquet"]) for n in ("municipios", "metas_municipios", "alunos")}
+    _, out = _run_folder(spark, "expectativas")
+    return expectations.run_suites(spark, tables, out)
+
+
+def named_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run every saved query against Silver and save each as CSV."""
+    built = silver.build_silver(spark, _bronze_inputs(spark, root))
+    return named.run_saved(spark, built, "all", f"{lake_root(spark)}/exports")
+
+
+def corrections_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal results with the latest correction of each value applied."""
+    return corrections.merge_corrections(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
+
+
+def corrections_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the corrections feed into Bronze, each event once."""
+    _, folder = _run_folder(spark, "streams/retificacoes")
+    folders = stream_corrections.CorrectionsFolders(folder)
+    stream_corrections.run_corrections_stream(spark, root, folders)
+    return stream_corrections.landed_events(spark, folders)
+
+
+def stream_corrections_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the corrections feed into per-day counts and worst delays."""
+    _, folder = _run_folder(spark, "streams/retificacoes")
+    folders = stream_corrections.CorrectionsFolders(folder)
+    stream_corrections.run_corrections_stream(spark, root, folders)
+    return stream_corrections.daily_counts(spark, folders)
+
+
+def stream_student_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Stream student files into running counts and weighted rates."""
+    _, folder = _run_folder(spark, "streams/alunos")
+    folders = stream_students.StudentRateFolders(folder)
+    stream_students.run_student_stream(spark, root, folders)
+    return stream_students.current_rates(spark, folders)

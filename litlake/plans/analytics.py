@@ -341,3 +341,50 @@ def approx_distinct_students(students: DataFrame, rsd: float = 0.01) -> DataFram
         F.count("id_aluno").alias("_ids"),
     )
     return agg.select("ano", "sigla_uf", "linhas", F.least("_est", "_ids").alias("alunos_distintos"))
+
+
+def ml_features(indicator: DataFrame, resolved_targets: DataFrame, students: DataFrame, network: str = "3") -> DataFrame:
+    """One row per municipality and year with a network result: mean rate
+    and score, the previous year's rate, the resolved target and microdata
+    aggregates.
+
+    Every input is aggregated to one row per (id_municipio, ano) before it
+    is joined, and all joins use that same key, so the planner can keep one
+    hash partitioning through the chain instead of reshuffling per join."""
+    results = (
+        indicator.where(F.col("rede_codigo") == network)
+        .groupBy("id_municipio", "ano")
+        .agg(F.avg("taxa_alfabetizacao").alias("taxa"), F.avg("media_portugues").alias("media_portugues"))
+    )
+    previous = results.select("id_municipio", (F.col("ano") + 1).alias("ano"), F.col("taxa").alias("taxa_anterior"))
+    targets = resolved_targets.where(
+        (F.col("nivel_territorial") == "municipio") & (F.col("rede_codigo") == network)
+    ).select("id_municipio", F.col("ano_meta").alias("ano"), F.col("meta_alfabetizacao").alias("meta"))
+    valid = F.coalesce(F.col("aluno_valido"), F.lit(False))
+    micro = (
+        students.where(F.col("rede_codigo") == network)
+        .groupBy("id_municipio", "ano")
+        .agg(
+            *_student_measures("taxa_microdados"),
+            C.count_where(valid & (F.col("faixa_proximidade") == "proximo_abaixo")).alias("_below"),
+        )
+    )
+    joined = (
+        results.join(previous, ["id_municipio", "ano"], "left")
+        .join(targets, ["id_municipio", "ano"], "left")
+        .join(micro, ["id_municipio", "ano"], "left")
+    )
+    return joined.select(
+        "id_municipio",
+        "ano",
+        C.state_of_id("id_municipio").alias("sigla_uf"),
+        C.region_of_id("id_municipio").alias("regiao"),
+        "taxa",
+        "media_portugues",
+        "taxa_anterior",
+        "meta",
+        F.coalesce(F.col("alunos"), F.lit(0)).cast("bigint").alias("alunos"),
+        F.coalesce(F.col("validos"), F.lit(0)).cast("bigint").alias("validos"),
+        "taxa_microdados",
+        C.percent(F.col("_below"), F.col("validos")).alias("pct_proximo_abaixo"),
+    )
