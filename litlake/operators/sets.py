@@ -14,6 +14,20 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent_keys.distinct(), child[key] == F.col("_parent_key"), "left_anti")
 
 
+def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Number of child rows (repeats counted) whose key matches no parent
+    key; NULL keys count as orphans. One row, column ``observado``.
+
+    The child is first reduced to one row per key with its row count
+    (partial aggregation, so a key holding a large share of the rows is
+    collapsed on the map side); only distinct keys meet the parent in the
+    anti join, and only keys ever cross the shuffle."""
+    per_key = child.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_n"))
+    parent_keys = parent.select(F.col(key).alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    missing = per_key.join(parent_keys, F.col("_k") == F.col("_p"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("observado"))
+
+
 def key_coverage(a: DataFrame, b: DataFrame, key: str, universe: int) -> DataFrame:
     """Sizes of two distinct non-NULL key sets, their differences and the
     part of a universe neither covers. One shuffle on the key."""

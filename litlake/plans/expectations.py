@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.functions import columns as C
-from litlake.operators.sets import rows_in_repeated_groups
+from litlake.operators.sets import orphan_count, rows_in_repeated_groups
 
 TARGET_COLUMNS = [f"meta_alfabetizacao_{y}" for y in range(2024, 2031)]
 
@@ -92,10 +92,9 @@ def expect_between(df: DataFrame, table: str, bounds: list[tuple[str, float, flo
 def expect_in_parent(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows (repeats counted) whose non-NULL value is absent from the
     parent's values."""
-    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    missing = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_k"), "left_anti")
-    return missing.agg(F.count("*").alias("fora")).select(
-        F.lit(table).alias("tabela"), F.lit(column).alias("coluna"), "fora", (F.col("fora") == 0).alias("passou"))
+    counted = orphan_count(child.where(F.col(column).isNotNull()), parent.select(F.col(parent_column).alias(column)), column)
+    return counted.select(F.lit(table).alias("tabela"), F.lit(column).alias("coluna"), F.col("observado").alias("fora"),
+                          (F.col("observado") == 0).alias("passou"))
 
 
 def unique_checks(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,9 @@
 """Models over municipal features, trained with pyspark.ml.
 
-Features use only information available before the predicted year: the
+The training frame is persisted while a model fits: the optimiser passes
+over it many times, and without it every pass would recompute the whole
+lineage from the raw files. Features use only information available before
+the predicted year: the
 previous year's municipal-network rate and mean score and the targets and
 levels published in the earlier vintage. Train and test split on the last
 character of the municipality id, so the split is stable across runs and
@@ -75,10 +78,13 @@ def predict_rate(panel: DataFrame, features: DataFrame) -> DataFrame:
     data = panel.select("id_municipio", F.col("taxa_2023").alias("_t23"), F.col("taxa_2024").alias("label")).join(
         features, "id_municipio", "left"
     ).withColumn("taxa_anterior", F.coalesce(F.col("taxa_anterior"), F.col("_t23")))
-    train = data.where(is_train())
-    usable = _usable(train, FEATURES)
-    model = Pipeline(stages=[*_assemble(usable), LinearRegression(featuresCol="features", labelCol="label",
-                                                                  regParam=0.01)]).fit(train)
+    train = data.where(is_train()).persist()
+    try:
+        usable = _usable(train, FEATURES)
+        model = Pipeline(stages=[*_assemble(usable), LinearRegression(featuresCol="features", labelCol="label",
+                                                                      regParam=0.01)]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(data.where(is_test()))
     return scored.select(
         "id_municipio", F.col("label").alias("taxa_2024"),
@@ -101,9 +107,12 @@ def miss_risk(comparison: DataFrame, features: DataFrame, year: int = 2024) -> D
         "folga", F.col("meta") - F.col("taxa_anterior")
     ).withColumn("label", (~F.col("atingiu_meta")).cast("double"))
     names = ["meta", "folga", *FEATURES]
-    train = data.where(is_train())
-    usable = _usable(train, names)
-    model = Pipeline(stages=[*_assemble(usable), LogisticRegression(featuresCol="features", labelCol="label",
-                                                                    regParam=0.01)]).fit(train)
+    train = data.where(is_train()).persist()
+    try:
+        usable = _usable(train, names)
+        model = Pipeline(stages=[*_assemble(usable), LogisticRegression(featuresCol="features", labelCol="label",
+                                                                        regParam=0.01)]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(data.where(is_test()))
     return scored.select("id_municipio", "atingiu_meta", vector_to_array("probability")[1].alias("risco"))

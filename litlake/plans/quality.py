@@ -18,8 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from litlake.config import DEFAULT, LiteracyConfig
 from litlake.functions import columns as C
-from litlake.operators.sets import orphans
-from litlake.plans import analytics
+from litlake.operators.sets import orphan_count
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +58,7 @@ def _rule(df: DataFrame, rule_id: str, passed) -> DataFrame:
 def rule_referential(comparison: DataFrame, territory: DataFrame) -> DataFrame:
     """Q1: target-versus-result rows whose municipality is missing from the
     territory dimension (NULL ids included). Counts rows, not ids."""
-    observed = orphans(comparison.select("id_municipio"), territory, "id_municipio").agg(
-        F.count("*").alias("observado"))
+    observed = orphan_count(comparison, territory, "id_municipio")
     return _rule(observed, "Q1", F.col("observado") == 0)
 
 
@@ -224,10 +222,19 @@ def run_gate(
 
     Returns the rule table as a small local DataFrame."""
     rules = evaluate_rules(silver, bronze, config).collect()
-    composition = analytics.status_composition(silver["meta_vs_resultado"]).collect()
-    rate = analytics.attainment_rate(silver["meta_vs_resultado"]).first()
+    # One pass over target-versus-result gives both the composition and the
+    # attainment rate (attained rows are counted among comparable ones).
+    composition = (
+        silver["meta_vs_resultado"].groupBy("situacao_meta")
+        .agg(F.count("*").alias("linhas"), F.count_distinct("id_municipio").alias("municipios"),
+             C.count_where(F.col("atingiu_meta")).alias("atingiram"))
+        .orderBy(F.col("linhas").desc(), "situacao_meta").collect()
+    )
+    comparable = [c for c in composition if c["situacao_meta"] == "comparavel"]
+    attained = comparable[0]["atingiram"] if comparable else 0
+    total = comparable[0]["linhas"] if comparable else 0
     now = _dt.datetime.now(_dt.timezone.utc)
-    text = render_report(rules, composition, rate["atingiram"], rate["comparaveis"], now, database)
+    text = render_report(rules, composition, attained, total, now, database)
     path = f"{report_dir.rstrip('/')}/qualidade_silver_{now.strftime('%Y%m%dT%H%M%S%fZ')}.md"
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
     log.info("quality report saved to %s", path)

@@ -30,11 +30,14 @@ def write_snapshot(
     """Write ``df`` to a new folder and return the number of rows written.
 
     The count is taken by ``observe`` during the write, so the data is not
-    scanned twice. Without ``single_file`` the output is rebalanced into
-    evenly sized files rather than funnelled through one task."""
+    scanned twice. Output files follow the plan's own partitions: input
+    splits for projections, adaptive-sized shuffle partitions after a
+    shuffle, so no extra shuffle is added just to size files.
+    ``single_file`` is for small tables (dimensions, reports) only."""
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed = observed.coalesce(1) if single_file else observed.hint("rebalance")
+    if single_file:
+        observed = observed.coalesce(1)
     writer = observed.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
