@@ -135,6 +135,17 @@ def status_composition(comparison: DataFrame) -> DataFrame:
     )
 
 
+def status_summary(comparison: DataFrame) -> DataFrame:
+    """Per status: rows, distinct municipalities and rows that attained the
+    target. One pass yields both the status composition and, from the
+    comparable row, the attainment rate."""
+    return comparison.groupBy("situacao_meta").agg(
+        F.count("*").alias("linhas"),
+        F.count_distinct("id_municipio").alias("municipios"),
+        C.count_where(F.col("atingiu_meta")).alias("atingiram"),
+    ).orderBy(F.col("linhas").desc(), F.col("situacao_meta"))
+
+
 def attainment_rate(comparison: DataFrame) -> DataFrame:
     """Attained and comparable rows over all years, and the percentage (0.0
     when nothing is comparable)."""

@@ -1,8 +1,10 @@
 """Models over municipal features, trained with pyspark.ml.
 
-The training frame is persisted while a model fits: the optimiser passes
-over it many times, and without it every pass would recompute the whole
-lineage from the raw files. Features use only information available before
+The model frame (one row per municipality) is persisted: the optimiser
+passes over the training rows many times and the held-out rows are scored
+afterwards, and without it every pass would recompute the whole lineage
+from the raw files. It is a cache, not a lineage cut: a lost block is
+recomputed from the lineage. Features use only information available before
 the predicted year: the
 previous year's municipal-network rate and mean score and the targets and
 levels published in the earlier vintage. Train and test split on the last
@@ -13,10 +15,8 @@ independent of partitioning.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,17 +74,15 @@ def _usable(df: DataFrame, features: list[str]) -> list[str]:
 
 def predict_rate(panel: DataFrame, features: DataFrame) -> DataFrame:
     """Linear regression of the target-year rate on prior-year features;
-    predictions for held-out municipalities, clipped to 0-100."""
+    predictions for held-out municipalities, clipped to 0-100. The normal
+    equations are aggregated in one pass over the training rows."""
     data = panel.select("id_municipio", F.col("taxa_2023").alias("_t23"), F.col("taxa_2024").alias("label")).join(
         features, "id_municipio", "left"
-    ).withColumn("taxa_anterior", F.coalesce(F.col("taxa_anterior"), F.col("_t23")))
-    train = data.where(is_train()).persist()
-    try:
-        usable = _usable(train, FEATURES)
-        model = Pipeline(stages=[*_assemble(usable), LinearRegression(featuresCol="features", labelCol="label",
-                                                                      regParam=0.01)]).fit(train)
-    finally:
-        train.unpersist()
+    ).withColumn("taxa_anterior", F.coalesce(F.col("taxa_anterior"), F.col("_t23"))).persist()
+    train = data.where(is_train())
+    usable = _usable(train, FEATURES)
+    model = Pipeline(stages=[*_assemble(usable), LinearRegression(featuresCol="features", labelCol="label",
+                                                                  regParam=0.01, solver="normal")]).fit(train)
     scored = model.transform(data.where(is_test()))
     return scored.select(
         "id_municipio", F.col("label").alias("taxa_2024"),
@@ -95,7 +93,9 @@ def predict_rate(panel: DataFrame, features: DataFrame) -> DataFrame:
 def miss_risk(comparison: DataFrame, features: DataFrame, year: int = 2024) -> DataFrame:
     """Logistic regression of missing the year's target on the resolved
     target and prior-year features; risk scores for held-out
-    municipalities."""
+    municipalities. Fitted by iteratively reweighted least squares: each
+    iteration is one pass that aggregates a small normal-equation system,
+    so it converges in a handful of jobs."""
     rows = (
         comparison.where((F.col("ano") == year) & (F.col("situacao_meta") == "comparavel")
                          & F.col("atingiu_meta").isNotNull())
@@ -105,14 +105,11 @@ def miss_risk(comparison: DataFrame, features: DataFrame, year: int = 2024) -> D
     )
     data = rows.join(features, "id_municipio", "left").withColumn(
         "folga", F.col("meta") - F.col("taxa_anterior")
-    ).withColumn("label", (~F.col("atingiu_meta")).cast("double"))
+    ).withColumn("label", (~F.col("atingiu_meta")).cast("double")).persist()
     names = ["meta", "folga", *FEATURES]
-    train = data.where(is_train()).persist()
-    try:
-        usable = _usable(train, names)
-        model = Pipeline(stages=[*_assemble(usable), LogisticRegression(featuresCol="features", labelCol="label",
-                                                                        regParam=0.01)]).fit(train)
-    finally:
-        train.unpersist()
+    train = data.where(is_train())
+    usable = _usable(train, names)
+    model = Pipeline(stages=[*_assemble(usable), GeneralizedLinearRegression(
+        featuresCol="features", labelCol="label", family="binomial", link="logit", regParam=0.01, maxIter=25)]).fit(train)
     scored = model.transform(data.where(is_test()))
-    return scored.select("id_municipio", "atingiu_meta", vector_to_array("probability")[1].alias("risco"))
+    return scored.select("id_municipio", "atingiu_meta", F.col("prediction").alias("risco"))

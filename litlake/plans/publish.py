@@ -95,10 +95,10 @@ def build_and_write(
         for name, path in paths.items():
             point_table(spark, f"{database}.{name}", path)
     comparison = read_silver(spark, paths["meta_vs_resultado"], "meta_vs_resultado")
-    for r in analytics.status_composition(comparison).collect():
+    for r in analytics.status_summary(comparison).collect():
         log.info("status %s: %d rows, %d municipalities", r["situacao_meta"], r["linhas"], r["municipios"])
-    rate = analytics.attainment_rate(comparison).first()
-    log.info("attainment: %d of %d (%.1f%%)", rate["atingiram"], rate["comparaveis"], rate["percentual"])
+        if r["situacao_meta"] == "comparavel":
+            log.info("attainment: %d of %d comparable rows", r["atingiram"], r["linhas"])
     report = _bronze_counts(bronze) + [("silver", name, n) for name, n in rows.items()]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

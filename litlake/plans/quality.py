@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from litlake.config import DEFAULT, LiteracyConfig
 from litlake.functions import columns as C
 from litlake.operators.sets import orphan_count
+from litlake.plans import analytics
 
 log = logging.getLogger(__name__)
 
@@ -224,12 +225,7 @@ def run_gate(
     rules = evaluate_rules(silver, bronze, config).collect()
     # One pass over target-versus-result gives both the composition and the
     # attainment rate (attained rows are counted among comparable ones).
-    composition = (
-        silver["meta_vs_resultado"].groupBy("situacao_meta")
-        .agg(F.count("*").alias("linhas"), F.count_distinct("id_municipio").alias("municipios"),
-             C.count_where(F.col("atingiu_meta")).alias("atingiram"))
-        .orderBy(F.col("linhas").desc(), "situacao_meta").collect()
-    )
+    composition = analytics.status_summary(silver["meta_vs_resultado"]).collect()
     comparable = [c for c in composition if c["situacao_meta"] == "comparavel"]
     attained = comparable[0]["atingiram"] if comparable else 0
     total = comparable[0]["linhas"] if comparable else 0

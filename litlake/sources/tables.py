@@ -32,6 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str, layout: str = "file")
     return spark.read.parquet(table_path(root, name, layout))
 
 
+def extract(spark: SparkSession, root: str, name: str, layout: str = "file") -> tuple[DataFrame, "Observation"]:
+    """A whole source table with an observation that holds its row count
+    once the frame has been written or otherwise fully consumed, so
+    counting needs no second scan."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observation = Observation(f"rows_{name}")
+    df = read_table(spark, root, name, layout).observe(observation, F.count(F.lit(1)).alias("rows"))
+    return df, observation
+
+
 def read_tables(spark: SparkSession, root: str, names: Iterable[str], layout: str = "file") -> dict[str, DataFrame]:
     """Scan several tables by path under logical names."""
     return {n: read_table(spark, root, n, layout) for n in names}

@@ -133,3 +133,31 @@ def test_saved_queries_export_csv(spark, data_dir, scratch):
     assert saved.columns == ["id_municipio", "sigla_uf", "regiao", "taxa_realizada", "meta", "distancia"]
     with pytest.raises(KeyError):
         named.run_saved(spark, built, "no_such_query", scratch)
+
+
+def test_preview_rows_are_input_rows(spark, data_dir):
+    from litlake import jobs
+    root = f"{data_dir}/odd"
+    preview = jobs.preview_rows(spark, root)
+    source = spark.read.parquet(f"{root}/municipios.parquet")
+    assert preview.columns == source.columns
+    assert preview.count() == min(20, source.count())
+    # Every previewed row occurs in the input at least as often as shown.
+    assert preview.exceptAll(source).count() == 0
+
+
+def test_declare_silver_creates_contract_tables(spark, scratch):
+    declared = catalog.declare_silver(spark, f"{scratch}/silver", "silver_t8")
+    assert len(declared) == 8
+    for name, schema in contracts.SILVER.items():
+        table = spark.table(f"silver_t8.{name}")
+        assert table.schema.simpleString() == schema.simpleString()
+        assert table.count() == 0
+
+
+def test_extract_counts_while_writing(spark, data_dir, scratch):
+    from litlake.sources.lake import write_snapshot
+    from litlake.sources.tables import extract
+    df, observation = extract(spark, f"{data_dir}/sf0.001", "alunos")
+    written = write_snapshot(df, f"{scratch}/alunos")
+    assert observation.get["rows"] == written == spark.read.parquet(f"{data_dir}/sf0.001/alunos.parquet").count()
