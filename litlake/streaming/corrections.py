@@ -52,7 +52,9 @@ def daily_partials(events: DataFrame) -> DataFrame:
     """Per publication day (UTC) and type: events and the worst delay in
     hours. Mergeable: counts add up and maxima take the max."""
     delay_hours = (F.unix_micros("recebido_em") - F.unix_micros("publicado_em")) / F.lit(3.6e9)
-    return events.groupBy(F.to_date("publicado_em").alias("dia"), "tipo").agg(
+    # The UTC calendar day, independent of the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("publicado_em") / F.lit(86_400_000_000)).cast("int"))
+    return events.groupBy(utc_day.alias("dia"), "tipo").agg(
         F.count("*").alias("eventos"), F.max(delay_hours).alias("atraso_maximo_horas"))
 
 

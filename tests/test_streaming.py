@@ -99,3 +99,19 @@ def test_student_stream_keeps_totals_across_restart(spark, data_dir, scratch):
         ss.run_student_stream(spark, f"{scratch}/in", folders, layout="folder")
     names, rows = reference(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
     assert_same_rows(ss.current_rates(spark, folders).collect(), rows, names)
+
+
+def test_daily_counts_use_the_utc_day(spark):
+    import datetime as dt
+    utc = dt.timezone.utc
+    # Made-up events published just before and just after midnight UTC.
+    rows = [(1, dt.datetime(2024, 3, 1, 23, 59, tzinfo=utc), dt.datetime(2024, 3, 2, 0, 30, tzinfo=utc), "retificacao"),
+            (2, dt.datetime(2024, 3, 2, 0, 1, tzinfo=utc), dt.datetime(2024, 3, 1, 23, 0, tzinfo=utc), "retificacao")]
+    df = spark.createDataFrame(rows, "id_evento bigint, publicado_em timestamp, recebido_em timestamp, tipo string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = {(str(r.dia), r.eventos, round(r.atraso_maximo_horas, 4)) for r in sc.daily_partials(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {("2024-03-01", 1, 0.5167), ("2024-03-02", 1, -1.0167)}
