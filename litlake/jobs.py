@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litlake import contracts
+from litlake import schemas
 from litlake.config import DEFAULT
 from litlake.plans import analytics, corrections, expectations, models, named, profiling, publish, quality, silver
 from litlake.session import lake_root, new_run_id
@@ -378,7 +378,7 @@ def catalog_discover(spark: SparkSession, root: str) -> DataFrame:
     register every Bronze table folder in the bronze database and list
     their columns."""
     bronze_root = f"{lake_root(spark)}/bronze"
-    bronze.ingest(spark, root, bronze_root, [*contracts.BRONZE_SOURCES, "retificacoes"])
+    bronze.ingest(spark, root, bronze_root, [*schemas.BRONZE_SOURCES, "retificacoes"])
     return catalog.discover(spark, bronze_root, "bronze")
 
 

@@ -3,10 +3,10 @@ Spark merge. Raw tables are expected as views named after them."""
 
 from __future__ import annotations
 
-from litlake import contracts
+from litlake import schemas
 
 _ADDRESS = ["ano", "id_municipio", "serie", "rede"]
-_MEASURES = [f.name for f in contracts.BRONZE["municipios"].fields if f.name not in _ADDRESS]
+_MEASURES = [f.name for f in schemas.BRONZE["municipios"].fields if f.name not in _ADDRESS]
 
 _JOINS = "\n".join(
     f"LEFT JOIN w w{i} ON w{i}.campo = '{c}' AND "

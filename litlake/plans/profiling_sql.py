@@ -3,11 +3,11 @@ Spark plans. Raw tables are expected as views named after them."""
 
 from __future__ import annotations
 
-from litlake import contracts
+from litlake import schemas
 from litlake.plans.profiling import CANDIDATE_KEYS, RAW_TABLES
 
 PROFILE_INVENTORY_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {t})::BIGINT AS linhas, {len(contracts.BRONZE[t].fields)} AS colunas, "
+    f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {t})::BIGINT AS linhas, {len(schemas.BRONZE[t].fields)} AS colunas, "
     f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicadas"
     for t in RAW_TABLES
 ) + ") ORDER BY linhas DESC, tabela"
@@ -19,7 +19,7 @@ FROM dicionario GROUP BY id_tabela, nome_coluna ORDER BY id_tabela, nome_coluna"
 
 PROFILE_DOMAINS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"SELECT DISTINCT '{c}' AS coluna, '{t}' AS tabela, CAST({c} AS VARCHAR) AS valor FROM {t} WHERE {c} IS NOT NULL"
-    for c in ("rede", "ano") for t in RAW_TABLES[:-1] if c in contracts.BRONZE[t].fieldNames()
+    for c in ("rede", "ano") for t in RAW_TABLES[:-1] if c in schemas.BRONZE[t].fieldNames()
 ) + ") ORDER BY coluna, tabela, valor"
 
 _DRIFT_SOURCES = [("metas_municipios", "id_municipio"), ("metas_uf", "sigla_uf"), ("metas_brasil", None)]
@@ -28,12 +28,12 @@ PROFILE_VINTAGE_DRIFT_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"min(valor) AS minimo, max(valor) AS maximo FROM ("
     + " UNION ALL ".join(
         f"SELECT {e if e else 'CAST(NULL AS VARCHAR)'} AS entidade, rede, {y} AS ano_meta, meta_alfabetizacao_{y} AS valor FROM {t}"
-        for y in contracts.TARGET_YEARS)
+        for y in schemas.TARGET_YEARS)
     + ") WHERE valor IS NOT NULL AND NOT isnan(valor) GROUP BY entidade, rede, ano_meta HAVING count(DISTINCT valor) > 1"
     for t, e in _DRIFT_SOURCES
 ) + ") ORDER BY tabela, entidade NULLS FIRST, rede, ano_meta"
 
-_ANY = "coalesce(" + ", ".join(contracts.LEVELS) + ") IS NOT NULL"
+_ANY = "coalesce(" + ", ".join(schemas.LEVELS) + ") IS NOT NULL"
 PROFILE_PRESENCE_CROSSTAB_SQL = f"""
 SELECT ano, count(*) FILTER (WHERE NOT ({_ANY}))::BIGINT AS sem_distribuicao,
        count(*) FILTER (WHERE {_ANY})::BIGINT AS com_distribuicao
@@ -44,7 +44,7 @@ PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulos, "
     f"CASE WHEN count(*) = 0 THEN NULL ELSE 100.0::DOUBLE * count(*) FILTER (WHERE {c} IS NULL) / count(*) END AS percentual "
     f"FROM {t}"
-    for t in RAW_TABLES for c in contracts.BRONZE[t].fieldNames()
+    for t in RAW_TABLES for c in schemas.BRONZE[t].fieldNames()
 )
 
 PROFILE_ABSENT_LABELS_SQL = """

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.config import DEFAULT, LiteracyConfig
 from litlake.operators.schema import enforce_schema
 from litlake.plans import analytics, quality, silver
@@ -29,7 +29,7 @@ PUBLISH_SCHEMA = "tabela string, linhas bigint, publicada boolean"
 
 
 def _write(spark: SparkSession, df: DataFrame, run_root: str, name: str, partition_by=None) -> tuple[str, int]:
-    path = f"{run_root.rstrip('/')}/{contracts.SILVER_FOLDERS[name]}"
+    path = f"{run_root.rstrip('/')}/{schemas.SILVER_FOLDERS[name]}"
     rows = write_snapshot(df, path, single_file=name in SMALL_TABLES,
                           partition_by=(partition_by or {}).get(name))
     return path, rows
@@ -37,7 +37,7 @@ def _write(spark: SparkSession, df: DataFrame, run_root: str, name: str, partiti
 
 def read_silver(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a written Silver table back in its declared column order."""
-    return enforce_schema(spark.read.parquet(path), contracts.SILVER[name])
+    return enforce_schema(spark.read.parquet(path), schemas.SILVER[name])
 
 
 def write_silver(
@@ -132,7 +132,7 @@ def staged_publish(
     if publish:
         for name, path in paths.items():
             point_table(spark, f"{database}.{name}", path)
-    result = spark.createDataFrame([(name, rows[name], publish) for name in contracts.SILVER], PUBLISH_SCHEMA)
+    result = spark.createDataFrame([(name, rows[name], publish) for name in schemas.SILVER], PUBLISH_SCHEMA)
     if blocking:
         message = f"Silver run {run_id} not published; blocking rules failed: {', '.join(blocking)}"
         if raise_on_block:

@@ -3,13 +3,13 @@ to check them. Raw tables are expected as views named after them."""
 
 from __future__ import annotations
 
-from litlake import contracts
+from litlake import schemas
 from litlake.plans import analytics_sql as A
 from litlake.plans.quality_sql import SILVER_QUALITY_GATE_SQL
 from litlake.plans.silver_sql import SILVER_CTES
 
 BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS tabela, count(*)::BIGINT AS linhas FROM {t}" for t in contracts.BRONZE_SOURCES
+    f"SELECT '{t}' AS tabela, count(*)::BIGINT AS linhas FROM {t}" for t in schemas.BRONZE_SOURCES
 )
 
 _SILVER_CTE_BY_TABLE = {
@@ -34,7 +34,7 @@ SILVER_STAGED_PUBLISH_SQL = SILVER_CTES + ", gate AS (" + SILVER_QUALITY_GATE_SQ
     "\nUNION ALL\n".join(
         f"SELECT '{t}' AS tabela, (SELECT count(*) FROM {_SILVER_CTE_BY_TABLE[t]})::BIGINT AS linhas, "
         f"NOT EXISTS (SELECT 1 FROM gate WHERE bloqueia) AS publicada"
-        for t in contracts.SILVER
+        for t in schemas.SILVER
     )
 
 _SAVED = [

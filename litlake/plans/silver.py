@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.config import DEFAULT, LiteracyConfig
 from litlake.functions import codes
 from litlake.functions import columns as C
@@ -45,13 +45,13 @@ def dim_territory(municipal_results: DataFrame) -> DataFrame:
         *territory_columns(),
         F.lit(None).cast("string").alias("nome_municipio"),
     ).orderBy(F.col("id_municipio").asc_nulls_first())
-    return enforce_schema(out, contracts.SILVER["dim_territorio"])
+    return enforce_schema(out, schemas.SILVER["dim_territorio"])
 
 
 def dim_network(spark: SparkSession) -> DataFrame:
     """The seven network codes with name and description."""
     rows = [(code, codes.NETWORK_NAMES[code], codes.NETWORK_DESCRIPTIONS[code]) for code in codes.NETWORK_NAMES]
-    return spark.createDataFrame(rows, contracts.SILVER["dim_rede"])
+    return spark.createDataFrame(rows, schemas.SILVER["dim_rede"])
 
 
 def _indicator_measures(df: DataFrame, config: LiteracyConfig) -> list:
@@ -75,7 +75,7 @@ def fact_indicator_municipality(municipios: DataFrame, config: LiteracyConfig =
         *decode_network(),
         *_indicator_measures(municipios, config),
     )
-    return enforce_schema(out, contracts.SILVER["fato_indicador_municipio"])
+    return enforce_schema(out, schemas.SILVER["fato_indicador_municipio"])
 
 
 def fact_indicator_state(alfabetizacao: DataFrame, config: LiteracyConfig = DEFAULT) -> DataFrame:
@@ -89,7 +89,7 @@ def fact_indicator_state(alfabetizacao: DataFrame, config: LiteracyConfig = DEFA
         *decode_network(),
         *_indicator_measures(alfabetizacao, config),
     )
-    return enforce_schema(out, contracts.SILVER["fato_indicador_uf"])
+    return enforce_schema(out, schemas.SILVER["fato_indicador_uf"])
 
 
 def proximity_band(distance, config: LiteracyConfig = DEFAULT):
@@ -130,10 +130,10 @@ def fact_student(alunos: DataFrame, config: LiteracyConfig = DEFAULT) -> DataFra
         proximity_band(distance, config).alias("faixa_proximidade"),
         C.nan_to_null("peso_aluno").alias("peso_aluno"),
     )
-    return enforce_schema(out, contracts.SILVER["fato_aluno"])
+    return enforce_schema(out, schemas.SILVER["fato_aluno"])
 
 
-_TARGET_COLUMNS = list(contracts.SILVER["fato_meta"].fieldNames())
+_TARGET_COLUMNS = list(schemas.SILVER["fato_meta"].fieldNames())
 
 
 def _target_rows(wide: DataFrame, level: str, config: LiteracyConfig) -> DataFrame:
@@ -170,7 +170,7 @@ def target_history(
         _target_rows(metas_uf, "uf", config),
         _target_rows(metas_brasil, "brasil", config),
     ]
-    return enforce_schema(union_by_name(frames), contracts.SILVER["fato_meta"])
+    return enforce_schema(union_by_name(frames), schemas.SILVER["fato_meta"])
 
 
 TARGET_KEY = ["nivel_territorial", "id_municipio", "sigla_uf", "rede_codigo", "ano_meta"]
@@ -184,7 +184,7 @@ def fact_target(history: DataFrame) -> DataFrame:
     level, NULL lowest."""
     latest = latest_per_group(history, TARGET_KEY, TARGET_ORDER)
     out = latest.withColumn("rede_nome", C.network_name("rede_codigo"))
-    return enforce_schema(out, contracts.SILVER["fato_meta"])
+    return enforce_schema(out, schemas.SILVER["fato_meta"])
 
 
 def compare_with_targets(
@@ -246,7 +246,7 @@ def target_vs_result(indicator: DataFrame, resolved_targets: DataFrame, config:
         (F.col("nivel_territorial") == "municipio") & (F.col("rede_codigo") == net)
     ).select("id_municipio", "ano_meta", "meta_alfabetizacao", "nivel_alfabetizacao")
     out = compare_with_targets(results, targets, "id_municipio", "municipio_sem_meta", config)
-    return enforce_schema(out, contracts.SILVER["meta_vs_resultado"])
+    return enforce_schema(out, schemas.SILVER["meta_vs_resultado"])
 
 
 def quarantine_rows(comparison: DataFrame, config: LiteracyConfig = DEFAULT) -> DataFrame:
@@ -258,7 +258,7 @@ def quarantine_rows(comparison: DataFrame, config: LiteracyConfig = DEFAULT) ->
         C.lookup(reasons, "situacao_meta").alias("motivo_quarentena"),
         F.lit(config.quarantine_origin).alias("origem"),
     )
-    return enforce_schema(out, contracts.SILVER["quarentena"])
+    return enforce_schema(out, schemas.SILVER["quarentena"])
 
 
 def build_silver(spark: SparkSession, bronze: dict[str, DataFrame], config: LiteracyConfig = DEFAULT) -> dict[str, DataFrame]:

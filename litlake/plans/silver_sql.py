@@ -8,11 +8,11 @@ value's decimal text, which is how Spark rounds a double.
 
 from __future__ import annotations
 
-from litlake import contracts
+from litlake import schemas
 from litlake.functions import codes
 
-LEVELS = contracts.LEVELS
-YEARS = contracts.TARGET_YEARS
+LEVELS = schemas.LEVELS
+YEARS = schemas.TARGET_YEARS
 
 
 def nn(expr: str) -> str:

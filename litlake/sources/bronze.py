@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litlake import contracts
+from litlake import schemas
 from litlake.session import new_run_id
 from litlake.sources.lake import point_table, write_snapshot
 from litlake.sources.tables import read_table
@@ -41,7 +41,7 @@ def ingest(
     (tables already landed stay landed). Returns (tabela, linhas)."""
     run_id = run_id or new_run_id()
     landed = []
-    for name in tables or contracts.BRONZE_SOURCES:
+    for name in tables or schemas.BRONZE_SOURCES:
         df = read_table(spark, source_root, name, source_layout)
         rows = land_table(spark, df, bronze_root, name, run_id, database)
         log.info("landed %s: %d rows", name, rows)

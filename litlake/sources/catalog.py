@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.sources.lake import latest_snapshot, point_table
 from litlake.sources.tables import exists, list_folders
 
@@ -70,13 +70,13 @@ def discover(spark: SparkSession, bronze_root: str, database: str = "bronze") ->
 
 def declare_silver(spark: SparkSession, silver_root: str, database: str = "silver") -> list[str]:
     """Create the Silver database and declare its eight tables with their
-    contract schemas, as external Parquet tables (existing ones are kept)."""
+    declared schemas, as external Parquet tables (existing ones are kept)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     declared = []
-    for name, schema in contracts.SILVER.items():
+    for name, schema in schemas.SILVER.items():
         qualified = f"{database}.{name}"
         if not spark.catalog.tableExists(qualified):
-            spark.catalog.createTable(qualified, path=f"{silver_root.rstrip('/')}/{contracts.SILVER_FOLDERS[name]}",
+            spark.catalog.createTable(qualified, path=f"{silver_root.rstrip('/')}/{schemas.SILVER_FOLDERS[name]}",
                                       source="parquet", schema=schema)
         declared.append(qualified)
     return declared

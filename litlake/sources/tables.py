@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from litlake import contracts
+from litlake import schemas
 
 
 def table_path(root: str, name: str, layout: str = "file") -> str:
@@ -104,7 +104,7 @@ def read_first_available(
 def stream_table(spark: SparkSession, root: str, name: str, layout: str = "file", max_files: int | None = None) -> DataFrame:
     """An unbounded stream over the files of one table, with the table's
     declared schema (streams never infer)."""
-    reader = spark.readStream.schema(contracts.BRONZE[name])
+    reader = spark.readStream.schema(schemas.BRONZE[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if layout == "file":

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.sources.tables import stream_table
 from litlake.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
-EVENT_COLUMNS = contracts.BRONZE["retificacoes"].fieldNames()
+EVENT_COLUMNS = schemas.BRONZE["retificacoes"].fieldNames()
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def landed_events(spark: SparkSession, folders: CorrectionsFolders) -> DataFrame
     """The landed table: every distinct event once, all thirteen columns."""
     df = read_batches(spark, folders.landed)
     if df is None:
-        return spark.createDataFrame([], contracts.BRONZE["retificacoes"])
+        return spark.createDataFrame([], schemas.BRONZE["retificacoes"])
     return df.select(*EVENT_COLUMNS)
 
 

@@ -96,12 +96,12 @@ def same_value(a, b) -> bool:
 def assert_same_rows(spark_rows, duck_rows, columns, ordered=False):
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
     right = [tuple(_norm(v) for v in r) for r in duck_rows]
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     if not ordered:
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
         bad = [c for c, x, y in zip(columns, a, b) if not same_value(x, y)]
-        assert not bad, f"row {i} differs in {bad}: spark {a} vs reference {b}"
+        assert not bad, f"row {i} differs in {bad}: spark {a} vs duckdb {b}"
 
 
 def check_against_sql(df, con, sql, ordered=False):

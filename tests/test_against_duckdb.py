@@ -72,7 +72,7 @@ ORDERED = {"dim_territory", "furthest_from_target", "key_difference", "profile_d
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     job, sql = CASES[name]
     check_against_sql(job(spark, root), duck(root), sql, ordered=name in ORDERED)

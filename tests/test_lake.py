@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.plans import named, publish, quality, silver
 from litlake.sources import bronze, catalog
 from litlake.sources.lake import table_location
@@ -38,8 +38,8 @@ def clean(spark, root):
 def test_ingest_lands_every_row_and_is_idempotent(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     first = {r.tabela: r.linhas for r in bronze.ingest(spark, root, f"{scratch}/bronze", database="bronze_t1").collect()}
-    assert list(first) == contracts.BRONZE_SOURCES
-    for name in contracts.BRONZE_SOURCES:
+    assert list(first) == schemas.BRONZE_SOURCES
+    for name in schemas.BRONZE_SOURCES:
         source = spark.read.parquet(f"{root}/{name}.parquet")
         landed = spark.table(f"bronze_t1.{name}")
         assert first[name] == source.count() == landed.count()
@@ -91,7 +91,7 @@ def test_silver_build_writes_declared_schemas(spark, data_dir, scratch):
     assert counts[("bronze", "alunos")] == counts[("silver", "fato_aluno")]
     assert counts[("bronze", "alfabetizacao")] == counts[("silver", "fato_indicador_uf")]
     assert counts[("silver", "quarentena")] <= counts[("silver", "meta_vs_resultado")]
-    for name, schema in contracts.SILVER.items():
+    for name, schema in schemas.SILVER.items():
         table = spark.table(f"silver_t5.{name}")
         assert [(f.name, f.dataType) for f in table.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
         assert table.count() == counts[("silver", name)]
@@ -110,11 +110,11 @@ def test_staged_publish_blocks_and_keeps_published(spark, data_dir, scratch):
     good = clean(spark, f"{data_dir}/sf0.01")
     published = publish.staged_publish(spark, good, scratch, database="silver_t7")
     assert all(r.publicada for r in published.collect())
-    before = {n: table_location(spark, f"silver_t7.{n}") for n in contracts.SILVER}
+    before = {n: table_location(spark, f"silver_t7.{n}") for n in schemas.SILVER}
     rows = spark.table("silver_t7.fato_indicador_municipio").count()
     with pytest.raises(quality.QualityGateError, match="Q2"):
         publish.staged_publish(spark, raw(spark, f"{data_dir}/sf0.01"), scratch, database="silver_t7")
-    assert {n: table_location(spark, f"silver_t7.{n}") for n in contracts.SILVER} == before
+    assert {n: table_location(spark, f"silver_t7.{n}") for n in schemas.SILVER} == before
     assert spark.table("silver_t7.fato_indicador_municipio").count() == rows
     reports = [p for p in os.listdir(f"{scratch}/reports")]
     assert len(reports) == 2
@@ -146,10 +146,10 @@ def test_preview_rows_are_input_rows(spark, data_dir):
     assert preview.exceptAll(source).count() == 0
 
 
-def test_declare_silver_creates_contract_tables(spark, scratch):
+def test_declare_silver_creates_declared_tables(spark, scratch):
     declared = catalog.declare_silver(spark, f"{scratch}/silver", "silver_t8")
     assert len(declared) == 8
-    for name, schema in contracts.SILVER.items():
+    for name, schema in schemas.SILVER.items():
         table = spark.table(f"silver_t8.{name}")
         assert table.schema.simpleString() == schema.simpleString()
         assert table.count() == 0

@@ -6,12 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.operators.sets import surplus_rows
 from litlake.plans import analytics, expectations, quality, silver
 from tests.test_silver_edge_cases import comparison, results
 
-STUDENT_SPEC = contracts.BRONZE["alunos"]
+STUDENT_SPEC = schemas.BRONZE["alunos"]
 
 
 def students(spark, rows):
@@ -107,7 +107,7 @@ def test_q7_fails_but_gate_passes(spark, scratch):
         "dim_territorio": silver.dim_territory(bronze["municipios"]),
     }
     built["meta_vs_resultado"] = silver.target_vs_result(built["fato_indicador_municipio"],
-                                                         spark.createDataFrame([], contracts.SILVER["fato_meta"]))
+                                                         spark.createDataFrame([], schemas.SILVER["fato_meta"]))
     rules = {r.id: r for r in quality.evaluate_rules(built, bronze).collect()}
     assert rules["Q7"].aprovado is False and rules["Q7"].bloqueia is False
     assert not any(r.bloqueia for r in rules.values())
@@ -122,7 +122,7 @@ def test_q8_gate_raises_after_saving_report(spark, scratch):
     }
     indicator = silver.fact_indicator_municipality(bronze["municipios"]).where(F.col("id_municipio") != "3550309")
     built = {"fato_indicador_municipio": indicator, "dim_territorio": silver.dim_territory(bronze["municipios"]),
-             "meta_vs_resultado": silver.target_vs_result(indicator, spark.createDataFrame([], contracts.SILVER["fato_meta"]))}
+             "meta_vs_resultado": silver.target_vs_result(indicator, spark.createDataFrame([], schemas.SILVER["fato_meta"]))}
     with pytest.raises(quality.QualityGateError, match="Q8"):
         quality.run_gate(spark, built, bronze, f"{scratch}/reports")
     report = spark.read.text(f"{scratch}/reports/*").collect()

@@ -6,20 +6,20 @@ import math
 
 from pyspark.sql import functions as F
 
-from litlake import contracts
+from litlake import schemas
 from litlake.operators.schema import enforce_schema
 from litlake.plans import silver
 
-LEVEL_SPEC = ", ".join(f"{c} double" for c in contracts.LEVELS)
+LEVEL_SPEC = ", ".join(f"{c} double" for c in schemas.LEVELS)
 RESULTS_SPEC = f"ano bigint, id_municipio string, serie string, rede string, taxa_alfabetizacao double, media_portugues double, {LEVEL_SPEC}"
 TARGET_SPEC = ("ano bigint, id_municipio string, rede string, taxa_alfabetizacao double, "
-               + ", ".join(f"meta_alfabetizacao_{y} double" for y in contracts.TARGET_YEARS)
+               + ", ".join(f"meta_alfabetizacao_{y} double" for y in schemas.TARGET_YEARS)
                + ", nivel_alfabetizacao string, percentual_participacao double")
 UF_TARGET_SPEC = ("ano bigint, sigla_uf string, rede string, taxa_alfabetizacao double, "
-                  + ", ".join(f"meta_alfabetizacao_{y} double" for y in contracts.TARGET_YEARS)
+                  + ", ".join(f"meta_alfabetizacao_{y} double" for y in schemas.TARGET_YEARS)
                   + ", percentual_participacao double")
 BR_TARGET_SPEC = ("ano bigint, rede string, taxa_alfabetizacao double, "
-                  + ", ".join(f"meta_alfabetizacao_{y} double" for y in contracts.TARGET_YEARS)
+                  + ", ".join(f"meta_alfabetizacao_{y} double" for y in schemas.TARGET_YEARS)
                   + ", percentual_participacao double")
 
 
@@ -33,7 +33,7 @@ def targets(spark, rows):
     """rows: (vintage, id, rede text, {year: value}, level text)."""
     full = []
     for safra, mid, rede, values, level in rows:
-        full.append((safra, mid, rede, 50.0, *[values.get(y) for y in contracts.TARGET_YEARS], level, 90.0))
+        full.append((safra, mid, rede, 50.0, *[values.get(y) for y in schemas.TARGET_YEARS], level, 90.0))
     return spark.createDataFrame(full, TARGET_SPEC)
 
 
@@ -88,7 +88,7 @@ def test_nan_rate_becomes_null(spark):
 
 def test_enforce_schema_drops_extra_and_adds_typed_null(spark):
     df = spark.createDataFrame([("a", 1, "x")], "rede_codigo string, extra int, rede_nome string")
-    out = enforce_schema(df, contracts.SILVER["dim_rede"])
+    out = enforce_schema(df, schemas.SILVER["dim_rede"])
     assert out.columns == ["rede_codigo", "rede_nome", "rede_descricao"]
     assert dict(out.dtypes)["rede_descricao"] == "string"
     assert out.first().rede_descricao is None
@@ -209,7 +209,7 @@ def test_repeated_results_are_kept(spark):
 
 
 def test_projection_builders_do_not_shuffle(spark):
-    df = silver.fact_student(spark.createDataFrame([], contracts.BRONZE["alunos"]))
+    df = silver.fact_student(spark.createDataFrame([], schemas.BRONZE["alunos"]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     df = silver.fact_indicator_municipality(results(spark, [(2024, "1", "3", 1.0, None)]))

@@ -29,7 +29,7 @@ def split_table(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
-def reference(data_dir, sql):
+def one_batch_answer(data_dir, sql):
     result = duck(f"{data_dir}/sf0.01").execute(sql)
     return [d[0] for d in result.description], result.fetchall()
 
@@ -40,11 +40,11 @@ def test_corrections_stream_is_batch_independent(spark, data_dir, scratch, max_f
     split_table(f"{data_dir}/sf0.01/retificacoes.parquet", f"{source}/retificacoes", 6)
     folders = sc.CorrectionsFolders(f"{scratch}/out")
     sc.run_corrections_stream(spark, source, folders, layout="folder", max_files=max_files)
-    names, rows = reference(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL)
     landed = sc.landed_events(spark, folders)
     assert landed.columns == names
     assert_same_rows(landed.collect(), rows, names)
-    names, rows = reference(data_dir, streaming_sql.STREAM_CORRECTIONS_DAILY_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_CORRECTIONS_DAILY_SQL)
     assert_same_rows(sc.daily_counts(spark, folders).collect(), rows, names)
 
 
@@ -63,7 +63,7 @@ def test_corrections_stream_restarts_without_gap_or_duplicate(spark, data_dir, s
     sc.run_corrections_stream(spark, f"{scratch}/in", folders, layout="folder")
     landed = sc.landed_events(spark, folders)
     assert landed.count() == landed.select("id_evento").distinct().count()
-    names, rows = reference(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL)
     assert_same_rows(landed.collect(), rows, names)
 
 
@@ -81,7 +81,7 @@ def test_student_stream_equals_one_batch(spark, data_dir, scratch, max_files):
     split_table(f"{data_dir}/sf0.01/alunos.parquet", f"{source}/alunos", 4)
     folders = ss.StudentRateFolders(f"{scratch}/out")
     ss.run_student_stream(spark, source, folders, layout="folder", max_files=max_files)
-    names, rows = reference(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
     got = ss.current_rates(spark, folders)
     assert got.columns == names
     assert_same_rows(got.collect(), rows, names)
@@ -97,7 +97,7 @@ def test_student_stream_keeps_totals_across_restart(spark, data_dir, scratch):
         os.link(path, target)
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
         ss.run_student_stream(spark, f"{scratch}/in", folders, layout="folder")
-    names, rows = reference(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
     assert_same_rows(ss.current_rates(spark, folders).collect(), rows, names)
 
 
