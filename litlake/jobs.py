@@ -374,17 +374,16 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_discover(spark: SparkSession, root: str) -> DataFrame:
-    """Land the project's raw tables and the corrections feed in Bronze, then
-    register every Bronze table folder in the bronze database and list
-    their columns."""
-    bronze_root = f"{lake_root(spark)}/bronze"
-    bronze.ingest(spark, root, bronze_root, [*schemas.BRONZE_SOURCES, "retificacoes"])
-    return catalog.discover(spark, bronze_root, "bronze")
+    """Register the project's raw tables and the corrections feed found
+    under the root in the bronze database, in place, and list their
+    columns."""
+    return catalog.discover(spark, root, "bronze", [*schemas.BRONZE_SOURCES, "retificacoes"])
 
 
 def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Land the raw tables, then audit the bronze database."""
-    bronze.ingest(spark, root, f"{lake_root(spark)}/bronze")
+    """Register the seven raw tables in place, then audit the bronze
+    database."""
+    catalog.register_sources(spark, root, schemas.BRONZE_SOURCES)
     return catalog.audit(spark, "bronze")
 
 

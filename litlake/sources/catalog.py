@@ -55,14 +55,19 @@ def table_columns(spark: SparkSession, qualified_names: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
 
-def discover(spark: SparkSession, bronze_root: str, database: str = "bronze") -> DataFrame:
-    """Register or refresh one catalog table per entry of the Bronze root,
-    with the schema found in its files. A registered table whose folder has
-    vanished stays registered. Returns the columns of the tables found."""
+def discover(
+    spark: SparkSession, bronze_root: str, database: str = "bronze", names: list[str] | None = None
+) -> DataFrame:
+    """Register or refresh one catalog table per entry of the Bronze root
+    (optionally only the named tables), with the schema found in its files.
+    A registered table whose folder has vanished stays registered. Returns
+    the columns of the tables found."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     found = []
     for entry in _entries(spark, bronze_root):
         name, location = _resolve(spark, bronze_root, entry)
+        if names is not None and name not in names:
+            continue
         point_table(spark, f"{database}.{name}", location)
         found.append(f"{database}.{name}")
     return table_columns(spark, found).orderBy("tabela", "posicao")
