@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.functions import columns as C
+from litlake.sources.lake import write_text
 from litlake.operators.sets import orphan_count, rows_in_repeated_groups
 
 TARGET_COLUMNS = [f"meta_alfabetizacao_{y}" for y in range(2024, 2031)]
@@ -172,8 +173,7 @@ def run_suites(
     for suite in suites:
         definition = json.dumps({"tabela": suite.table, "expectativas": [asdict(e) for e in suite.expectations]},
                                 ensure_ascii=False)
-        spark.createDataFrame([(definition,)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{out}/suites/{suite.table}")
+        write_text(spark, f"{out}/suites/{suite.table}.json", definition)
         result = validate_suite(suite, tables)
         result.coalesce(1).write.mode("errorifexists").json(f"{out}/resultados/{suite.table}")
         summary_rows.append(result)

@@ -20,6 +20,7 @@ from litlake.config import DEFAULT, LiteracyConfig
 from litlake.functions import columns as C
 from litlake.operators.sets import orphan_count
 from litlake.plans import analytics
+from litlake.sources.lake import write_text
 
 log = logging.getLogger(__name__)
 
@@ -232,7 +233,7 @@ def run_gate(
     now = _dt.datetime.now(_dt.timezone.utc)
     text = render_report(rules, composition, attained, total, now, database)
     path = f"{report_dir.rstrip('/')}/qualidade_silver_{now.strftime('%Y%m%dT%H%M%S%fZ')}.md"
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    write_text(spark, path, text)
     log.info("quality report saved to %s", path)
     blocking = [r["id"] for r in rules if r["bloqueia"]]
     result = spark.createDataFrame([tuple(r) for r in rules], GATE_SCHEMA)

@@ -47,6 +47,20 @@ def write_snapshot(
     return int(observation.get.get("rows", 0))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small text file (a report, a definition) as one file on any
+    file system Hadoop can reach; refuses to replace an existing file."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return path
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A snapshot is complete once its commit marker exists."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

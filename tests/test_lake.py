@@ -116,7 +116,7 @@ def test_staged_publish_blocks_and_keeps_published(spark, data_dir, scratch):
         publish.staged_publish(spark, raw(spark, f"{data_dir}/sf0.01"), scratch, database="silver_t7")
     assert {n: table_location(spark, f"silver_t7.{n}") for n in schemas.SILVER} == before
     assert spark.table("silver_t7.fato_indicador_municipio").count() == rows
-    reports = [p for p in os.listdir(f"{scratch}/reports")]
+    reports = [p for p in os.listdir(f"{scratch}/reports") if p.endswith(".md")]
     assert len(reports) == 2
     blocked = publish.staged_publish(spark, raw(spark, f"{data_dir}/sf0.01"), scratch, database="silver_t7",
                                      raise_on_block=False)
