@@ -426,6 +426,14 @@ def corrections_merge(spark: SparkSession, root: str) -> DataFrame:
     return corrections.merge_corrections(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
 
 
+def corrections_merge_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal targets with the latest correction of each value applied
+    (events of table metas_municipios, addressed by vintage, municipality
+    and network text)."""
+    return corrections.merge_corrections(_read(spark, root, "metas_municipios"), _read(spark, root, "retificacoes"),
+                                         "metas_municipios", corrections.TARGET_ADDRESS)
+
+
 def corrections_landing(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corrections feed into Bronze, each event once."""
     _, folder = _run_folder(spark, "streams/retificacoes")

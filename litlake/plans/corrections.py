@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ADDRESS = ["ano", "id_municipio", "serie", "rede"]
+# Targets are addressed by vintage, municipality and network text.
+TARGET_ADDRESS = ["ano", "id_municipio", "rede"]
 
 
 def latest_corrections(events: DataFrame, table: str, columns: list[str], address: list[str] = ADDRESS) -> DataFrame:

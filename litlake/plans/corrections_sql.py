@@ -5,23 +5,31 @@ from __future__ import annotations
 
 from litlake import schemas
 
-_ADDRESS = ["ano", "id_municipio", "serie", "rede"]
-_MEASURES = [f.name for f in schemas.BRONZE["municipios"].fields if f.name not in _ADDRESS]
-
-_JOINS = "\n".join(
-    f"LEFT JOIN w w{i} ON w{i}.campo = '{c}' AND "
-    + " AND ".join(f"w{i}.{a} = m.{a}" for a in _ADDRESS)
-    for i, c in enumerate(_MEASURES)
-)
-
-CORRECTIONS_MERGE_SQL = f"""
+def _merge_sql(table: str, address: list[str]) -> str:
+    fields = schemas.BRONZE[table].fields
+    measures = [f.name for f in fields if f.name not in address and f.dataType.simpleString() == "double"]
+    keys = ", ".join(address)
+    joins = "\n".join(
+        f"LEFT JOIN w w{i} ON w{i}.campo = '{c}' AND " + " AND ".join(f"w{i}.{a} = m.{a}" for a in address)
+        for i, c in enumerate(measures)
+    )
+    columns = []
+    for f in fields:
+        if f.name in measures:
+            i = measures.index(f.name)
+            columns.append(f"CASE WHEN w{i}.campo IS NOT NULL THEN w{i}.v ELSE m.{f.name} END AS {f.name}")
+        else:
+            columns.append(f"m.{f.name}")
+    return f"""
 WITH w AS (
   SELECT * FROM (
-    SELECT ano, id_municipio, serie, rede, campo, CASE WHEN tipo = 'remocao' THEN NULL ELSE valor END AS v,
-           row_number() OVER (PARTITION BY ano, id_municipio, serie, rede, campo
-                              ORDER BY publicado_em DESC, id_evento DESC) AS rn
-    FROM retificacoes WHERE tabela = 'municipios') WHERE rn = 1)
-SELECT {", ".join(f"m.{a}" for a in _ADDRESS)},
-       {", ".join(f"CASE WHEN w{i}.campo IS NOT NULL THEN w{i}.v ELSE m.{c} END AS {c}" for i, c in enumerate(_MEASURES))}
-FROM municipios m
-{_JOINS}"""
+    SELECT {keys}, campo, CASE WHEN tipo = 'remocao' THEN NULL ELSE valor END AS v,
+           row_number() OVER (PARTITION BY {keys}, campo ORDER BY publicado_em DESC, id_evento DESC) AS rn
+    FROM retificacoes WHERE tabela = '{table}') WHERE rn = 1)
+SELECT {", ".join(columns)}
+FROM {table} m
+{joins}"""
+
+
+CORRECTIONS_MERGE_SQL = _merge_sql("municipios", ["ano", "id_municipio", "serie", "rede"])
+CORRECTIONS_MERGE_TARGETS_SQL = _merge_sql("metas_municipios", ["ano", "id_municipio", "rede"])

@@ -64,6 +64,7 @@ CASES = {
     "key_coverage": (jobs.key_coverage, P.KEY_COVERAGE_SQL),
     "key_difference": (jobs.key_difference, P.KEY_DIFFERENCE_SQL),
     "corrections_merge": (jobs.corrections_merge, CS.CORRECTIONS_MERGE_SQL),
+    "corrections_merge_targets": (jobs.corrections_merge_targets, CS.CORRECTIONS_MERGE_TARGETS_SQL),
 }
 
 ORDERED = {"dim_territory", "furthest_from_target", "key_difference", "profile_domains", "profile_dictionary",
