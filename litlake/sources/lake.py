@@ -20,13 +20,21 @@ from litlake.sources.tables import exists, list_folders
 log = logging.getLogger(__name__)
 
 
+def content_checksum(df: DataFrame):
+    """An order-independent checksum of a frame's rows: the sum of each
+    row's 64-bit hash, widened to a decimal so it cannot overflow. Equal
+    tables give equal checksums however they are partitioned."""
+    return F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)"))
+
+
 def write_snapshot(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
     single_file: bool = False,
     partition_by: list[str] | None = None,
-) -> int:
+    with_checksum: bool = False,
+) -> int | tuple[int, str]:
     """Write ``df`` to a new folder and return the number of rows written.
 
     The count is taken by ``observe`` during the write, so the data is not
@@ -35,7 +43,10 @@ def write_snapshot(
     shuffle, so no extra shuffle is added just to size files.
     ``single_file`` is for small tables (dimensions, reports) only."""
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if with_checksum:
+        metrics.append(content_checksum(df).alias("checksum"))
+    observed = df.observe(observation, *metrics)
     if single_file:
         observed = observed.coalesce(1)
     writer = observed.write.mode("errorifexists").format(fmt)
@@ -44,7 +55,11 @@ def write_snapshot(
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
-    return int(observation.get.get("rows", 0))
+    got = observation.get
+    rows = int(got.get("rows", 0))
+    if with_checksum:
+        return rows, str(got.get("checksum") or 0)
+    return rows
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> str:

@@ -161,3 +161,19 @@ def test_extract_counts_while_writing(spark, data_dir, scratch):
     df, observation = extract(spark, f"{data_dir}/sf0.001", "alunos")
     written = write_snapshot(df, f"{scratch}/alunos")
     assert observation.get["rows"] == written == spark.read.parquet(f"{data_dir}/sf0.001/alunos.parquet").count()
+
+
+def test_landing_saves_provenance(spark, data_dir, scratch):
+    import json
+    from litlake.sources.lake import content_checksum
+    root = f"{data_dir}/odd"
+    bronze.ingest(spark, root, f"{scratch}/bronze", ["municipios"], database=None, run_id="r1")
+    bronze.ingest(spark, root, f"{scratch}/bronze", ["municipios"], database=None, run_id="r2")
+    manifests = [json.loads(open(f"{scratch}/bronze/municipios/{r}/_manifest.json").read()) for r in ("r1", "r2")]
+    source = spark.read.parquet(f"{root}/municipios.parquet")
+    assert manifests[0]["linhas"] == source.count() == spark.read.parquet(f"{scratch}/bronze/municipios/r1").count()
+    # The checksum depends on content only: both landings agree, and so does
+    # the source read in a different partitioning.
+    assert manifests[0]["checksum"] == manifests[1]["checksum"]
+    assert manifests[0]["checksum"] == str(source.repartition(5).agg(content_checksum(source)).first()[0])
+    assert manifests[0]["origem"].endswith("municipios.parquet")
