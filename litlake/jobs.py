@@ -434,6 +434,11 @@ def corrections_merge_targets(spark: SparkSession, root: str) -> DataFrame:
                                          "metas_municipios", corrections.TARGET_ADDRESS)
 
 
+def corrections_feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery quality of the corrections feed per source and type."""
+    return corrections.feed_profile(_read(spark, root, "retificacoes"))
+
+
 def corrections_landing(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corrections feed into Bronze, each event once."""
     _, folder = _run_folder(spark, "streams/retificacoes")

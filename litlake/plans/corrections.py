@@ -52,3 +52,35 @@ def merge_corrections(results: DataFrame, events: DataFrame, table: str = "munic
         else:
             out.append(results[c].alias(c))
     return joined.select(*out)
+
+
+def feed_profile(events: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Delivery quality of the corrections feed per source and type.
+
+    First one row per event (deliveries counted, earliest arrival kept; all
+    copies agree on source, type, publication time and value), then one
+    row per (fonte, tipo): linhas = deliveries, eventos = distinct events,
+    reentregas = deliveries beyond the first, atrasados = events first
+    received more than ``late_after_hours`` after publication, antecipados =
+    events first received before their publication time, sem_valor =
+    non-removal events without a value. Both steps aggregate partially, so
+    an event delivered many times or a dominant source is reduced on the
+    map side."""
+    per_event = events.groupBy("id_evento").agg(
+        F.count("*").alias("entregas"),
+        F.min("recebido_em").alias("primeiro_recebimento"),
+        F.max(F.struct("publicado_em", "fonte", "tipo", "valor")).alias("e"),
+    )
+    delay_hours = (F.unix_micros("primeiro_recebimento") - F.unix_micros("e.publicado_em")) / F.lit(3.6e9)
+    return (
+        per_event.groupBy(F.col("e.fonte").alias("fonte"), F.col("e.tipo").alias("tipo"))
+        .agg(
+            F.sum("entregas").cast("bigint").alias("linhas"),
+            F.count("*").alias("eventos"),
+            (F.sum("entregas") - F.count("*")).cast("bigint").alias("reentregas"),
+            F.count_if(delay_hours > late_after_hours).alias("atrasados"),
+            F.count_if(delay_hours < 0).alias("antecipados"),
+            F.count_if(F.col("e.valor").isNull() & (F.col("e.tipo") != "remocao")).alias("sem_valor"),
+        )
+        .orderBy("fonte", "tipo")
+    )

@@ -33,3 +33,16 @@ FROM {table} m
 
 CORRECTIONS_MERGE_SQL = _merge_sql("municipios", ["ano", "id_municipio", "serie", "rede"])
 CORRECTIONS_MERGE_TARGETS_SQL = _merge_sql("metas_municipios", ["ano", "id_municipio", "rede"])
+
+CORRECTIONS_FEED_PROFILE_SQL = """
+WITH per_event AS (
+  SELECT id_evento, count(*) AS entregas, min(recebido_em) AS primeiro,
+         any_value(publicado_em) AS publicado_em, any_value(fonte) AS fonte, any_value(tipo) AS tipo,
+         any_value(valor) AS valor
+  FROM retificacoes GROUP BY id_evento)
+SELECT fonte, tipo, sum(entregas)::BIGINT AS linhas, count(*)::BIGINT AS eventos,
+       (sum(entregas) - count(*))::BIGINT AS reentregas,
+       count(*) FILTER (WHERE (epoch_us(primeiro) - epoch_us(publicado_em)) / 3600000000.0 > 24)::BIGINT AS atrasados,
+       count(*) FILTER (WHERE epoch_us(primeiro) < epoch_us(publicado_em))::BIGINT AS antecipados,
+       count(*) FILTER (WHERE valor IS NULL AND tipo <> 'remocao')::BIGINT AS sem_valor
+FROM per_event GROUP BY fonte, tipo ORDER BY fonte, tipo"""

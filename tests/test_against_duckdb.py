@@ -65,9 +65,10 @@ CASES = {
     "key_difference": (jobs.key_difference, P.KEY_DIFFERENCE_SQL),
     "corrections_merge": (jobs.corrections_merge, CS.CORRECTIONS_MERGE_SQL),
     "corrections_merge_targets": (jobs.corrections_merge_targets, CS.CORRECTIONS_MERGE_TARGETS_SQL),
+    "corrections_feed_profile": (jobs.corrections_feed_profile, CS.CORRECTIONS_FEED_PROFILE_SQL),
 }
 
-ORDERED = {"dim_territory", "furthest_from_target", "key_difference", "profile_domains", "profile_dictionary",
+ORDERED = {"corrections_feed_profile", "dim_territory", "furthest_from_target", "key_difference", "profile_domains", "profile_dictionary",
            "profile_presence_crosstab", "profile_vintage_drift"}
 
 
