@@ -434,6 +434,17 @@ def corrections_merge_targets(spark: SparkSession, root: str) -> DataFrame:
                                          "metas_municipios", corrections.TARGET_ADDRESS)
 
 
+def target_vs_result_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Target-versus-result after applying the corrections feed to both the
+    municipal results and the municipal targets."""
+    events = _read(spark, root, "retificacoes")
+    results = corrections.merge_corrections(_read(spark, root, "municipios"), events)
+    wide_targets = corrections.merge_corrections(_read(spark, root, "metas_municipios"), events,
+                                                 "metas_municipios", corrections.TARGET_ADDRESS)
+    history = silver.target_history(wide_targets, _read(spark, root, "metas_uf"), _read(spark, root, "metas_brasil"))
+    return silver.target_vs_result(silver.fact_indicator_municipality(results), silver.fact_target(history))
+
+
 def corrections_feed_profile(spark: SparkSession, root: str) -> DataFrame:
     """Delivery quality of the corrections feed per source and type."""
     return corrections.feed_profile(_read(spark, root, "retificacoes"))

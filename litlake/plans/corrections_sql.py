@@ -4,6 +4,7 @@ Spark merge. Raw tables are expected as views named after them."""
 from __future__ import annotations
 
 from litlake import schemas
+from litlake.plans.silver_sql import silver_ctes
 
 def _merge_sql(table: str, address: list[str]) -> str:
     fields = schemas.BRONZE[table].fields
@@ -46,3 +47,12 @@ SELECT fonte, tipo, sum(entregas)::BIGINT AS linhas, count(*)::BIGINT AS eventos
        count(*) FILTER (WHERE epoch_us(primeiro) < epoch_us(publicado_em))::BIGINT AS antecipados,
        count(*) FILTER (WHERE valor IS NULL AND tipo <> 'remocao')::BIGINT AS sem_valor
 FROM per_event GROUP BY fonte, tipo ORDER BY fonte, tipo"""
+
+
+# Target-versus-result over results and targets with the feed applied.
+TARGET_VS_RESULT_CORRECTED_SQL = (
+    f"WITH municipios_corrigidos AS ({CORRECTIONS_MERGE_SQL}),\n"
+    f"metas_municipios_corrigidas AS ({CORRECTIONS_MERGE_TARGETS_SQL}),"
+    + silver_ctes("municipios_corrigidos", "metas_municipios_corrigidas")[len("WITH"):]
+    + "SELECT * FROM tvr"
+)

@@ -48,17 +48,19 @@ states(code, uf, regiao) AS (VALUES {_values((c, uf, reg) for c, (uf, reg) in co
 _LEVEL_COLS = ", ".join(f"{nn('m.' + c)} AS {c}" for c in LEVELS)
 _ANY_LEVEL = "(coalesce(" + ", ".join(f"m.{c}" for c in LEVELS) + ") IS NOT NULL)"
 
-_FIM = f"""
+def _fim(results: str) -> str:
+    return f"""
 fim AS (
   SELECT TRY_CAST(m.ano AS INTEGER) AS ano, m.id_municipio, substr(m.id_municipio, 1, 2) AS codigo_uf,
          s.uf AS sigla_uf, s.regiao, m.serie, CAST(m.rede AS VARCHAR) AS rede_codigo, n.name AS rede_nome,
          {nn('m.taxa_alfabetizacao')} AS taxa_alfabetizacao, {nn('m.media_portugues')} AS media_portugues,
          {_ANY_LEVEL} AS tem_distribuicao_nivel, {_LEVEL_COLS}
-  FROM municipios m
+  FROM {results} m
   LEFT JOIN states s ON s.code = substr(m.id_municipio, 1, 2)
   LEFT JOIN net_names n ON n.code = CAST(m.rede AS VARCHAR)
 )"""
 
+
 _FIU = f"""
 fiu AS (
   SELECT TRY_CAST(m.ano AS INTEGER) AS ano, m.sigla_uf, s.regiao, m.serie, CAST(m.rede AS VARCHAR) AS rede_codigo,
@@ -102,11 +104,12 @@ def _history_branch(table: str, level: str, year: int) -> str:
   FROM {table} w LEFT JOIN net_codes c ON c.name = w.rede LEFT JOIN net_names n ON n.code = c.code"""
 
 
-_TH = "\nth AS (" + "\n  UNION ALL".join(
-    _history_branch(t, lvl, y)
-    for t, lvl in (("metas_municipios", "municipio"), ("metas_uf", "uf"), ("metas_brasil", "brasil"))
-    for y in YEARS
-) + "\n)"
+def _th(targets: str) -> str:
+    return "\nth AS (" + "\n  UNION ALL".join(
+        _history_branch(t, lvl, y)
+        for t, lvl in ((targets, "municipio"), ("metas_uf", "uf"), ("metas_brasil", "brasil"))
+        for y in YEARS
+    ) + "\n)"
 
 _FT = """
 ft AS (
@@ -141,15 +144,23 @@ qr AS (
   FROM tvr WHERE situacao_meta IN ('meta_nao_publicada', 'municipio_sem_meta')
 )"""
 
-_DIM = """
+def _dim(results: str) -> str:
+    return f"""
 dim AS (
   SELECT d.id_municipio, substr(d.id_municipio, 1, 2) AS codigo_uf, s.uf AS sigla_uf, s.regiao,
          CAST(NULL AS VARCHAR) AS nome_municipio
-  FROM (SELECT DISTINCT id_municipio FROM municipios) d LEFT JOIN states s ON s.code = substr(d.id_municipio, 1, 2)
+  FROM (SELECT DISTINCT id_municipio FROM {results}) d LEFT JOIN states s ON s.code = substr(d.id_municipio, 1, 2)
 )"""
 
-# Every Silver table as a common table expression.
-SILVER_CTES = "WITH" + ",".join([_CODE_CTES, _FIM, _FIU, _FA, _TH, _FT, _TVR, _DIM]) + "\n"
+
+def silver_ctes(results: str = "municipios", targets: str = "metas_municipios") -> str:
+    """Every Silver table as a common table expression, over the named
+    municipal results and municipal targets (the other raw tables by their
+    own names). Starts with WITH."""
+    return "WITH" + ",".join([_CODE_CTES, _fim(results), _FIU, _FA, _th(targets), _FT, _TVR, _dim(results)]) + "\n"
+
+
+SILVER_CTES = silver_ctes()
 
 DIM_TERRITORY_SQL = SILVER_CTES + "SELECT * FROM dim ORDER BY id_municipio"
 FACT_INDICATOR_MUNICIPALITY_SQL = SILVER_CTES + "SELECT * FROM fim"

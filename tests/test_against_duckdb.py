@@ -66,6 +66,7 @@ CASES = {
     "corrections_merge": (jobs.corrections_merge, CS.CORRECTIONS_MERGE_SQL),
     "corrections_merge_targets": (jobs.corrections_merge_targets, CS.CORRECTIONS_MERGE_TARGETS_SQL),
     "corrections_feed_profile": (jobs.corrections_feed_profile, CS.CORRECTIONS_FEED_PROFILE_SQL),
+    "target_vs_result_corrected": (jobs.target_vs_result_corrected, CS.TARGET_VS_RESULT_CORRECTED_SQL),
 }
 
 ORDERED = {"corrections_feed_profile", "dim_territory", "furthest_from_target", "key_difference", "profile_domains", "profile_dictionary",
