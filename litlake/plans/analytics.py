@@ -110,7 +110,7 @@ def year_over_year(indicator: DataFrame, network: str = "3", first: int = 2023,
         C.round1("t2").alias(f"taxa_{second}"),
         C.round1(F.col("t2") - F.col("t1")).alias("variacao"),
         (F.col("t2") - F.col("t1")).alias("_exact"),
-    ).orderBy(F.col("_exact").desc(), F.col("sigla_uf")).drop("_exact")
+    ).orderBy(F.col("_exact").desc(), F.col("sigla_uf").asc_nulls_last()).drop("_exact")
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:

@@ -31,13 +31,13 @@ PROFILE_VINTAGE_DRIFT_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
         for y in schemas.TARGET_YEARS)
     + ") WHERE valor IS NOT NULL AND NOT isnan(valor) GROUP BY entidade, rede, ano_meta HAVING count(DISTINCT valor) > 1"
     for t, e in _DRIFT_SOURCES
-) + ") ORDER BY tabela, entidade NULLS FIRST, rede, ano_meta"
+) + ") ORDER BY tabela, entidade NULLS LAST, rede NULLS LAST, ano_meta"
 
 _ANY = "coalesce(" + ", ".join(schemas.LEVELS) + ") IS NOT NULL"
 PROFILE_PRESENCE_CROSSTAB_SQL = f"""
 SELECT ano, count(*) FILTER (WHERE NOT ({_ANY}))::BIGINT AS sem_distribuicao,
        count(*) FILTER (WHERE {_ANY})::BIGINT AS com_distribuicao
-FROM municipios GROUP BY ano ORDER BY ano NULLS FIRST"""
+FROM municipios GROUP BY ano ORDER BY ano NULLS LAST"""
 
 PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tabela, '{c}' AS coluna, count(*)::BIGINT AS linhas, "

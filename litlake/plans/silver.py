@@ -44,7 +44,7 @@ def dim_territory(municipal_results: DataFrame) -> DataFrame:
         "id_municipio",
         *territory_columns(),
         F.lit(None).cast("string").alias("nome_municipio"),
-    ).orderBy(F.col("id_municipio").asc_nulls_first())
+    ).orderBy(F.col("id_municipio").asc_nulls_last())
     return enforce_schema(out, schemas.SILVER["dim_territorio"])
 
 
