@@ -13,7 +13,7 @@ import inspect
 import sys
 
 from litlake import jobs
-from litlake.plans import publish, quality, silver
+from litlake.plans import named, publish, quality, silver
 from litlake.session import build_session, lake_root
 
 
@@ -33,11 +33,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", default=None, help="save the result as Parquet in this new folder")
+    parser.add_argument("--query", default="all",
+                        help="for named_query: the saved query to run, or 'all' (default)")
+    parser.add_argument("--list", action="store_true", help="for named_query: list the saved queries and exit")
     parser.add_argument("--fail-on-block", action="store_true",
                         help="for silver_quality_gate and silver_staged_publish: fail when a blocking rule fails")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.job == "named_query" and (args.list or args.query != "all"):
+        if args.list:
+            named.list_queries(spark).show(truncate=False)
+            return 0
+        if args.query not in named.REGISTRY:
+            print(f"unknown saved query {args.query!r}; known: {', '.join(named.REGISTRY)}", file=sys.stderr)
+            return 2
+        bronze = {n: spark.read.parquet(f"{args.raw.rstrip('/')}/{n}.parquet") for n in publish.BRONZE_INPUTS}
+        result = named.run_saved(spark, silver.build_silver(spark, bronze), args.query, f"{lake_root(spark)}/exports")
+        result.show(truncate=False)
+        return 0
     if args.fail_on_block and args.job in ("silver_quality_gate", "silver_staged_publish"):
         bronze = {n: spark.read.parquet(f"{args.raw.rstrip('/')}/{n}.parquet") for n in publish.BRONZE_INPUTS}
         try:
