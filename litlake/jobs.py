@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litlake import schemas
 from litlake.config import DEFAULT
-from litlake.plans import analytics, corrections, expectations, models, named, profiling, publish, quality, silver
+from litlake.plans import analytics, corrections, expectations, gold, models, named, profiling, publish, quality, silver
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
 from litlake.sources.tables import read_first_available, read_table
@@ -392,6 +392,13 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     return publish.build_and_write(spark, _bronze_inputs(spark, root), f"{lake_root(spark)}/silver")
 
 
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the Gold consumption tables derived from Silver built from the
+    raw tables; rows per table."""
+    built = silver.build_silver(spark, _bronze_inputs(spark, root))
+    return gold.build_gold(spark, built, f"{lake_root(spark)}/gold")
+
+
 def silver_staged_publish(spark: SparkSession, root: str) -> DataFrame:
     """Stage Silver, gate it, publish only a clean run. A blocked run is
     logged and reported with publicada false; use

@@ -49,3 +49,16 @@ NAMED_QUERY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS consulta, (SELECT count(*) FROM ({sql}))::BIGINT AS linhas, '{desc}' AS descricao"
     for name, sql, desc in _SAVED
 )
+
+
+# Rows of each Gold table, from the analytical statements.
+GOLD_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tabela, (SELECT count(*) FROM ({sql}))::BIGINT AS linhas"
+    for name, sql in [
+        ("indicador_municipio_cobertura", A.INDICATOR_WITH_COVERAGE_SQL),
+        ("meta_vs_resultado_uf", A.TARGET_VS_RESULT_STATE_SQL),
+        ("painel_balanceado", A.BALANCED_PANEL_SQL),
+        ("dispersao_uf", A.DISPERSION_BY_STATE_SQL),
+        ("atributos_modelo", A.ML_FEATURES_SQL),
+    ]
+)

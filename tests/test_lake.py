@@ -177,3 +177,18 @@ def test_landing_saves_provenance(spark, data_dir, scratch):
     assert manifests[0]["checksum"] == manifests[1]["checksum"]
     assert manifests[0]["checksum"] == str(source.repartition(5).agg(content_checksum(source)).first()[0])
     assert manifests[0]["origem"].endswith("municipios.parquet")
+
+
+def test_gold_build_writes_and_points_tables(spark, data_dir, scratch):
+    from litlake.plans import analytics_sql, gold
+    from tests.conftest import assert_same_rows, duck
+    root = f"{data_dir}/odd"
+    built = silver.build_silver(spark, raw(spark, root))
+    report = {r.tabela: r.linhas for r in gold.build_gold(spark, built, f"{scratch}/gold", "gold_t9").collect()}
+    assert set(report) == set(gold.gold_tables(built))
+    con = duck(root)
+    result = con.execute(analytics_sql.BALANCED_PANEL_SQL)
+    names = [d[0] for d in result.description]
+    panel = spark.table("gold_t9.painel_balanceado")
+    assert panel.count() == report["painel_balanceado"]
+    assert_same_rows(panel.collect(), result.fetchall(), names)
