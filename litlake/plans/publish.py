@@ -84,13 +84,18 @@ def build_and_write(
     database: str | None = "silver",
     config: LiteracyConfig = DEFAULT,
     run_id: str | None = None,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Build the Silver layer into a new run folder, point the catalog
     tables at it and report rows of inputs and outputs, the status
-    composition and the attainment rate (the last two in the log)."""
+    composition and the attainment rate (the last two in the log).
+
+    ``partition_by`` optionally lays out tables by columns, for example
+    ``{"fato_aluno": ["ano"]}`` so year filters prune whole folders;
+    ``read_silver`` restores the declared column order on read."""
     run_id = run_id or new_run_id()
     run_root = f"{silver_root.rstrip('/')}/{run_id}"
-    paths, rows = write_silver(spark, bronze, run_root, config)
+    paths, rows = write_silver(spark, bronze, run_root, config, partition_by)
     if database:
         for name, path in paths.items():
             point_table(spark, f"{database}.{name}", path)

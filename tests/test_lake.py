@@ -192,3 +192,39 @@ def test_gold_build_writes_and_points_tables(spark, data_dir, scratch):
     panel = spark.table("gold_t9.painel_balanceado")
     assert panel.count() == report["painel_balanceado"]
     assert_same_rows(panel.collect(), result.fetchall(), names)
+
+
+def test_catalog_reads_match_path_reads(spark, data_dir, scratch):
+    from litlake.sources.tables import read_catalog_tables, read_tables
+    root = f"{data_dir}/sf0.001"
+    bronze.ingest(spark, root, f"{scratch}/bronze", ["municipios", "metas_uf"], database="bronze_t10")
+    by_name = read_catalog_tables(spark, "bronze_t10", ["municipios", "metas_uf"])
+    by_path = read_tables(spark, root, ["municipios", "metas_uf"])
+    for name in by_name:
+        assert by_name[name].columns == by_path[name].columns
+        assert by_name[name].exceptAll(by_path[name]).count() == 0
+        assert by_path[name].exceptAll(by_name[name]).count() == 0
+
+
+def test_first_available_location_wins_and_missing_data_raises(spark, data_dir, scratch):
+    from litlake.sources.tables import read_first_available
+    os.makedirs(f"{scratch}/empty")
+    spark.read.parquet(f"{data_dir}/sf0.001/metas_uf.parquet").write.parquet(f"{scratch}/second")
+    df = read_first_available(spark, [f"{scratch}/absent", f"{scratch}/empty", f"{scratch}/second",
+                                      f"{data_dir}/sf0.001/metas_brasil.parquet"])
+    assert df.count() == 81
+    with pytest.raises(FileNotFoundError):
+        read_first_available(spark, [f"{scratch}/absent", f"{scratch}/empty"])
+
+
+def test_partitioned_silver_reads_back_in_declared_order(spark, data_dir, scratch):
+    tables = raw(spark, f"{data_dir}/sf0.001")
+    publish.build_and_write(spark, tables, f"{scratch}/silver", database=None, run_id="p1",
+                            partition_by={"fato_aluno": ["ano"]})
+    path = f"{scratch}/silver/p1/{schemas.SILVER_FOLDERS['fato_aluno']}"
+    assert sorted(p for p in os.listdir(path) if p.startswith("ano=")) == ["ano=2023", "ano=2024"]
+    back = publish.read_silver(spark, path, "fato_aluno")
+    assert back.schema.simpleString() == schemas.SILVER["fato_aluno"].simpleString()
+    plan = back.where("ano = 2024")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
+    assert back.count() == tables["alunos"].count()
