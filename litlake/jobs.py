@@ -152,6 +152,19 @@ def microdata_vs_published(spark: SparkSession, root: str) -> DataFrame:
     return analytics.microdata_vs_published(_students(spark, root), _indicator(spark, root))
 
 
+def attainment_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Share of comparable municipalities meeting the 2024 target per target
+    literacy level."""
+    return analytics.attainment_by_level(_comparison(spark, root), DEFAULT.first_target_year)
+
+
+def microdata_vs_published_state(spark: SparkSession, root: str) -> DataFrame:
+    """Microdata rate beside the published state rate, public network
+    included."""
+    return analytics.microdata_vs_published_state(
+        _students(spark, root), silver.fact_indicator_state(_read(spark, root, "alfabetizacao")))
+
+
 def near_cutoff_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Valid 2024 students just below the cutoff per municipality."""
     return analytics.near_cutoff_by_municipality(_students(spark, root), 2024)

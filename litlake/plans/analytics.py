@@ -399,3 +399,52 @@ def ml_features(indicator: DataFrame, resolved_targets: DataFrame, students: Dat
         "taxa_microdados",
         C.percent(F.col("_below"), F.col("validos")).alias("pct_proximo_abaixo"),
     )
+
+
+def attainment_by_level(comparison: DataFrame, year: int = 2024) -> DataFrame:
+    """Share of comparable municipalities that met the year's target, per
+    published literacy level of the target (NULL level its own group)."""
+    agg = _comparable(comparison, year).groupBy("nivel_alfabetizacao").agg(
+        F.count("*").alias("municipios"),
+        C.count_where(F.col("atingiu_meta")).alias("atingiram"),
+        F.avg("distancia_meta").alias("distancia_media"),
+    )
+    return agg.select(
+        "nivel_alfabetizacao", "municipios", "atingiram",
+        C.round1(C.percent(F.col("atingiram"), F.col("municipios"))).alias("percentual"),
+        C.round1("distancia_media").alias("distancia_media"),
+    ).orderBy(F.col("nivel_alfabetizacao").asc_nulls_last())
+
+
+# Networks whose students together form the public network, by code.
+PUBLIC_NETWORK = "5"
+PUBLIC_PARTS = ("2", "3")
+
+
+def microdata_vs_published_state(students: DataFrame, state_indicator: DataFrame) -> DataFrame:
+    """Weighted rate from student microdata beside the published state rate,
+    per year, state and network. Students of the state and municipal
+    networks also count in the public network, as the published public
+    rate does. Each student row appears at most twice before the partial
+    aggregation, and both sides are aggregated before the join."""
+    networks = F.when(F.col("rede_codigo").isin(*PUBLIC_PARTS),
+                      F.array(F.col("rede_codigo"), F.lit(PUBLIC_NETWORK))).otherwise(F.array(F.col("rede_codigo")))
+    micro = (
+        students.where(F.col("sigla_uf").isNotNull())
+        .withColumn("rede_codigo", F.explode(networks))
+        .groupBy("ano", "sigla_uf", "rede_codigo")
+        .agg(*_student_measures("taxa_microdados"))
+    )
+    published = state_indicator.groupBy(
+        F.col("ano").alias("_ano"), F.col("sigla_uf").alias("_uf"), F.col("rede_codigo").alias("_rede")
+    ).agg(F.avg("taxa_alfabetizacao").alias("taxa_publicada"))
+    joined = micro.join(
+        published,
+        (micro["ano"] == published["_ano"]) & (micro["sigla_uf"] == published["_uf"])
+        & (micro["rede_codigo"] == published["_rede"]),
+        "left",
+    )
+    return joined.select(
+        "ano", "sigla_uf", "rede_codigo", "alunos", "validos", "taxa_microdados", "taxa_publicada",
+        (F.col("taxa_microdados") - F.col("taxa_publicada")).alias("diferenca"),
+    )

@@ -147,3 +147,23 @@ LEFT JOIN res p ON p.id_municipio = r.id_municipio AND p.ano = r.ano - 1
 LEFT JOIN ftm t ON t.id_municipio = r.id_municipio AND t.ano_meta = r.ano
 LEFT JOIN micro m ON m.id_municipio = r.id_municipio AND m.ano = r.ano
 LEFT JOIN states s ON s.code = substr(r.id_municipio, 1, 2)"""
+
+ATTAINMENT_BY_LEVEL_SQL = SILVER_CTES + f"""
+SELECT nivel_alfabetizacao, municipios, atingiram, {r1(pct('atingiram', 'municipios'))} AS percentual,
+       {r1('distancia_media')} AS distancia_media
+FROM (SELECT nivel_alfabetizacao, count(*)::BIGINT AS municipios,
+             count(*) FILTER (WHERE atingiu_meta)::BIGINT AS atingiram, avg(distancia_meta) AS distancia_media
+      FROM tvr WHERE ano = 2024 AND situacao_meta = 'comparavel' GROUP BY nivel_alfabetizacao)
+ORDER BY nivel_alfabetizacao NULLS LAST"""
+
+MICRODATA_VS_PUBLISHED_STATE_SQL = SILVER_CTES + f"""
+, fa_net AS (
+  SELECT * FROM fa WHERE sigla_uf IS NOT NULL
+  UNION ALL
+  SELECT * REPLACE ('5' AS rede_codigo) FROM fa WHERE sigla_uf IS NOT NULL AND rede_codigo IN ('2', '3')),
+micro AS (SELECT ano, sigla_uf, rede_codigo, {_MICRO} AS taxa_microdados FROM fa_net
+          GROUP BY ano, sigla_uf, rede_codigo),
+pub AS (SELECT ano, sigla_uf, rede_codigo, avg(taxa_alfabetizacao) AS taxa_publicada FROM fiu
+        GROUP BY ano, sigla_uf, rede_codigo)
+SELECT m.*, p.taxa_publicada, m.taxa_microdados - p.taxa_publicada AS diferenca
+FROM micro m LEFT JOIN pub p ON p.ano = m.ano AND p.sigla_uf = m.sigla_uf AND p.rede_codigo = m.rede_codigo"""

@@ -230,3 +230,10 @@ def test_rounding_halves_away_from_zero(spark):
     got = [r[0] for r in df.select(round1("x")).collect()]
     assert got == [0.1, 0.2, -0.3, 2.7, 0.3]
     assert not any(math.isnan(v) for v in got)
+
+
+def test_network_dimension_lists_seven_codes(spark):
+    rows = {r.rede_codigo: (r.rede_nome, r.rede_descricao) for r in silver.dim_network(spark).collect()}
+    assert len(rows) == 7
+    assert rows["5"] == ("Pública", "Pública (Estadual e Municipal)")
+    assert rows["3"] == ("Municipal", "Municipal")
