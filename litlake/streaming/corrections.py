@@ -8,6 +8,10 @@ batches), and writes the new events and their per-day partial counts as
 that batch's partition. Nothing is dropped for lateness, landed rows are
 never rewritten, and a restart from the checkpoint replays at most the
 last batch, whose output is then recognised and skipped.
+
+Files are delivered in arrival order, so the first batch that sees an event
+sees its earliest copy; a copy arriving in a later batch never replaces a
+landed row.
 """
 
 from __future__ import annotations

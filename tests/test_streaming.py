@@ -14,10 +14,13 @@ from litlake.streaming import streaming_sql
 from tests.conftest import assert_same_rows, duck
 
 
-def split_table(src: str, folder: str, parts: int) -> list[str]:
-    """Copy a table as ``parts`` files in its row (arrival) order, with
-    increasing modification times so the stream sees them in that order."""
+def split_table(src: str, folder: str, parts: int, arrival: str | None = None) -> list[str]:
+    """Copy a table as ``parts`` files, in the order of column ``arrival``
+    when given (else in row order), with increasing modification times so
+    the stream sees the files in that order."""
     table = pq.read_table(src)
+    if arrival:
+        table = table.sort_by([(arrival, "ascending")])
     os.makedirs(folder, exist_ok=True)
     size = -(-table.num_rows // parts)
     paths = []
@@ -29,28 +32,28 @@ def split_table(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
-def one_batch_answer(data_dir, sql):
-    result = duck(f"{data_dir}/sf0.01").execute(sql)
+def one_batch_answer(data_dir, sql, folder="sf0.01"):
+    result = duck(f"{data_dir}/{folder}").execute(sql)
     return [d[0] for d in result.description], result.fetchall()
 
 
-@pytest.mark.parametrize("max_files", [1, 3, None])
-def test_corrections_stream_is_batch_independent(spark, data_dir, scratch, max_files):
+@pytest.mark.parametrize("folder,max_files", [("sf0.01", 1), ("sf0.01", 3), ("sf0.01", None), ("odd", 2)])
+def test_corrections_stream_is_batch_independent(spark, data_dir, scratch, folder, max_files):
     source = f"{scratch}/in"
-    split_table(f"{data_dir}/sf0.01/retificacoes.parquet", f"{source}/retificacoes", 6)
+    split_table(f"{data_dir}/{folder}/retificacoes.parquet", f"{source}/retificacoes", 6, arrival="recebido_em")
     folders = sc.CorrectionsFolders(f"{scratch}/out")
     sc.run_corrections_stream(spark, source, folders, layout="folder", max_files=max_files)
-    names, rows = one_batch_answer(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL, folder)
     landed = sc.landed_events(spark, folders)
     assert landed.columns == names
     assert_same_rows(landed.collect(), rows, names)
-    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_CORRECTIONS_DAILY_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_CORRECTIONS_DAILY_SQL, folder)
     assert_same_rows(sc.daily_counts(spark, folders).collect(), rows, names)
 
 
 def test_corrections_stream_restarts_without_gap_or_duplicate(spark, data_dir, scratch):
     staging = f"{scratch}/staging"
-    paths = split_table(f"{data_dir}/sf0.01/retificacoes.parquet", staging, 5)
+    paths = split_table(f"{data_dir}/sf0.01/retificacoes.parquet", staging, 5, arrival="recebido_em")
     source = f"{scratch}/in/retificacoes"
     os.makedirs(source)
     folders = sc.CorrectionsFolders(f"{scratch}/out")
@@ -75,13 +78,13 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     assert read_batches(spark, f"{scratch}/sink").count() == 2
 
 
-@pytest.mark.parametrize("max_files", [1, None])
-def test_student_stream_equals_one_batch(spark, data_dir, scratch, max_files):
+@pytest.mark.parametrize("folder,max_files", [("sf0.01", 1), ("sf0.01", None), ("odd", 2)])
+def test_student_stream_equals_one_batch(spark, data_dir, scratch, folder, max_files):
     source = f"{scratch}/in"
-    split_table(f"{data_dir}/sf0.01/alunos.parquet", f"{source}/alunos", 4)
+    split_table(f"{data_dir}/{folder}/alunos.parquet", f"{source}/alunos", 4)
     folders = ss.StudentRateFolders(f"{scratch}/out")
     ss.run_student_stream(spark, source, folders, layout="folder", max_files=max_files)
-    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL)
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL, folder)
     got = ss.current_rates(spark, folders)
     assert got.columns == names
     assert_same_rows(got.collect(), rows, names)
