@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(registry), help="job to run")
     parser.add_argument("raw", help="folder holding one <table>.parquet per raw table")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--driver-memory", default=None, help="driver heap, e.g. 8g (local mode runs in it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", default=None, help="save the result as Parquet in this new folder")
     parser.add_argument("--query", default="all",
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
                         help="for silver_quality_gate and silver_staged_publish: fail when a blocking rule fails")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, driver_memory=args.driver_memory)
     if args.job == "named_query" and (args.list or args.query != "all"):
         if args.list:
             named.list_queries(spark).show(truncate=False)

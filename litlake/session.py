@@ -11,15 +11,20 @@ from pyspark.sql import SparkSession
 LAKE_ROOT_KEY = "spark.litlake.lakeRoot"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, driver_memory: str | None = None
+) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     Adaptive execution coalesces small shuffle partitions, converts joins to
     broadcast only when a side's measured size is under the threshold, and
-    splits skewed join partitions."""
+    splits skewed join partitions. ``driver_memory`` matters in local mode,
+    where the driver's heap is also the executors' (Spark's default is 1g)."""
     builder = SparkSession.builder.appName("litlake")
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
