@@ -91,20 +91,25 @@ def latest_snapshot(spark: SparkSession, table_folder: str) -> str | None:
     return None
 
 
+def _literal(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def point_table(spark: SparkSession, qualified: str, location: str, fmt: str = "parquet") -> None:
     """Create the catalog table, or move it to ``location``. Schema changes
     are picked up by re-creating the entry in place."""
     database = qualified.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     if not spark.catalog.tableExists(qualified):
-        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
         return
     current = spark.read.format(fmt).load(location).schema
     if spark.table(qualified).schema != current:
         spark.sql(f"DROP TABLE {qualified}")  # an external table: its files are kept
-        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
         return
-    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(qualified)
 
 

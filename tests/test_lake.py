@@ -228,3 +228,12 @@ def test_partitioned_silver_reads_back_in_declared_order(spark, data_dir, scratc
     plan = back.where("ano = 2024")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
     assert back.count() == tables["alunos"].count()
+
+
+def test_locations_with_quotes_are_registered(spark, data_dir, scratch):
+    from litlake.sources.lake import point_table, table_location
+    odd_path = f"{scratch}/it's here"
+    spark.read.parquet(f"{data_dir}/sf0.001/metas_brasil.parquet").write.parquet(odd_path)
+    point_table(spark, "bronze_t11.metas_brasil", odd_path)
+    assert spark.table("bronze_t11.metas_brasil").count() == 3
+    assert table_location(spark, "bronze_t11.metas_brasil").endswith("it's here")
