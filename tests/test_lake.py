@@ -237,3 +237,28 @@ def test_locations_with_quotes_are_registered(spark, data_dir, scratch):
     point_table(spark, "bronze_t11.metas_brasil", odd_path)
     assert spark.table("bronze_t11.metas_brasil").count() == 3
     assert table_location(spark, "bronze_t11.metas_brasil").endswith("it's here")
+
+
+def test_rerun_after_a_stop_mid_publish_leaves_whole_tables(spark, data_dir, scratch, monkeypatch):
+    good = clean(spark, f"{data_dir}/sf0.001")
+    publish.staged_publish(spark, good, scratch, database="silver_t12", run_id="run1")
+    original = publish.point_table
+    calls = {"n": 0}
+
+    def stop_after_three(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] > 3:
+            raise RuntimeError("simulated stop")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(publish, "point_table", stop_after_three)
+    with pytest.raises(RuntimeError):
+        publish.staged_publish(spark, good, scratch, database="silver_t12", run_id="run2")
+    runs = {n: table_location(spark, f"silver_t12.{n}").split("/silver_runs/")[1].split("/")[0] for n in schemas.SILVER}
+    assert set(runs.values()) == {"run1", "run2"}
+    monkeypatch.setattr(publish, "point_table", original)
+    publish.staged_publish(spark, good, scratch, database="silver_t12", run_id="run3")
+    for name in schemas.SILVER:
+        location = table_location(spark, f"silver_t12.{name}")
+        assert "/silver_runs/run3/" in location
+        assert spark.table(f"silver_t12.{name}").count() == spark.read.parquet(location).count()
