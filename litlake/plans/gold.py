@@ -40,8 +40,8 @@ def build_gold(
     written = []
     for name, df in gold_tables(silver_tables, config).items():
         path = f"{gold_root.rstrip('/')}/{name}/{run_id}"
-        written.append((name, path, write_snapshot(df, path)))
+        written.append((name, path, write_snapshot(df, path), df.schema))
     if database:
-        for name, path, _ in written:
-            point_table(spark, f"{database}.{name}", path)
-    return spark.createDataFrame([(name, rows) for name, _, rows in written], REPORT_SCHEMA)
+        for name, path, _, schema in written:
+            point_table(spark, f"{database}.{name}", path, schema=schema)
+    return spark.createDataFrame([(name, rows) for name, _, rows, _ in written], REPORT_SCHEMA)

@@ -35,6 +35,12 @@ def _write(spark: SparkSession, df: DataFrame, run_root: str, name: str, partiti
     return path, rows
 
 
+def _registered_schema(name: str, partition_by: dict[str, list[str]] | None):
+    """The declared schema, unless the table is laid out in partition
+    folders (then the catalog learns the layout from the files)."""
+    return None if (partition_by or {}).get(name) else schemas.SILVER[name]
+
+
 def read_silver(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a written Silver table back in its declared column order."""
     return enforce_schema(spark.read.parquet(path), schemas.SILVER[name])
@@ -98,7 +104,7 @@ def build_and_write(
     paths, rows = write_silver(spark, bronze, run_root, config, partition_by)
     if database:
         for name, path in paths.items():
-            point_table(spark, f"{database}.{name}", path)
+            point_table(spark, f"{database}.{name}", path, schema=_registered_schema(name, partition_by))
     comparison = read_silver(spark, paths["meta_vs_resultado"], "meta_vs_resultado")
     for r in analytics.status_summary(comparison).collect():
         log.info("status %s: %d rows, %d municipalities", r["situacao_meta"], r["linhas"], r["municipios"])
@@ -136,7 +142,7 @@ def staged_publish(
     publish = not blocking
     if publish:
         for name, path in paths.items():
-            point_table(spark, f"{database}.{name}", path)
+            point_table(spark, f"{database}.{name}", path, schema=schemas.SILVER[name])
     result = spark.createDataFrame([(name, rows[name], publish) for name in schemas.SILVER], PUBLISH_SCHEMA)
     if blocking:
         message = f"Silver run {run_id} not published; blocking rules failed: {', '.join(blocking)}"

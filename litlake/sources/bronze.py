@@ -48,7 +48,7 @@ def land_table(
     }
     write_text(spark, f"{location}/_manifest.json", json.dumps(manifest, ensure_ascii=False))
     if database:
-        point_table(spark, f"{database}.{name}", location)
+        point_table(spark, f"{database}.{name}", location, schema=df.schema)
     return rows
 
 

@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from litlake.sources.tables import exists, list_folders
 
@@ -96,18 +97,32 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def point_table(spark: SparkSession, qualified: str, location: str, fmt: str = "parquet") -> None:
+def point_table(
+    spark: SparkSession, qualified: str, location: str, fmt: str = "parquet", schema: StructType | None = None
+) -> None:
     """Create the catalog table, or move it to ``location``. Schema changes
-    are picked up by re-creating the entry in place."""
+    are picked up by re-creating the entry in place.
+
+    Pass ``schema`` when it is known (a declared schema, or the frame just
+    written): the table is then registered without listing and sampling
+    the snapshot's files, which on a large table in object storage is the
+    expensive part of registering it."""
     database = qualified.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    def create() -> None:
+        if schema is None:
+            spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
+        else:
+            spark.catalog.createTable(qualified, path=location, source=fmt, schema=schema)
+
     if not spark.catalog.tableExists(qualified):
-        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
+        create()
         return
-    current = spark.read.format(fmt).load(location).schema
+    current = schema if schema is not None else spark.read.format(fmt).load(location).schema
     if spark.table(qualified).schema != current:
         spark.sql(f"DROP TABLE {qualified}")  # an external table: its files are kept
-        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
+        create()
         return
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(qualified)
