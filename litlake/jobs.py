@@ -11,6 +11,7 @@ targets reach the target comparison).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litlake import schemas
 from litlake.config import DEFAULT
@@ -30,8 +31,14 @@ def _indicator(spark, root):
     return silver.fact_indicator_municipality(_read(spark, root, "municipios"))
 
 
-def _students(spark, root):
-    return silver.fact_student(_read(spark, root, "alunos"))
+def _students(spark, root, year: int | None = None):
+    """Conformed students; with ``year``, the raw year filter is applied
+    before conforming so it reaches the Parquet scan (row-group skipping,
+    partition pruning) instead of sitting on the conformed cast."""
+    raw = _read(spark, root, "alunos")
+    if year is not None:
+        raw = raw.where(F.col("ano") == year)
+    return silver.fact_student(raw)
 
 
 def _history(spark, root):
@@ -109,7 +116,7 @@ def attainment_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def band_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Valid 2024 students per proximity band."""
-    return analytics.band_distribution(_students(spark, root), 2024)
+    return analytics.band_distribution(_students(spark, root, 2024), 2024)
 
 
 def furthest_from_target(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +174,7 @@ def microdata_vs_published_state(spark: SparkSession, root: str) -> DataFrame:
 
 def near_cutoff_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Valid 2024 students just below the cutoff per municipality."""
-    return analytics.near_cutoff_by_municipality(_students(spark, root), 2024)
+    return analytics.near_cutoff_by_municipality(_students(spark, root, 2024), 2024)
 
 
 def balanced_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,8 @@ def test_aggregations_are_partial_before_the_shuffle(spark, data_dir):
     plan = plan_of(jobs.school_rates(spark, f"{data_dir}/sf0.001"))
     assert "partial_count" in plan and "partial_sum" in plan
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_year_filter_reaches_the_student_scan(spark, data_dir):
+    [scan] = scans(plan_of(jobs.band_distribution(spark, f"{data_dir}/sf0.001")))
+    assert "EqualTo(ano,2024)" in scan
