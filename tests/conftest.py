@@ -22,6 +22,15 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def folder(data_dir: str, name: str) -> str:
+    """A data folder below the test-data folder; the test is skipped when
+    that copy of the tables is not there."""
+    path = f"{data_dir}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables in {data_dir}")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

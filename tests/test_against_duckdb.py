@@ -12,7 +12,7 @@ from litlake.plans import corrections_sql as CS
 from litlake.plans import profiling_sql as P
 from litlake.plans import quality_sql as Q
 from litlake.plans import silver_sql as S
-from tests.conftest import check_against_sql, duck
+from tests.conftest import check_against_sql, duck, folder as folder_path
 
 CASES = {
     "dim_territory": (jobs.dim_territory, S.DIM_TERRITORY_SQL),
@@ -78,6 +78,6 @@ ORDERED = {"corrections_feed_profile", "dim_territory", "furthest_from_target",
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb_sql(spark, data_dir, folder, name):
-    root = f"{data_dir}/{folder}"
+    root = folder_path(data_dir, folder)
     job, sql = CASES[name]
     check_against_sql(job(spark, root), duck(root), sql, ordered=name in ORDERED)

@@ -3,6 +3,8 @@ the models."""
 
 from __future__ import annotations
 
+from tests.conftest import folder as folder_path
+
 import math
 from collections import defaultdict
 
@@ -35,7 +37,7 @@ def test_quartiles_within_rank_and_value_error(spark, data_dir):
 
 
 def test_distinct_students_within_five_percent(spark, data_dir):
-    root = f"{data_dir}/odd"
+    root = folder_path(data_dir, "odd")
     got = jobs.approx_distinct_students(spark, root)
     exact = jobs.fact_student(spark, root).groupBy("ano", "sigla_uf").agg(
         F.count("*").alias("n"), F.count_distinct("id_aluno").alias("d"))

@@ -36,7 +36,7 @@ def clean(spark, root):
 
 
 def test_ingest_lands_every_row_and_is_idempotent(spark, data_dir, scratch):
-    root = f"{data_dir}/odd"
+    root = folder_path(data_dir, "odd")
     first = {r.tabela: r.linhas for r in bronze.ingest(spark, root, f"{scratch}/bronze", database="bronze_t1").collect()}
     assert list(first) == schemas.BRONZE_SOURCES
     for name in schemas.BRONZE_SOURCES:
@@ -85,7 +85,7 @@ def test_audit_lists_and_checks_types(spark, data_dir, scratch):
 
 
 def test_silver_build_writes_declared_schemas(spark, data_dir, scratch):
-    report = publish.build_and_write(spark, raw(spark, f"{data_dir}/odd"), f"{scratch}/silver", database="silver_t5")
+    report = publish.build_and_write(spark, raw(spark, folder_path(data_dir, "odd")), f"{scratch}/silver", database="silver_t5")
     counts = {(r.camada, r.tabela): r.linhas for r in report.collect()}
     assert counts[("bronze", "municipios")] == counts[("silver", "fato_indicador_municipio")]
     assert counts[("bronze", "alunos")] == counts[("silver", "fato_aluno")]
@@ -137,7 +137,7 @@ def test_saved_queries_export_csv(spark, data_dir, scratch):
 
 def test_preview_rows_are_input_rows(spark, data_dir):
     from litlake import jobs
-    root = f"{data_dir}/odd"
+    root = folder_path(data_dir, "odd")
     preview = jobs.preview_rows(spark, root)
     source = spark.read.parquet(f"{root}/municipios.parquet")
     assert preview.columns == source.columns
@@ -166,7 +166,7 @@ def test_extract_counts_while_writing(spark, data_dir, scratch):
 def test_landing_saves_provenance(spark, data_dir, scratch):
     import json
     from litlake.sources.lake import content_checksum
-    root = f"{data_dir}/odd"
+    root = folder_path(data_dir, "odd")
     bronze.ingest(spark, root, f"{scratch}/bronze", ["municipios"], database=None, run_id="r1")
     bronze.ingest(spark, root, f"{scratch}/bronze", ["municipios"], database=None, run_id="r2")
     manifests = [json.loads(open(f"{scratch}/bronze/municipios/{r}/_manifest.json").read()) for r in ("r1", "r2")]
@@ -181,8 +181,8 @@ def test_landing_saves_provenance(spark, data_dir, scratch):
 
 def test_gold_build_writes_and_points_tables(spark, data_dir, scratch):
     from litlake.plans import analytics_sql, gold
-    from tests.conftest import assert_same_rows, duck
-    root = f"{data_dir}/odd"
+    from tests.conftest import assert_same_rows, duck, folder as folder_path
+    root = folder_path(data_dir, "odd")
     built = silver.build_silver(spark, raw(spark, root))
     report = {r.tabela: r.linhas for r in gold.build_gold(spark, built, f"{scratch}/gold", "gold_t9").collect()}
     assert set(report) == set(gold.gold_tables(built))

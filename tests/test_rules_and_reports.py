@@ -3,6 +3,8 @@ hand-written rows."""
 
 from __future__ import annotations
 
+from tests.conftest import folder as folder_path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,7 +153,7 @@ def test_expect_in_parent_skips_nulls(spark):
 
 
 def test_suites_never_raise_and_save_json(spark, data_dir, scratch):
-    root = f"{data_dir}/odd"
+    root = folder_path(data_dir, "odd")
     tables = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("municipios", "metas_municipios", "alunos")}
     summary = {r.tabela: (r.passou, r.expectativas) for r in expectations.run_suites(spark, tables, scratch).collect()}
     assert {k: v[1] for k, v in summary.items()} == {"municipios": 4, "metas_municipios": 10, "alunos": 4}

@@ -11,7 +11,7 @@ import pytest
 from litlake.streaming import corrections as sc
 from litlake.streaming import students as ss
 from litlake.streaming import streaming_sql
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, folder as folder_path
 
 
 def split_table(src: str, folder: str, parts: int, arrival: str | None = None) -> list[str]:
@@ -40,7 +40,7 @@ def one_batch_answer(data_dir, sql, folder="sf0.01"):
 @pytest.mark.parametrize("folder,max_files", [("sf0.01", 1), ("sf0.01", 3), ("sf0.01", None), ("odd", 2)])
 def test_corrections_stream_is_batch_independent(spark, data_dir, scratch, folder, max_files):
     source = f"{scratch}/in"
-    split_table(f"{data_dir}/{folder}/retificacoes.parquet", f"{source}/retificacoes", 6, arrival="recebido_em")
+    split_table(f"{folder_path(data_dir, folder)}/retificacoes.parquet", f"{source}/retificacoes", 6, arrival="recebido_em")
     folders = sc.CorrectionsFolders(f"{scratch}/out")
     sc.run_corrections_stream(spark, source, folders, layout="folder", max_files=max_files)
     names, rows = one_batch_answer(data_dir, streaming_sql.CORRECTIONS_LANDING_SQL, folder)
@@ -81,7 +81,7 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
 @pytest.mark.parametrize("folder,max_files", [("sf0.01", 1), ("sf0.01", None), ("odd", 2)])
 def test_student_stream_equals_one_batch(spark, data_dir, scratch, folder, max_files):
     source = f"{scratch}/in"
-    split_table(f"{data_dir}/{folder}/alunos.parquet", f"{source}/alunos", 4)
+    split_table(f"{folder_path(data_dir, folder)}/alunos.parquet", f"{source}/alunos", 4)
     folders = ss.StudentRateFolders(f"{scratch}/out")
     ss.run_student_stream(spark, source, folders, layout="folder", max_files=max_files)
     names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL, folder)
