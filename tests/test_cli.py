@@ -28,3 +28,9 @@ def test_runs_a_job_and_saves_its_rows(spark, data_dir, scratch):
     out = f"{scratch}/out"
     assert cli.main(["key_difference", f"{data_dir}/sf0.001", "--output", out]) == 0
     assert [r.sigla_uf for r in spark.read.parquet(out).orderBy("sigla_uf").collect()] == ["DF", "RR"]
+
+
+def test_blocked_gate_fails_the_run(spark, data_dir):
+    # The raw sf0.01 tables carry malformed ids and flags that contradict
+    # scores, so blocking rules fail and the run ends with code 2.
+    assert cli.main(["silver_quality_gate", f"{data_dir}/sf0.01", "--fail-on-block"]) == 2
