@@ -68,7 +68,13 @@ def _process(folders: CorrectionsFolders):
         candidates = earliest_copies(batch)
         prior = read_batches(spark, folders.landed, before=batch_id)
         if prior is not None:
-            candidates = candidates.join(prior.select("id_evento"), "id_evento", "left_anti")
+            # Only landed ids inside this batch's id range can match; the
+            # range filter reaches the Parquet scan, so row groups of older
+            # (or newer) ids are skipped by their statistics.
+            low, high = batch.agg(F.min("id_evento"), F.max("id_evento")).first()
+            if low is not None:
+                prior_ids = prior.where(F.col("id_evento").between(low, high)).select("id_evento")
+                candidates = candidates.join(prior_ids, "id_evento", "left_anti")
         new = candidates.select(*EVENT_COLUMNS).persist()
         try:
             write_batch(new, folders.landed, batch_id)
