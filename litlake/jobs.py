@@ -172,6 +172,13 @@ def microdata_vs_published_state(spark: SparkSession, root: str) -> DataFrame:
         _students(spark, root), silver.fact_indicator_state(_read(spark, root, "alfabetizacao")))
 
 
+def required_yearly_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly gain needed to reach the 2030 target against the gain observed
+    from 2023 to 2024, per municipality."""
+    return analytics.required_yearly_gain(_indicator(spark, root), _targets(spark, root),
+                                          DEFAULT.municipal_network, 2024, 2030)
+
+
 def near_cutoff_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Valid 2024 students just below the cutoff per municipality."""
     return analytics.near_cutoff_by_municipality(_students(spark, root, 2024), 2024)

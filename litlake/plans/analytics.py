@@ -448,3 +448,42 @@ def microdata_vs_published_state(students: DataFrame, state_indicator: DataFrame
         "ano", "sigla_uf", "rede_codigo", "alunos", "validos", "taxa_microdados", "taxa_publicada",
         (F.col("taxa_microdados") - F.col("taxa_publicada")).alias("diferenca"),
     )
+
+
+def required_yearly_gain(
+    indicator: DataFrame, resolved_targets: DataFrame, network: str = "3", base_year: int = 2024, horizon: int = 2030
+) -> DataFrame:
+    """Per municipality with a base-year network rate: the yearly gain
+    needed to reach its resolved target for the horizon year, beside the
+    gain observed from the previous year; ``no_ritmo`` tells whether the
+    observed gain keeps that pace (NULL when either side is unknown).
+
+    Rates are averaged per municipality and year first (repeated rows count
+    once in effect), so every join below is one row per municipality."""
+    means = (
+        indicator.where((F.col("rede_codigo") == network) & F.col("taxa_alfabetizacao").isNotNull()
+                        & F.col("ano").isin(base_year - 1, base_year) & F.col("id_municipio").isNotNull())
+        .groupBy("id_municipio")
+        .agg(
+            F.avg(F.when(F.col("ano") == base_year, F.col("taxa_alfabetizacao"))).alias("taxa_base"),
+            F.avg(F.when(F.col("ano") == base_year - 1, F.col("taxa_alfabetizacao"))).alias("taxa_anterior"),
+        )
+        .where(F.col("taxa_base").isNotNull())
+    )
+    targets = resolved_targets.where(
+        (F.col("nivel_territorial") == "municipio") & (F.col("rede_codigo") == network)
+        & (F.col("ano_meta") == horizon)
+    ).select("id_municipio", F.col("meta_alfabetizacao").alias("meta_horizonte"))
+    joined = means.join(targets, "id_municipio", "left")
+    needed = (F.col("meta_horizonte") - F.col("taxa_base")) / F.lit(float(horizon - base_year))
+    observed = F.col("taxa_base") - F.col("taxa_anterior")
+    return joined.select(
+        "id_municipio",
+        C.state_of_id("id_municipio").alias("sigla_uf"),
+        C.region_of_id("id_municipio").alias("regiao"),
+        F.col("taxa_base").alias(f"taxa_{base_year}"),
+        F.col("meta_horizonte").alias(f"meta_{horizon}"),
+        needed.alias("ganho_anual_necessario"),
+        observed.alias("ganho_observado"),
+        (observed >= needed).alias("no_ritmo"),
+    )

@@ -167,3 +167,19 @@ pub AS (SELECT ano, sigla_uf, rede_codigo, avg(taxa_alfabetizacao) AS taxa_publi
         GROUP BY ano, sigla_uf, rede_codigo)
 SELECT m.*, p.taxa_publicada, m.taxa_microdados - p.taxa_publicada AS diferenca
 FROM micro m LEFT JOIN pub p ON p.ano = m.ano AND p.sigla_uf = m.sigla_uf AND p.rede_codigo = m.rede_codigo"""
+
+REQUIRED_YEARLY_GAIN_SQL = SILVER_CTES + """
+, m AS (SELECT id_municipio,
+               avg(taxa_alfabetizacao) FILTER (WHERE ano = 2024) AS taxa_base,
+               avg(taxa_alfabetizacao) FILTER (WHERE ano = 2023) AS taxa_anterior
+        FROM fim WHERE rede_codigo = '3' AND taxa_alfabetizacao IS NOT NULL AND ano IN (2023, 2024)
+              AND id_municipio IS NOT NULL
+        GROUP BY id_municipio)
+SELECT m.id_municipio, s.uf AS sigla_uf, s.regiao, m.taxa_base AS taxa_2024, t.meta_alfabetizacao AS meta_2030,
+       (t.meta_alfabetizacao - m.taxa_base) / 6.0 AS ganho_anual_necessario,
+       m.taxa_base - m.taxa_anterior AS ganho_observado,
+       (m.taxa_base - m.taxa_anterior) >= (t.meta_alfabetizacao - m.taxa_base) / 6.0 AS no_ritmo
+FROM m
+LEFT JOIN ftm t ON t.id_municipio = m.id_municipio AND t.ano_meta = 2030
+LEFT JOIN states s ON s.code = substr(m.id_municipio, 1, 2)
+WHERE m.taxa_base IS NOT NULL"""

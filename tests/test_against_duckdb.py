@@ -36,6 +36,7 @@ CASES = {
     "microdata_vs_published": (jobs.microdata_vs_published, A.MICRODATA_VS_PUBLISHED_SQL),
     "microdata_vs_published_state": (jobs.microdata_vs_published_state, A.MICRODATA_VS_PUBLISHED_STATE_SQL),
     "attainment_by_level": (jobs.attainment_by_level, A.ATTAINMENT_BY_LEVEL_SQL),
+    "required_yearly_gain": (jobs.required_yearly_gain, A.REQUIRED_YEARLY_GAIN_SQL),
     "near_cutoff_by_municipality": (jobs.near_cutoff_by_municipality, A.NEAR_CUTOFF_BY_MUNICIPALITY_SQL),
     "balanced_panel": (jobs.balanced_panel, A.BALANCED_PANEL_SQL),
     "stalled_municipalities": (jobs.stalled_municipalities, A.STALLED_MUNICIPALITIES_SQL),
