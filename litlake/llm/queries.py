@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import tokens
+from litlake.llm import simhash, tokens
 
 TOKEN_LIMIT = 512
 
@@ -30,3 +30,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(table(spark, root, "documents"), words=4, max_bits=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
