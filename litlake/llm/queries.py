@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import simhash, tokens
+from litlake.llm import lines, simhash, tokens
 
 TOKEN_LIMIT = 512
 
@@ -36,3 +36,11 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, root, "documents"), words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many are dropped as repeated across
+    documents, and the digest of what stays."""
+    kept = lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
