@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import lines, simhash, tokens
+from litlake.llm import lines, simhash, tokens, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -44,3 +44,23 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     kept = lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """Documents whose labels are never learnt: a third, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
+    """The classifier trained on the folder's labelled documents."""
+    labels = table(spark, root, "labels").where(~held_out())
+    return toxicity.fit(labels, table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of
+    the held-out third."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, root))
+    toxic = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", toxic.alias("predicted"))
