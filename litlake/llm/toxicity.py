@@ -103,7 +103,7 @@ def responses(shares: np.ndarray) -> np.ndarray:
     return out.reshape(count, -1)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.05) -> Model:
+def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.1) -> Model:
     """Fit by Adagrad; the gradient of a text flows only through the places
     where a filter responded most. A fifth of the texts sets the thresholds."""
     random = np.random.default_rng(7)
