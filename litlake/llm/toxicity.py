@@ -157,7 +157,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
             moved = np.flatnonzero(np.abs(vector_grad).sum(axis=1) * (distinct > 0))
             touched, back_to = np.unique(buckets[distinct[moved]], return_inverse=True)
             summed = np.zeros((len(touched), SIZE), dtype=np.float32)
-            np.add.at(summed, back_to.reshape(len(moved), -1), vector_grad[moved][:, None])
+            np.add.at(summed, back_to.reshape(len(moved), 1 + len(STEMS)), vector_grad[moved][:, None])
             squares[0][touched] += summed**2
             model.embedding[touched] -= rate * summed / np.sqrt(squares[0][touched])
             grads = (tap_grad, back.sum(axis=0), error @ pooled)
