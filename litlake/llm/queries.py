@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import lines, simhash, tokens, toxicity
+from litlake.llm import lines, packing, simhash, tokens, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(documents, toxicity_model(spark, root))
     toxic = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", toxic.alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return packing.pack(table(spark, root, "documents")).drop("piece")
