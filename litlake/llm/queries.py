@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import lines, packing, simhash, tokens, toxicity
+from litlake.llm import lines, mixing, packing, simhash, tokens, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -69,3 +69,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     return packing.pack(table(spark, root, "documents")).drop("piece")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources at 5:2:1 takes from every document."""
+    return mixing.mix(table(spark, root, "documents"))
