@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import lines, mixing, packing, simhash, tokens, toxicity
+from litlake.llm import lines, mixing, packing, simhash, tokens, topk, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -74,3 +74,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources at 5:2:1 takes from every document."""
     return mixing.mix(table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return topk.top_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
