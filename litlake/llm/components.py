@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spanning_links(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the links ``a``-``b`` that join two groups still apart.
+
+    ``label`` has the group of every node, at first the node itself, and is
+    updated in place. However many links there are, at most one per node is
+    returned, over all calls with the same labels."""
+    kept = [np.zeros((2, 0), dtype=np.int64)]
+    while True:
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return tuple(np.concatenate(kept, axis=1))
+        larger, first = np.unique(np.maximum(label[a], label[b]), return_index=True)
+        label[larger] = np.minimum(label[a[first]], label[b[first]])
+        kept.append(np.stack([a[first], b[first]]))
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def _signature(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import lines, mixing, packing, simhash, tokens, topk, toxicity
+from litlake.llm import grid_join, lines, mixing, packing, simhash, tokens, topk, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -79,3 +79,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return topk.top_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every vector at cosine 0.9."""
+    return grid_join.near_duplicate_vectors(table(spark, root, "embeddings"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litlake.llm.components import connected_components
+from litlake.llm.components import connected_components, spanning_links
 
 #: Fingerprints of one bucket that a task compares with each other at a time.
 TILE = 2048
@@ -76,17 +76,9 @@ def joining_pairs(values: np.ndarray, bucket: np.ndarray, max_bits: int) -> tupl
         if not len(rows):
             break
         near = rows[np.bitwise_count(values[rows] ^ values[rows + step]) <= max_bits]
-        near = near[label[near] != label[near + step]]
-        if len(near):
-            left.append(near)
-            right.append(near + step)
-            a, b = label[near], label[near + step]
-            while len(a):
-                np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-                while (label[label] != label).any():
-                    label = label[label]
-                a, b = label[near], label[near + step]
-                a, b = a[a != b], b[a != b]
+        a, b = spanning_links(label, near, near + step)
+        left.append(a)
+        right.append(b)
     empty = np.zeros(0, dtype=np.int64)
     values = values.view(np.int64)
     return values[np.concatenate([empty, *left])], values[np.concatenate([empty, *right])]
