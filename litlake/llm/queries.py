@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import grid_join, lines, mixing, packing, simhash, tokens, topk, toxicity
+from litlake.llm import grid_join, lines, mixing, packing, repeats, simhash, tokens, topk, toxicity
 
 TOKEN_LIMIT = 512
 
@@ -84,3 +84,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every vector at cosine 0.9."""
     return grid_join.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document covered by 400-byte strings that occur
+    elsewhere too, and the digest of what is left."""
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
