@@ -69,7 +69,7 @@ def source_slots(targets: DataFrame, block: int) -> DataFrame:
     """Add the source's ``blocks`` and ``slots``, its ``first`` slot and
     ``all_slots`` of the mix. Slots make up for a last block that is not full."""
     blocks = F.ceil(F.col("source_size") / block)
-    slots = F.coalesce(F.round(F.col("target") * F.col("blocks") / F.col("source_size")), F.lit(0)).cast("long")
+    slots = F.coalesce(F.round(F.try_divide(F.col("target") * F.col("blocks"), F.col("source_size"))), F.lit(0)).cast("long")
     by_number = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     sources = targets.withColumn("blocks", blocks).withColumn("slots", slots)
     first = F.coalesce(F.sum("slots").over(by_number), F.lit(0))
