@@ -123,6 +123,9 @@ def _taken_blocks(documents: DataFrame, weights: Sequence[float], block: int, se
     sized = sized.checkpoint()  # one pass over the texts
     sources = source_slots(source_targets(sized, weights), block).checkpoint()
     times = mix_slots(sources, 4096, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
+    # The planner takes the few rows that slots are made of for their size, and
+    # would broadcast a table that grows with the corpus.
+    times = times.hint("merge")
     return document_blocks(sized, sources, block).join(times, ["number", "block"], "left").fillna(0, ["times"])
 
 
