@@ -10,6 +10,8 @@ targets reach the target comparison).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -484,25 +486,28 @@ def corrections_feed_profile(spark: SparkSession, root: str) -> DataFrame:
     return corrections.feed_profile(_read(spark, root, "retificacoes"))
 
 
+def _stream_folder(spark: SparkSession, feed: str, root: str) -> str:
+    """Where the stream over one source folder keeps its progress and output,
+    the same at every call, so a later call goes on where the last one ended."""
+    return f"{lake_root(spark)}/streams/{feed}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def corrections_landing(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corrections feed into Bronze, each event once."""
-    _, folder = _run_folder(spark, "streams/retificacoes")
-    folders = stream_corrections.CorrectionsFolders(folder)
+    folders = stream_corrections.CorrectionsFolders(_stream_folder(spark, "retificacoes", root))
     stream_corrections.run_corrections_stream(spark, root, folders)
     return stream_corrections.landed_events(spark, folders)
 
 
 def stream_corrections_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corrections feed into per-day counts and worst delays."""
-    _, folder = _run_folder(spark, "streams/retificacoes")
-    folders = stream_corrections.CorrectionsFolders(folder)
+    folders = stream_corrections.CorrectionsFolders(_stream_folder(spark, "retificacoes", root))
     stream_corrections.run_corrections_stream(spark, root, folders)
     return stream_corrections.daily_counts(spark, folders)
 
 
 def stream_student_rates(spark: SparkSession, root: str) -> DataFrame:
     """Stream student files into running counts and weighted rates."""
-    _, folder = _run_folder(spark, "streams/alunos")
-    folders = stream_students.StudentRateFolders(folder)
+    folders = stream_students.StudentRateFolders(_stream_folder(spark, "alunos", root))
     stream_students.run_student_stream(spark, root, folders)
     return stream_students.current_rates(spark, folders)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake import schemas
-from litlake.sources.lake import latest_snapshot, point_table
-from litlake.sources.tables import exists, list_folders
+from litlake.sources.lake import point_table
+from litlake.sources.tables import exists, latest_snapshot, list_folders
 
 log = logging.getLogger(__name__)
 

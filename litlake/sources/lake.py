@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litlake.sources.tables import exists, list_folders
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,10 @@ def content_checksum(df: DataFrame):
     """An order-independent checksum of a frame's rows: the sum of each
     row's 64-bit hash, widened to a decimal so it cannot overflow. Equal
     tables give equal checksums however they are partitioned."""
-    return F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)"))
+    columns = [F.col(c) for c in df.columns]
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    return F.sum(F.xxhash64(missing, *columns).cast("decimal(38,0)"))
 
 
 def write_snapshot(
@@ -77,31 +79,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> str:
     return path
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A snapshot is complete once its commit marker exists."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def _literal(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def latest_snapshot(spark: SparkSession, table_folder: str) -> str | None:
-    """Newest complete snapshot below a table folder (run ids sort by time),
-    or None."""
-    for name in reversed(list_folders(spark, table_folder)):
-        candidate = f"{table_folder.rstrip('/')}/{name}"
-        if is_complete(spark, candidate):
-            return candidate
-    return None
+def _shape(schema: StructType) -> list[tuple[str, str]]:
+    """Names and types; whether a column may be NULL is not stored reliably."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _literal(text: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _alter_schema(spark: SparkSession, qualified: str, schema: StructType) -> None:
+    """Store a new schema for a table that stays registered throughout.
+
+    A column that the new files lack stays at the end and reads as NULL, so
+    queries that name it go on working."""
+    given = {f.name for f in schema.fields}
+    kept = [f for f in spark.table(qualified).schema.fields if f.name not in given]
+    state, jvm = spark._jsparkSession.sessionState(), spark.sparkContext._jvm
+    stored = jvm.org.apache.spark.sql.types.DataType.fromJson(StructType([*schema.fields, *kept]).json())
+    state.catalog().alterTableDataSchema(state.sqlParser().parseTableIdentifier(qualified), stored)
 
 
 def point_table(
     spark: SparkSession, qualified: str, location: str, fmt: str = "parquet", schema: StructType | None = None
 ) -> None:
-    """Create the catalog table, or move it to ``location``. Schema changes
-    are picked up by re-creating the entry in place.
+    """Create the catalog table, or move it to ``location``. A registered
+    table is never dropped: a changed schema is stored in place.
 
     Pass ``schema`` when it is known (a declared schema, or the frame just
     written): the table is then registered without listing and sampling
@@ -109,21 +113,16 @@ def point_table(
     expensive part of registering it."""
     database = qualified.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-
-    def create() -> None:
+    if not spark.catalog.tableExists(qualified):
         if schema is None:
             spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION {_literal(location)}")
         else:
             spark.catalog.createTable(qualified, path=location, source=fmt, schema=schema)
-
-    if not spark.catalog.tableExists(qualified):
-        create()
         return
     current = schema if schema is not None else spark.read.format(fmt).load(location).schema
-    if spark.table(qualified).schema != current:
-        spark.sql(f"DROP TABLE {qualified}")  # an external table: its files are kept
-        create()
-        return
+    stored = spark.table(qualified).schema
+    if _shape(stored)[: len(current.fields)] != _shape(current):
+        _alter_schema(spark, qualified, current)
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(qualified)
 

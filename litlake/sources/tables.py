@@ -16,6 +16,21 @@ from pyspark.sql.types import StructType
 from litlake import schemas
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """A snapshot is complete once its commit marker exists."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def latest_snapshot(spark: SparkSession, table_folder: str) -> str | None:
+    """Newest complete snapshot below a table folder (run ids sort by time),
+    or None."""
+    for name in reversed(list_folders(spark, table_folder)):
+        candidate = f"{table_folder.rstrip('/')}/{name}"
+        if is_complete(spark, candidate):
+            return candidate
+    return None
+
+
 def table_path(root: str, name: str, layout: str = "file") -> str:
     """Path of table ``name`` under ``root``: 'file' gives <root>/<name>.parquet,
     'folder' gives <root>/<name>."""
@@ -28,8 +43,10 @@ def table_path(root: str, name: str, layout: str = "file") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, layout: str = "file") -> DataFrame:
-    """Scan one table by path."""
-    return spark.read.parquet(table_path(root, name, layout))
+    """Scan one table by path. A folder that holds snapshots, such as a
+    landed Bronze table, is read at its newest complete one."""
+    path = table_path(root, name, layout)
+    return spark.read.parquet(latest_snapshot(spark, path) or path)
 
 
 def extract(spark: SparkSession, root: str, name: str, layout: str = "file") -> tuple[DataFrame, "Observation"]:
@@ -62,6 +79,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it is absent)."""
     jvm = spark.sparkContext._jvm
@@ -92,7 +116,7 @@ def read_first_available(
         if schema is not None:
             reader = reader.schema(schema)
         try:
-            df = reader.parquet(location)
+            df = reader.parquet(latest_snapshot(spark, location) or location)
         except Exception as err:  # an empty folder has no schema to infer
             if "UNABLE_TO_INFER_SCHEMA" in str(err):
                 continue
@@ -107,7 +131,9 @@ def stream_table(spark: SparkSession, root: str, name: str, layout: str = "file"
     reader = spark.readStream.schema(schemas.BRONZE[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if layout == "file":
-        # A stream source must be a folder: watch the root, keep this table's files.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(table_path(root, name, layout))
+    path = table_path(root, name, layout)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream watches folders: for a table that is one file, its parent,
+    # keeping this table's file only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -3,11 +3,12 @@
 The feed is delivered at least once: exact repeats and redeliveries with a
 later arrival time occur, and events can be late. Each micro-batch keeps,
 per event id, the copy with the earliest arrival, drops ids landed by
-earlier batches (a left anti join on the landed ids, pruned to earlier
-batches), and writes the new events and their per-day partial counts as
-that batch's partition. Nothing is dropped for lateness, landed rows are
-never rewritten, and a restart from the checkpoint replays at most the
-last batch, whose output is then recognised and skipped.
+earlier batches, and writes the new events and their per-day partial counts
+as that batch's output. Landed ids are kept apart in ranges, and a batch
+reads only the ranges its own ids fall in, so its cost does not grow with
+the history. Nothing is dropped for lateness, landed rows are never
+rewritten, and a restart from the checkpoint replays at most the last batch,
+whose output is then recognised and skipped.
 
 Files are delivered in arrival order, so the first batch that sees an event
 sees its earliest copy; a copy arriving in a later batch never replaces a
@@ -20,10 +21,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from litlake import schemas
 from litlake.sources.tables import stream_table
-from litlake.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+from litlake.sources.tables import list_folders
+from litlake.streaming.sinks import BATCH_COLUMN, batch_paths, read_batches, read_paths, write_batch
+
+#: Event ids that share a folder of landed ids.
+ID_RANGE = 100_000
+RANGE_COLUMN = "faixa"
+DAILY_SCHEMA = (
+    StructType().add("dia", DateType()).add("tipo", StringType()).add("eventos", LongType())
+    .add("atraso_maximo_horas", DoubleType())
+)
 
 EVENT_COLUMNS = schemas.BRONZE["retificacoes"].fieldNames()
 
@@ -41,6 +52,10 @@ class CorrectionsFolders:
     def landed(self) -> str:
         return f"{self.root}/bronze_streaming/retificacoes"
 
+    @property
+    def ids(self) -> str:
+        return f"{self.root}/ids"
+
     @property
     def daily(self) -> str:
         return f"{self.root}/diario"
@@ -62,25 +77,28 @@ def daily_partials(events: DataFrame) -> DataFrame:
         F.count("*").alias("eventos"), F.max(delay_hours).alias("atraso_maximo_horas"))
 
 
+def landed_ids(spark: SparkSession, folder: str, ranges: list[int], before: int) -> DataFrame:
+    """Ids landed by batches before one, from the folders of some id ranges only."""
+    wanted = {f"{RANGE_COLUMN}={r}" for r in ranges}
+    paths = [f"{path}/{name}" for path in batch_paths(spark, folder, before=before).values()
+             for name in list_folders(spark, path) if name in wanted]
+    return read_paths(spark, paths, StructType().add("id_evento", LongType())).select("id_evento")
+
+
 def _process(folders: CorrectionsFolders):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = earliest_copies(batch)
-        prior = read_batches(spark, folders.landed, before=batch_id)
-        if prior is not None:
-            # Only landed ids inside this batch's id range can match; the
-            # range filter reaches the Parquet scan, so row groups of older
-            # (or newer) ids are skipped by their statistics.
-            low, high = batch.agg(F.min("id_evento"), F.max("id_evento")).first()
-            if low is not None:
-                prior_ids = prior.where(F.col("id_evento").between(low, high)).select("id_evento")
-                candidates = candidates.join(prior_ids, "id_evento", "left_anti")
-        new = candidates.select(*EVENT_COLUMNS).persist()
+        id_range = F.floor(F.col("id_evento") / ID_RANGE)
+        ranges = [r[0] for r in batch.where("id_evento IS NOT NULL").select(id_range).distinct().collect()]
+        known = landed_ids(spark, folders.ids, ranges, batch_id)
+        new = earliest_copies(batch).join(known, "id_evento", "left_anti").select(*EVENT_COLUMNS).persist()
         try:
             write_batch(new, folders.landed, batch_id)
+            write_batch(new.select("id_evento", id_range.alias(RANGE_COLUMN)), folders.ids, batch_id, [RANGE_COLUMN])
             write_batch(daily_partials(new), folders.daily, batch_id)
         finally:
             new.unpersist()
+
     return handle
 
 
@@ -105,17 +123,12 @@ def run_corrections_stream(
 
 def landed_events(spark: SparkSession, folders: CorrectionsFolders) -> DataFrame:
     """The landed table: every distinct event once, all thirteen columns."""
-    df = read_batches(spark, folders.landed)
-    if df is None:
-        return spark.createDataFrame([], schemas.BRONZE["retificacoes"])
-    return df.select(*EVENT_COLUMNS)
+    return read_batches(spark, folders.landed, schemas.BRONZE["retificacoes"]).select(*EVENT_COLUMNS)
 
 
 def daily_counts(spark: SparkSession, folders: CorrectionsFolders) -> DataFrame:
     """Corrections per publication day and type, merged over batches."""
-    df = read_batches(spark, folders.daily)
-    if df is None:
-        return spark.createDataFrame([], "dia date, tipo string, eventos bigint, atraso_maximo_horas double")
+    df = read_batches(spark, folders.daily, DAILY_SCHEMA)
     return df.groupBy("dia", "tipo").agg(
         F.sum("eventos").cast("bigint").alias("eventos"),
         F.max("atraso_maximo_horas").alias("atraso_maximo_horas"),

@@ -1,44 +1,58 @@
 """Idempotent per-batch output for ``foreachBatch``.
 
-Each micro-batch writes its rows into its own partition ``lote=<batch id>``.
-A replayed batch (after a failure between the write and the checkpoint
-commit) finds its partition already present and writes nothing, so the
-output holds every batch exactly once and no earlier output is ever
-deleted. Partitions are moved into place whole at commit (dynamic partition
-overwrite writes to a staging folder first), so readers never see half a
-batch.
+Each micro-batch is written to a new folder below ``lote-<batch id>`` and
+counts as written only once Spark's commit marker stands in it. A replayed
+batch that finds a complete copy writes nothing; what a crashed attempt left
+behind has no marker and is never read. So the output holds every batch
+exactly once, on file systems without atomic moves as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from litlake.sources.tables import exists
+from litlake.session import new_run_id
+from litlake.sources.lake import write_snapshot
+from litlake.sources.tables import latest_snapshot, list_folders
 
 BATCH_COLUMN = "lote"
 
 
-def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    return exists(spark, f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/{BATCH_COLUMN}-{batch_id:010d}"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows once; returns False when the batch was
     already written by an earlier attempt."""
-    spark = df.sparkSession
-    if batch_written(spark, folder, batch_id):
+    own = _batch_folder(folder, batch_id)
+    if latest_snapshot(df.sparkSession, own):
         return False
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_COLUMN).parquet(folder))
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    write_snapshot(rows, f"{own}/{new_run_id()}", partition_by=partition_by)
     return True
 
 
-def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """All rows written so far (optionally only batches before one id), or
-    None when nothing was written yet. The batch filter prunes partitions."""
-    if not exists(spark, folder):
-        return None
-    df = spark.read.parquet(folder)
-    return df if before is None else df.where(F.col(BATCH_COLUMN) < before)
+def batch_paths(spark: SparkSession, folder: str, after: int = -1, before: int | None = None) -> dict[int, str]:
+    """Folders of the complete batches between two ids, both left out."""
+    found = {}
+    for name in list_folders(spark, folder):
+        batch_id = int(name.rpartition("-")[2])
+        if batch_id > after and (before is None or batch_id < before):
+            path = latest_snapshot(spark, f"{folder.rstrip('/')}/{name}")
+            if path:
+                found[batch_id] = path
+    return found
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The rows of some folders, none giving an empty table."""
+    schema = StructType([*schema.fields]).add(BATCH_COLUMN, LongType())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType, after: int = -1) -> DataFrame:
+    """All rows written so far, or those of batches after one."""
+    return read_paths(spark, [*batch_paths(spark, folder, after).values()], schema)

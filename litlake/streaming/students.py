@@ -4,7 +4,9 @@ A stateful streaming aggregation keeps running sums in the state store
 (partially aggregated before the shuffle, so a municipality holding a large
 share of students does not overload one task). In update mode each
 micro-batch emits only the groups it changed; they are written as that
-batch's partition, and the current table is the newest row per group.
+batch's output, and the current table is the newest row per group. Every
+COMPACT_EVERY batches that table is written whole, so readers need only it
+and the few updates since.
 State and progress live in the checkpoint, so a restart continues the
 totals without counting a file twice.
 """
@@ -15,13 +17,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from litlake.functions import columns as C
 from litlake.operators.ranking import latest_per_group
 from litlake.sources.tables import stream_table
-from litlake.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
+from litlake.streaming.sinks import BATCH_COLUMN, batch_paths, read_batches, read_paths, write_batch
 
 KEYS = ["ano", "id_municipio"]
+SUMS = ["alunos", "validos", "peso_validos", "peso_alfabetizados"]
+SUMS_SCHEMA = (
+    StructType().add("ano", LongType()).add("id_municipio", StringType()).add("alunos", LongType())
+    .add("validos", LongType()).add("peso_validos", DoubleType()).add("peso_alfabetizados", DoubleType())
+)
+#: Batches after which the updates are merged into one table.
+COMPACT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -36,6 +46,10 @@ class StudentRateFolders:
     def updates(self) -> str:
         return f"{self.root}/atualizacoes"
 
+    @property
+    def merged(self) -> str:
+        return f"{self.root}/consolidado"
+
 
 def running_sums(students: DataFrame, flag_true: str = "1") -> DataFrame:
     """Mergeable sums per (ano, id_municipio)."""
@@ -71,6 +85,8 @@ def run_student_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, folders.updates, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            write_batch(current_sums(batch.sparkSession, folders), folders.merged, batch_id)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", folders.checkpoint))
@@ -81,15 +97,17 @@ def run_student_stream(
     return query
 
 
-def current_rates(spark: SparkSession, folders: StudentRateFolders) -> DataFrame:
-    """The newest running sums per group, as counts and weighted rate."""
-    updates = read_batches(spark, folders.updates)
-    if updates is None:
-        return spark.createDataFrame([], "ano bigint, id_municipio string, alunos bigint, validos bigint, taxa_ponderada double")
-    latest = latest_per_group(updates, KEYS, [BATCH_COLUMN], ["alunos", "validos", "peso_validos", "peso_alfabetizados"])
-    return latest.select(*rate_columns())
+def current_sums(spark: SparkSession, folders: StudentRateFolders) -> DataFrame:
+    """The newest running sums per group: the last merged table and the
+    updates after it."""
+    merged = batch_paths(spark, folders.merged)
+    last = max(merged, default=-1)
+    updates = read_batches(spark, folders.updates, SUMS_SCHEMA, after=last)
+    if merged:
+        updates = updates.unionByName(read_paths(spark, [merged[last]], SUMS_SCHEMA))
+    return latest_per_group(updates, KEYS, [BATCH_COLUMN], SUMS)
 
 
-def batch_rates(students: DataFrame) -> DataFrame:
-    """The same measures computed in one batch, for comparison."""
-    return running_sums(students).select(*rate_columns())
+def current_rates(spark: SparkSession, folders: StudentRateFolders) -> DataFrame:
+    """The newest running sums per group, as counts and weighted rate."""
+    return current_sums(spark, folders).select(*rate_columns())

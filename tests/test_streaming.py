@@ -8,9 +8,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from litlake import jobs
 from litlake.streaming import corrections as sc
 from litlake.streaming import students as ss
 from litlake.streaming import streaming_sql
+from litlake.streaming.sinks import batch_paths, write_batch
 from tests.conftest import assert_same_rows, duck, folder as folder_path
 
 
@@ -73,9 +75,12 @@ def test_corrections_stream_restarts_without_gap_or_duplicate(spark, data_dir, s
 def test_replayed_batch_is_not_written_twice(spark, scratch):
     from litlake.streaming.sinks import read_batches, write_batch
     df = spark.createDataFrame([(1,), (2,)], "x int")
+    # Made up: what an attempt that crashed before its commit would leave.
+    df.write.parquet(f"{scratch}/sink/lote-0000000000/crashed")
+    os.remove(f"{scratch}/sink/lote-0000000000/crashed/_SUCCESS")
     assert write_batch(df, f"{scratch}/sink", 0) is True
     assert write_batch(df, f"{scratch}/sink", 0) is False
-    assert read_batches(spark, f"{scratch}/sink").count() == 2
+    assert read_batches(spark, f"{scratch}/sink", df.schema).count() == 2
 
 
 @pytest.mark.parametrize("folder,max_files", [("sf0.01", 1), ("sf0.01", None), ("odd", 2)])
@@ -118,3 +123,44 @@ def test_daily_counts_use_the_utc_day(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {("2024-03-01", 1, 0.5167), ("2024-03-02", 1, -1.0167)}
+
+
+def test_jobs_stream_folders_resume_and_take_only_new_files(spark, data_dir, scratch):
+    """The registered jobs over tables stored as folders of part files."""
+    names = {"retificacoes": "recebido_em", "alunos": None}
+    parts = {n: split_table(f"{data_dir}/sf0.01/{n}.parquet", f"{scratch}/staging/{n}", 3, a) for n, a in names.items()}
+    for name in names:
+        os.makedirs(f"{scratch}/in/{name}.parquet")
+    root = f"{scratch}/in"
+    assert jobs.corrections_landing(spark, root).count() == 0
+    assert jobs.stream_student_rates(spark, root).count() == 0
+    for step in range(3):
+        for name in names:
+            os.link(parts[name][step], f"{root}/{name}.parquet/{step}.parquet")
+        landed = jobs.corrections_landing(spark, root)
+        rates = jobs.stream_student_rates(spark, root)
+        batches = batch_paths(spark, sc.CorrectionsFolders(jobs._stream_folder(spark, "retificacoes", root)).landed)
+        assert len(batches) == step + 1
+    for found, sql in ((landed, streaming_sql.CORRECTIONS_LANDING_SQL), (rates, streaming_sql.STREAM_STUDENT_RATES_SQL),
+                       (jobs.stream_corrections_daily(spark, root), streaming_sql.STREAM_CORRECTIONS_DAILY_SQL)):
+        columns, rows = one_batch_answer(data_dir, sql)
+        assert_same_rows(found.collect(), rows, columns)
+
+
+def test_only_the_id_ranges_of_a_batch_are_read(spark, scratch):
+    ids = spark.createDataFrame([(5, 0), (250_000, 2), (990_000, 9)], "id_evento bigint, faixa bigint")
+    write_batch(ids, scratch, 0, ["faixa"])
+    # A very late redelivery of event 5, long after later ids have landed.
+    found = sc.landed_ids(spark, scratch, [0], before=1)
+    assert [r.id_evento for r in found.collect()] == [5]
+    assert all("faixa=0" in f for f in found.inputFiles())
+
+
+def test_merged_student_updates_give_the_same_rates(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(ss, "COMPACT_EVERY", 2)
+    split_table(f"{data_dir}/sf0.001/alunos.parquet", f"{scratch}/in/alunos", 5)
+    folders = ss.StudentRateFolders(f"{scratch}/out")
+    ss.run_student_stream(spark, f"{scratch}/in", folders, layout="folder", max_files=1)
+    assert [*batch_paths(spark, folders.merged)] == [1, 3]
+    names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL, "sf0.001")
+    assert_same_rows(ss.current_rates(spark, folders).collect(), rows, names)
