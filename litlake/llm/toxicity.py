@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -122,11 +122,15 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
     order = random.permutation(len(texts))
     held, fitted = order[::5], np.delete(order, np.s_[::5])
     vocabulary = {"": 0}
-    encoded = []
-    for text in texts:
-        words = text.lower().split() + [""] * max(WIDTHS)
-        encoded.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words]))
-    buckets = features([*vocabulary])
+    encoded = {}
+    for i in fitted:
+        words = texts[i].lower().split() + [""] * max(WIDTHS)
+        encoded[i] = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], dtype=np.int32)
+    # From here on the driver holds numbers, and only the texts kept out of training.
+    texts = [texts[i] for i in held]
+    known = iter(vocabulary)
+    buckets = np.concatenate([features([*islice(known, 50_000)]) for _ in range(0, len(vocabulary), 50_000)]).astype(np.int32)
+    del vocabulary, known
     squares = [np.full_like(p, 1e-3) for p in (model.embedding, model.taps, model.bias, model.output)]
     offset_square = 1e-3
     for _ in range(epochs):
@@ -168,7 +172,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
             offset_square += float(error.sum()) ** 2
             model.offset -= rate * float(error.sum()) / offset_square**0.5
     scorer = Scorer(model)
-    logits, languages = scorer.logits([texts[i] for i in held])
+    logits, languages = scorer.logits(texts)
     everywhere = threshold(logits, toxic[held])
     for code in range(len(LANGUAGES)):
         own = languages == code
@@ -223,7 +227,7 @@ class Scorer:
         return 1 / (1 + np.exp(np.clip(self.model.thresholds[languages] - logits - level, -500, 500)))
 
 
-def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 6000, id: str = "doc_id", text: str = "text") -> Model:
+def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 4000, id: str = "doc_id", text: str = "text") -> Model:
     """Train on at most ``per_class`` documents of each label.
 
     ``labelled`` has the ids and ``toxic`` (1 or 0; rows without either are
@@ -234,7 +238,8 @@ def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 6000, id: st
     chosen = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64(id), id).limit(per_class) for kind in (0, 1)]
     sample = documents.select(id, text).join(F.broadcast(chosen[0].unionByName(chosen[1])), id).dropDuplicates([id])
     rows = sample.orderBy(id).toPandas()
-    return train(rows[text].fillna("").tolist(), rows["toxic"].to_numpy(dtype=np.int64))
+    toxic = rows["toxic"].to_numpy(dtype=np.int64)
+    return train(rows.pop(text).fillna("").tolist(), toxic)
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", output: str = "score") -> DataFrame:
