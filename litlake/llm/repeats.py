@@ -144,7 +144,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges ``a`` up to ``b`` of each text ``t1``, ``t2`` that repeated strings cover."""
     parsed = parse(texts, length)
     seen = parsed.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1")
-    often = parsed.join(seen.drop("n"), "trigger").checkpoint()
+    # Joined from its checkpoint, so that the planner may split a trigger found very often.
+    often = parsed.join(seen.drop("n").checkpoint(), "trigger").checkpoint()
     place = F.struct("t1", "t2", "first", "last")
     classes = often.where("differ").groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place"))
     classes = classes.checkpoint()
