@@ -20,7 +20,8 @@ from litlake.config import DEFAULT
 from litlake.plans import analytics, corrections, expectations, gold, models, named, profiling, publish, quality, silver
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
-from litlake.sources.tables import read_first_available, read_table
+from litlake.sources.lake import point_table, write_snapshot
+from litlake.sources.tables import read_catalog_tables, read_first_available, read_table, read_tables
 from litlake.streaming import corrections as stream_corrections
 from litlake.streaming import students as stream_students
 
@@ -29,8 +30,11 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _indicator(spark, root):
-    return silver.fact_indicator_municipality(_read(spark, root, "municipios"))
+def _indicator(spark, root, *years: int):
+    """Conformed municipal results; with ``years``, only those, filtered on
+    the raw year so that the filter reaches the Parquet scan."""
+    raw = _read(spark, root, "municipios")
+    return silver.fact_indicator_municipality(raw.where(F.col("ano").isin(*years)) if years else raw)
 
 
 def _students(spark, root, year: int | None = None):
@@ -53,8 +57,17 @@ def _targets(spark, root):
     return silver.fact_target(_history(spark, root))
 
 
-def _comparison(spark, root):
-    return silver.target_vs_result(_indicator(spark, root), _targets(spark, root))
+def _comparison(spark, root, *years: int):
+    return silver.target_vs_result(_indicator(spark, root, *years), _targets(spark, root))
+
+
+def _replaced(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a Silver table, point the catalog at the new copy in place of the
+    previous one, and return it as written."""
+    path = f"{lake_root(spark)}/silver/{new_run_id()}/{name}"
+    write_snapshot(df, path)
+    point_table(spark, f"silver.{name}", path, schema=df.schema)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ---- Silver tables ---------------------------------------------------------
@@ -101,19 +114,19 @@ def target_vs_result(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Anomalous target-versus-result rows with their reason."""
-    return silver.quarantine_rows(_comparison(spark, root))
+    return _replaced(spark, silver.quarantine_rows(_comparison(spark, root)), "quarentena")
 
 
 # ---- Reports ---------------------------------------------------------------
 
 def attainment_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Share of comparable municipalities meeting the 2024 target per region."""
-    return analytics.attainment_by_region(_comparison(spark, root), DEFAULT.first_target_year)
+    return analytics.attainment_by_region(_comparison(spark, root, DEFAULT.first_target_year), DEFAULT.first_target_year)
 
 
 def attainment_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of comparable municipalities meeting the 2024 target per state."""
-    return analytics.attainment_by_state(_comparison(spark, root), DEFAULT.first_target_year)
+    return analytics.attainment_by_state(_comparison(spark, root, DEFAULT.first_target_year), DEFAULT.first_target_year)
 
 
 def band_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -123,12 +136,12 @@ def band_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def furthest_from_target(spark: SparkSession, root: str) -> DataFrame:
     """The 30 comparable 2024 results furthest below target."""
-    return analytics.furthest_from_target(_comparison(spark, root), 2024, DEFAULT.furthest_k)
+    return analytics.furthest_from_target(_comparison(spark, root, 2024), 2024, DEFAULT.furthest_k)
 
 
 def year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Mean municipal-network rate per state, 2023 against 2024."""
-    return analytics.year_over_year(_indicator(spark, root), DEFAULT.municipal_network)
+    return analytics.year_over_year(_indicator(spark, root, 2023, 2024), DEFAULT.municipal_network)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +177,7 @@ def microdata_vs_published(spark: SparkSession, root: str) -> DataFrame:
 def attainment_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Share of comparable municipalities meeting the 2024 target per target
     literacy level."""
-    return analytics.attainment_by_level(_comparison(spark, root), DEFAULT.first_target_year)
+    return analytics.attainment_by_level(_comparison(spark, root, DEFAULT.first_target_year), DEFAULT.first_target_year)
 
 
 def microdata_vs_published_state(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +190,7 @@ def microdata_vs_published_state(spark: SparkSession, root: str) -> DataFrame:
 def required_yearly_gain(spark: SparkSession, root: str) -> DataFrame:
     """Yearly gain needed to reach the 2030 target against the gain observed
     from 2023 to 2024, per municipality."""
-    return analytics.required_yearly_gain(_indicator(spark, root), _targets(spark, root),
+    return analytics.required_yearly_gain(_indicator(spark, root, 2023, 2024), _targets(spark, root),
                                           DEFAULT.municipal_network, 2024, 2030)
 
 
@@ -188,12 +201,12 @@ def near_cutoff_by_municipality(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_panel(spark: SparkSession, root: str) -> DataFrame:
     """Municipalities with a municipal-network rate in 2023 and 2024."""
-    return analytics.balanced_panel(_indicator(spark, root), DEFAULT.municipal_network)
+    return analytics.balanced_panel(_indicator(spark, root, 2023, 2024), DEFAULT.municipal_network)
 
 
 def stalled_municipalities(spark: SparkSession, root: str) -> DataFrame:
     """Panel municipalities per state whose rate did not rise."""
-    return analytics.stalled_municipalities(analytics.balanced_panel(_indicator(spark, root)))
+    return analytics.stalled_municipalities(analytics.balanced_panel(_indicator(spark, root, 2023, 2024)))
 
 
 def dispersion_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -268,7 +281,8 @@ def rule_structural_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_volume(spark: SparkSession, root: str) -> DataFrame:
     """Q8: raw and conformed municipal results have equal row counts."""
-    return quality.rule_volume(_read(spark, root, "municipios"), _indicator(spark, root)).select(
+    written = _replaced(spark, _indicator(spark, root), "fato_indicador_municipio")
+    return quality.rule_volume(_read(spark, root, "municipios"), written).select(
         "id", "severidade", "bronze", "silver", "aprovado")
 
 
@@ -372,18 +386,18 @@ def ml_features(spark: SparkSession, root: str) -> DataFrame:
 # ---- Models ----------------------------------------------------------------------
 
 def _prior_features(spark, root):
-    return models.prior_year_features(_indicator(spark, root), _history(spark, root), 2023, 2024)
+    return models.prior_year_features(_indicator(spark, root, 2023), _history(spark, root), 2023, 2024)
 
 
 def predict_municipal_rate(spark: SparkSession, root: str) -> DataFrame:
     """Predicted 2024 municipal-network rate for held-out municipalities."""
-    panel = analytics.balanced_panel(_indicator(spark, root))
+    panel = analytics.balanced_panel(_indicator(spark, root, 2023, 2024))
     return models.predict_rate(panel, _prior_features(spark, root))
 
 
 def target_risk(spark: SparkSession, root: str) -> DataFrame:
     """Risk of missing the 2024 target for held-out municipalities."""
-    return models.miss_risk(_comparison(spark, root), _prior_features(spark, root), 2024)
+    return models.miss_risk(_comparison(spark, root, 2024), _prior_features(spark, root), 2024)
 
 
 # ---- Lake jobs: landing, catalog, Silver, quality, exports -------------------------
@@ -421,6 +435,26 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     return publish.build_and_write(spark, _bronze_inputs(spark, root), f"{lake_root(spark)}/silver")
 
 
+def _landed(spark, bronze_root):
+    return read_tables(spark, bronze_root, publish.BRONZE_INPUTS, layout="folder")
+
+
+def silver_from_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Build and publish Silver from the newest landed Bronze tables."""
+    return publish.build_and_write(spark, _landed(spark, bronze_root), f"{lake_root(spark)}/silver")
+
+
+def gate_published(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Evaluate the quality rules on the published Silver tables."""
+    published = read_catalog_tables(spark, "silver", schemas.SILVER)
+    return quality.run_gate(spark, published, _landed(spark, bronze_root), f"{lake_root(spark)}/reports", raise_on_block=False)
+
+
+def query_published(spark: SparkSession, name: str = "all") -> DataFrame:
+    """Run saved queries on the published Silver tables."""
+    return named.run_saved(spark, read_catalog_tables(spark, "silver", schemas.SILVER), name, f"{lake_root(spark)}/exports")
+
+
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the Gold consumption tables derived from Silver built from the
     raw tables; rows per table."""
@@ -459,7 +493,8 @@ def named_query(spark: SparkSession, root: str) -> DataFrame:
 
 def corrections_merge(spark: SparkSession, root: str) -> DataFrame:
     """Municipal results with the latest correction of each value applied."""
-    return corrections.merge_corrections(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
+    merged = corrections.merge_corrections(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
+    return _replaced(spark, merged, "municipios_retificados")
 
 
 def corrections_merge_targets(spark: SparkSession, root: str) -> DataFrame:

@@ -244,13 +244,14 @@ def near_cutoff_by_municipality(students: DataFrame, year: int = 2024) -> DataFr
 def balanced_panel(indicator: DataFrame, network: str = "3", first: int = 2023, second: int = 2024) -> DataFrame:
     """Municipalities with a network rate in both years, with both rates and
     the change. Repeated or conflicting rows of a year are averaged."""
-    means = (
+    rate = lambda year: F.avg(F.when(F.col("ano") == year, F.col("taxa_alfabetizacao"))).alias(f"taxa_{year}")
+    paired = (
         indicator.where((F.col("rede_codigo") == network) & F.col("taxa_alfabetizacao").isNotNull()
-                        & F.col("ano").isin(first, second))
-        .groupBy("id_municipio", "ano")
-        .agg(F.avg("taxa_alfabetizacao").alias("taxa"))
+                        & F.col("ano").isin(first, second) & F.col("id_municipio").isNotNull())
+        .groupBy("id_municipio")
+        .agg(rate(first), rate(second))
+        .where(F.col(f"taxa_{first}").isNotNull() & F.col(f"taxa_{second}").isNotNull())
     )
-    paired = period_pair(means, "id_municipio", "ano", "taxa", first, second, f"taxa_{first}", f"taxa_{second}")
     return paired.select(
         "id_municipio",
         C.state_of_id("id_municipio").alias("sigla_uf"),
@@ -425,15 +426,22 @@ def microdata_vs_published_state(students: DataFrame, state_indicator: DataFrame
     """Weighted rate from student microdata beside the published state rate,
     per year, state and network. Students of the state and municipal
     networks also count in the public network, as the published public
-    rate does. Each student row appears at most twice before the partial
-    aggregation, and both sides are aggregated before the join."""
+    rate does. Students are summed per network first; the public network is
+    then added up from those few rows."""
     networks = F.when(F.col("rede_codigo").isin(*PUBLIC_PARTS),
                       F.array(F.col("rede_codigo"), F.lit(PUBLIC_NETWORK))).otherwise(F.array(F.col("rede_codigo")))
-    micro = (
-        students.where(F.col("sigla_uf").isNotNull())
-        .withColumn("rede_codigo", F.explode(networks))
-        .groupBy("ano", "sigla_uf", "rede_codigo")
-        .agg(*_student_measures("taxa_microdados"))
+    valid = F.coalesce(F.col("aluno_valido"), F.lit(False))
+    literate = F.coalesce(F.col("alfabetizado"), F.lit(False))
+    sums = students.where(F.col("sigla_uf").isNotNull()).groupBy("ano", "sigla_uf", "rede_codigo").agg(
+        F.count("*").alias("alunos"),
+        C.count_where(valid).alias("validos"),
+        F.sum(F.when(valid, F.col("peso_aluno"))).alias("peso"),
+        F.sum(F.when(valid & literate, F.col("peso_aluno"))).alias("peso_alfabetizados"),
+    )
+    micro = sums.withColumn("rede_codigo", F.explode(networks)).groupBy("ano", "sigla_uf", "rede_codigo").agg(
+        F.sum("alunos").alias("alunos"),
+        F.sum("validos").alias("validos"),
+        C.percent(F.coalesce(F.sum("peso_alfabetizados"), F.lit(0.0)), F.sum("peso")).alias("taxa_microdados"),
     )
     published = state_indicator.groupBy(
         F.col("ano").alias("_ano"), F.col("sigla_uf").alias("_uf"), F.col("rede_codigo").alias("_rede")

@@ -169,21 +169,17 @@ def run_suites(
     A failed check never raises."""
     suites = suites or default_suites()
     out = output_dir.rstrip("/")
-    summary_rows = []
     for suite in suites:
         definition = json.dumps({"tabela": suite.table, "expectativas": [asdict(e) for e in suite.expectations]},
                                 ensure_ascii=False)
         write_text(spark, f"{out}/suites/{suite.table}.json", definition)
         result = validate_suite(suite, tables)
         result.coalesce(1).write.mode("errorifexists").json(f"{out}/resultados/{suite.table}")
-        summary_rows.append(result)
-    results = summary_rows[0]
-    for r in summary_rows[1:]:
-        results = results.unionByName(r)
     saved = spark.read.json(f"{out}/resultados/*")
     summary = saved.groupBy("tabela").agg(
         F.bool_and("passou").alias("passou"), F.count("*").cast("int").alias("expectativas"))
     totals = summary.agg(F.count("*").alias("tabelas_verificadas"),
                          F.count_if(~F.col("passou")).alias("tabelas_reprovadas"))
     totals.coalesce(1).write.mode("errorifexists").json(f"{out}/resumo")
+    summary.coalesce(1).write.mode("errorifexists").json(f"{out}/resumo_por_tabela")
     return summary.orderBy("tabela")

@@ -78,7 +78,7 @@ def predict_rate(panel: DataFrame, features: DataFrame) -> DataFrame:
     equations are aggregated in one pass over the training rows."""
     data = panel.select("id_municipio", F.col("taxa_2023").alias("_t23"), F.col("taxa_2024").alias("label")).join(
         features, "id_municipio", "left"
-    ).withColumn("taxa_anterior", F.coalesce(F.col("taxa_anterior"), F.col("_t23"))).persist()
+    ).withColumn("taxa_anterior", F.coalesce(F.col("taxa_anterior"), F.col("_t23"))).checkpoint()
     train = data.where(is_train())
     usable = _usable(train, FEATURES)
     model = Pipeline(stages=[*_assemble(usable), LinearRegression(featuresCol="features", labelCol="label",
@@ -105,7 +105,7 @@ def miss_risk(comparison: DataFrame, features: DataFrame, year: int = 2024) -> D
     )
     data = rows.join(features, "id_municipio", "left").withColumn(
         "folga", F.col("meta") - F.col("taxa_anterior")
-    ).withColumn("label", (~F.col("atingiu_meta")).cast("double")).persist()
+    ).withColumn("label", (~F.col("atingiu_meta")).cast("double")).checkpoint()
     names = ["meta", "folga", *FEATURES]
     train = data.where(is_train())
     usable = _usable(train, names)

@@ -23,7 +23,7 @@ from litlake.sources.lake import point_table, write_snapshot
 log = logging.getLogger(__name__)
 
 BRONZE_INPUTS = ["municipios", "alfabetizacao", "alunos", "metas_municipios", "metas_uf", "metas_brasil"]
-SMALL_TABLES = {"dim_rede", "dim_territorio"}
+SMALL_TABLES = {"dim_rede"}
 REPORT_SCHEMA = "camada string, tabela string, linhas bigint"
 PUBLISH_SCHEMA = "tabela string, linhas bigint, publicada boolean"
 

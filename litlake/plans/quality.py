@@ -134,11 +134,26 @@ def rule_volume(bronze_results: DataFrame, indicator: DataFrame) -> DataFrame:
     return _rule(observed, "Q8", F.col("bronze") == F.col("silver"))
 
 
+def expected_values(config: LiteracyConfig) -> dict[str, str]:
+    """What each rule expects, in the order of the values it observes."""
+    return {
+        "Q1": "0 linhas fora da dimensao",
+        "Q2": "string, 0 codigos fora do tamanho",
+        "Q3": "0 chaves repetidas",
+        "Q4": "0 territorios sem UF ou regiao",
+        "Q5": "0 alunos em desacordo com o corte",
+        "Q6": f"{config.expected_municipalities} municipios, {config.expected_years} anos",
+        "Q7": "0 linhas com distribuicao fora do ano",
+        "Q8": "linhas bronze = linhas silver",
+    }
+
+
 def evaluate_rules(
     silver: dict[str, DataFrame], bronze: dict[str, DataFrame], config: LiteracyConfig = DEFAULT
 ) -> DataFrame:
     """All eight rules as one small table (id, severidade, aprovado,
-    bloqueia); every rule is evaluated, with no short circuit.
+    bloqueia, and as text what was expected and observed); every rule is
+    evaluated, with no short circuit.
 
     Q2, Q6, Q7 and the Silver side of Q8 share one aggregate over the
     conformed municipal results."""
@@ -158,7 +173,11 @@ def evaluate_rules(
         ((F.col("q6_ids") == config.expected_municipalities) & (F.col("q6_years") == config.expected_years)).alias("Q6"),
         (F.col("q7") == 0).alias("Q7"),
         (F.col("q8_silver") == F.col("q8_bronze")).alias("Q8"),
-    ).select((F.col("Q2_type") & F.col("Q2")).alias("Q2"), "Q6", "Q7", "Q8")
+        F.concat(F.lit(f"{kind}, "), "q2").alias("Q2_seen"),
+        F.concat_ws(", ", "q6_ids", "q6_years").alias("Q6_seen"),
+        F.col("q7").cast("string").alias("Q7_seen"),
+        F.concat_ws(", ", "q8_bronze", "q8_silver").alias("Q8_seen"),
+    ).withColumn("Q2", F.col("Q2_type") & F.col("Q2"))
     separate = {
         "Q1": rule_referential(silver["meta_vs_resultado"], silver["dim_territorio"]),
         "Q3": rule_unique_key(indicator),
@@ -166,15 +185,17 @@ def evaluate_rules(
         "Q5": rule_cutoff(bronze["alunos"], config),
     }
     fused_rows = passed.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("id"), F.col(r).alias("aprovado")) for r in ("Q2", "Q6", "Q7", "Q8")
-    ])).alias("r")).select("r.id", "r.aprovado")
+        F.struct(F.lit(r).alias("id"), F.col(r).alias("aprovado"), F.col(f"{r}_seen").alias("observado"))
+        for r in ("Q2", "Q6", "Q7", "Q8")
+    ])).alias("r")).select("r.*")
     rows = fused_rows
     for df in separate.values():
-        rows = rows.unionByName(df.select("id", "aprovado"))
+        rows = rows.unionByName(df.select("id", "aprovado", F.col("observado").cast("string").alias("observado")))
     severity = C.lookup(SEVERITY, "id")
     return rows.select(
         "id", severity.alias("severidade"), "aprovado",
         ((severity == BLOCKING) & ~F.coalesce(F.col("aprovado"), F.lit(False))).alias("bloqueia"),
+        C.lookup(expected_values(config), "id").alias("esperado"), "observado",
     ).orderBy("id")
 
 
@@ -197,12 +218,12 @@ def render_report(
         f"- Regras reprovadas: {len(rules) - passed}",
         f"- Regras bloqueantes reprovadas: {len(blocking)}",
         "",
-        "| Regra | Nome | Severidade | Aprovada | Bloqueia |",
-        "|---|---|---|---|---|",
+        "| Regra | Nome | Severidade | Aprovada | Bloqueia | Esperado | Observado |",
+        "|---|---|---|---|---|---|---|",
     ]
     for r in rules:
         lines.append(f"| {r['id']} | {NAMES.get(r['id'], '')} | {r['severidade']} | "
-                     f"{'sim' if r['aprovado'] else 'nao'} | {'sim' if r['bloqueia'] else 'nao'} |")
+                     f"{'sim' if r['aprovado'] else 'nao'} | {'sim' if r['bloqueia'] else 'nao'} | {r['esperado']} | {r['observado']} |")
     lines += ["", "## Composicao de meta_vs_resultado", "", "| Situacao | Linhas | Municipios |", "|---|---|---|"]
     for c in composition:
         lines.append(f"| {c['situacao_meta']} | {c['linhas']} | {c['municipios']} |")
@@ -236,7 +257,7 @@ def run_gate(
     write_text(spark, path, text)
     log.info("quality report saved to %s", path)
     blocking = [r["id"] for r in rules if r["bloqueia"]]
-    result = spark.createDataFrame([tuple(r) for r in rules], GATE_SCHEMA)
+    result = spark.createDataFrame([tuple(r)[: len(GATE_SCHEMA)] for r in rules], GATE_SCHEMA)
     if blocking and raise_on_block:
         raise QualityGateError(f"blocking quality rules failed: {', '.join(blocking)} (report: {path})")
     return result

@@ -56,11 +56,12 @@ def dim_network(spark: SparkSession) -> DataFrame:
 
 def _indicator_measures(df: DataFrame, config: LiteracyConfig) -> list:
     levels = [c for c in config.level_columns if c in df.columns]
+    conformed = [C.nan_to_null(c) for c in levels]
     return [
         C.nan_to_null("taxa_alfabetizacao").alias("taxa_alfabetizacao"),
         C.nan_to_null("media_portugues").alias("media_portugues"),
-        C.any_present(levels).alias("tem_distribuicao_nivel"),
-        *[C.nan_to_null(c).alias(c) for c in levels],
+        F.coalesce(*conformed, F.lit(None)).isNotNull().alias("tem_distribuicao_nivel"),
+        *[value.alias(name) for name, value in zip(levels, conformed)],
     ]
 
 

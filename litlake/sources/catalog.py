@@ -19,7 +19,12 @@ AUDIT_SCHEMA = "tabela string, colunas int, linhas bigint"
 
 
 class CatalogAuditError(RuntimeError):
-    """Raised when an identifier column is not typed as text."""
+    """Raised when an identifier column is not typed as text. ``listing`` has
+    the tables that were found."""
+
+    def __init__(self, message: str, listing: DataFrame):
+        super().__init__(message)
+        self.listing = listing
 
 
 def _resolve(spark: SparkSession, root: str, entry: str) -> tuple[str, str] | None:
@@ -119,7 +124,9 @@ def audit(
         if id_column not in schema.fieldNames() or schema[id_column].dataType.simpleString() != "string":
             wrong.append(name)
     if wrong and raise_on_error:
-        raise CatalogAuditError(f"{id_column} is not typed string in: {', '.join(wrong)}")
+        for row in listing.collect():
+            log.error("catalog table %s: %d columns, %d rows", row["tabela"], row["colunas"], row["linhas"])
+        raise CatalogAuditError(f"{id_column} is not typed string in: {', '.join(wrong)}", listing)
     return listing
 
 

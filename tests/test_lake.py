@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from litlake import schemas
+from litlake import jobs, schemas
 from litlake.plans import named, publish, quality, silver
-from litlake.sources import bronze, catalog
+from litlake.sources import bronze, catalog, lake
 from litlake.sources.lake import table_location
 from tests.conftest import folder as folder_path
 
@@ -263,3 +263,33 @@ def test_rerun_after_a_stop_mid_publish_leaves_whole_tables(spark, data_dir, scr
         location = table_location(spark, f"silver_t12.{name}")
         assert "/silver_runs/run3/" in location
         assert spark.table(f"silver_t12.{name}").count() == spark.read.parquet(location).count()
+
+
+def test_each_layer_reads_what_the_one_before_wrote(spark, data_dir, scratch):
+    bronze.ingest(spark, f"{data_dir}/sf0.001", f"{scratch}/bronze")
+    report = {(r.camada, r.tabela): r.linhas for r in jobs.silver_from_bronze(spark, f"{scratch}/bronze").collect()}
+    assert report["bronze", "municipios"] == report["silver", "fato_indicador_municipio"] > 0
+    assert jobs.gate_published(spark, f"{scratch}/bronze").count() == 8
+    saved = jobs.query_published(spark)
+    assert saved.where("linhas > 0").count() > 0
+
+
+def test_a_changed_schema_keeps_the_table_registered(spark, scratch, monkeypatch):
+    spark.range(2).write.parquet(f"{scratch}/a")
+    spark.sql("SELECT 'x' AS id, 1 AS extra").write.parquet(f"{scratch}/b")
+    lake.point_table(spark, "mudanca.tabela", f"{scratch}/a")
+    statements = []
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
+    lake.point_table(spark, "mudanca.tabela", f"{scratch}/b")
+    assert [tuple(r) for r in spark.table("mudanca.tabela").collect()] == [("x", 1)]
+    assert not any("DROP" in s for s in statements)
+    lake.point_table(spark, "mudanca.tabela", f"{scratch}/a")
+    assert sorted(tuple(r) for r in spark.table("mudanca.tabela").collect()) == [(0, None), (1, None)]
+
+
+def test_jobs_write_the_tables_they_report(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job, table in ((jobs.corrections_merge, "municipios_retificados"), (jobs.quarantine_rows, "quarentena")):
+        assert job(spark, root).count() == spark.table(f"silver.{table}").count()
+    assert jobs.rule_volume(spark, root).first().silver == spark.table("silver.fato_indicador_municipio").count()

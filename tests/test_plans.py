@@ -3,9 +3,14 @@ target levels are pruned, and row-wise conforming adds no shuffle."""
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
+
 from litlake import jobs
+from litlake.plans.corrections import merge_corrections
+from litlake.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -37,7 +42,8 @@ def test_student_reports_read_only_needed_columns(spark, data_dir):
 
 
 def test_corrections_merge_pushes_the_table_filter(spark, data_dir):
-    plan = plan_of(jobs.corrections_merge(spark, f"{data_dir}/sf0.001"))
+    results, events = (read_table(spark, f"{data_dir}/sf0.001", n) for n in ("municipios", "retificacoes"))
+    plan = plan_of(merge_corrections(results, events))
     feed = [s for s in scans(plan) if "retificacoes" in s]
     assert feed and "EqualTo(tabela,municipios)" in feed[0]
 
@@ -51,3 +57,19 @@ def test_aggregations_are_partial_before_the_shuffle(spark, data_dir):
 def test_year_filter_reaches_the_student_scan(spark, data_dir):
     [scan] = scans(plan_of(jobs.band_distribution(spark, f"{data_dir}/sf0.001")))
     assert "EqualTo(ano,2024)" in scan
+
+
+@pytest.mark.parametrize("job", [
+    jobs.attainment_by_region, jobs.attainment_by_state, jobs.attainment_by_level, jobs.furthest_from_target,
+    jobs.year_over_year, jobs.balanced_panel, jobs.stalled_municipalities, jobs.required_yearly_gain,
+])
+def test_year_filters_reach_the_results_scan(spark, data_dir, scratch, job):
+    """As pushed filters, and as partition filters where years are folders."""
+    root = f"{data_dir}/sf0.001"
+    for name in ("metas_municipios", "metas_uf", "metas_brasil"):
+        os.symlink(f"{root}/{name}.parquet", f"{scratch}/{name}.parquet")
+    read_table(spark, root, "municipios").write.partitionBy("ano").parquet(f"{scratch}/municipios.parquet")
+    for folder, kind in ((root, "PushedFilters"), (scratch, "PartitionFilters")):
+        [scan] = [s for s in scans(plan_of(job(spark, folder))) if "/municipios.parquet" in s]
+        filters = re.search(rf"{kind}: \[(.*?)\], [A-Z]", scan).group(1)
+        assert "ano" in filters and "2024" in filters

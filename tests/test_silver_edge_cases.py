@@ -74,8 +74,8 @@ def test_level_flag_never_null(spark):
     got = {r.id_municipio: (r.tem_distribuicao_nivel, r.proporcao_aluno_nivel_0) for r in df.collect()}
     assert got["1"] == (False, None)
     assert got["2"] == (True, 0.0)
-    # NaN counts as present but is conformed to NULL.
-    assert got["3"] == (True, None)
+    # NaN is conformed to NULL, and the flag tells of the conformed levels.
+    assert got["3"] == (False, None)
     no_levels = silver.fact_indicator_municipality(
         spark.createDataFrame([(2024, "1", "2", "3", 1.0, 1.0)], "ano bigint, id_municipio string, serie string, rede string, taxa_alfabetizacao double, media_portugues double"))
     assert no_levels.first().tem_distribuicao_nivel is False
