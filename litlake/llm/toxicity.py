@@ -11,6 +11,7 @@ the training, and the language is read off the text's function words.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -126,7 +127,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
     for i in fitted:
         words = texts[i].lower().split() + [""] * max(WIDTHS)
         encoded[i] = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], dtype=np.int32)
-    # From here on the driver holds numbers, and only the texts kept out of training.
+    # From here on there are only numbers, and the texts kept out of training.
     texts = [texts[i] for i in held]
     known = iter(vocabulary)
     buckets = np.concatenate([features([*islice(known, 50_000)]) for _ in range(0, len(vocabulary), 50_000)]).astype(np.int32)
@@ -237,9 +238,20 @@ def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 4000, id: st
     labels = labelled.where(F.col("toxic").isin(0, 1)).groupBy(id).agg(F.max("toxic").alias("toxic")).where(F.col(id).isNotNull())
     chosen = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64(id), id).limit(per_class) for kind in (0, 1)]
     sample = documents.select(id, text).join(F.broadcast(chosen[0].unionByName(chosen[1])), id).dropDuplicates([id])
-    rows = sample.orderBy(id).toPandas()
-    toxic = rows["toxic"].to_numpy(dtype=np.int64)
-    return train(rows.pop(text).fillna("").tolist(), toxic)
+    sample = sample.select(F.col(id).alias("id"), F.col(text).alias("text"), "toxic")
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [*batches]
+        if not held:
+            return
+        rows = pd.concat(held).sort_values("id")
+        del held
+        toxic = rows["toxic"].to_numpy(dtype=np.int64)
+        yield pd.DataFrame({"model": [pickle.dumps(train(rows.pop("text").fillna("").tolist(), toxic))]})
+
+    # The sample is bounded, so one task trains on it and the driver gets the model only.
+    found = sample.coalesce(1).mapInPandas(fitted, "model binary").first()
+    return pickle.loads(found["model"]) if found else train([], np.zeros(0, dtype=np.int64))
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", output: str = "score") -> DataFrame:
