@@ -46,7 +46,7 @@ net_codes(name, code) AS (VALUES {_values(codes.NETWORK_CODES_BY_NAME.items())})
 states(code, uf, regiao) AS (VALUES {_values((c, uf, reg) for c, (uf, reg) in codes.STATES_BY_CODE.items())})"""
 
 _LEVEL_COLS = ", ".join(f"{nn('m.' + c)} AS {c}" for c in LEVELS)
-_ANY_LEVEL = "(coalesce(" + ", ".join(f"m.{c}" for c in LEVELS) + ") IS NOT NULL)"
+_ANY_LEVEL = "(coalesce(" + ", ".join(nn(f"m.{c}") for c in LEVELS) + ") IS NOT NULL)"
 
 def _fim(results: str) -> str:
     return f"""
