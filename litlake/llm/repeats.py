@@ -117,7 +117,8 @@ def string_bands(texts: DataFrame, contested: DataFrame, length: int) -> DataFra
 
     asked = contested.groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "last", "trigger", "phrase", "once")).alias("phrases"))
     schema = "trigger long, band int, phrase long, once boolean, t1 long, t2 long, first int, keys binary"
-    return texts.join(asked, ["t1", "t2"]).select("t1", "t2", "text", "phrases").mapInPandas(hashed, schema)
+    # All columns go along, so that this join and the last one share a shuffle of the texts.
+    return texts.join(asked, ["t1", "t2"]).mapInPandas(hashed, schema)
 
 
 def shared_strings(bands: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -179,9 +180,12 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text")
     ``n_spans`` (unbroken removed ranges) and ``kept``, the bytes that are
     left, which may begin or end within a character. A null text is an empty
     one; repeated rows repeat each other's strings."""
-    keyed = documents.withColumn(text, F.coalesce(F.col(text), F.lit("")))
-    keyed = keyed.withColumns({"_t1": F.xxhash64(text), "_t2": F.xxhash64(F.lit(1), text)})
-    texts = keyed.select(F.col("_t1").alias("t1"), F.col("_t2").alias("t2"), F.col(text).alias("text"))
+    others = [c for c in documents.columns if c != text]
+    filled = F.coalesce(F.col(text), F.lit(""))
+    own = F.struct(*others) if others else F.lit(None)
+    texts = documents.select(
+        filled.alias("text"), own.alias("own"), F.xxhash64(filled).alias("t1"), F.xxhash64(F.lit(1), filled).alias("t2")
+    )
     ranges = repeated_ranges(texts, length).groupBy("t1", "t2").agg(F.collect_set(F.struct("a", "b")).alias("_ranges"))
 
     @F.pandas_udf("struct<removed: long, spans: long, kept: binary>")
@@ -200,13 +204,13 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text")
             rows.append((int(covered.sum()), spans, data[~covered].tobytes()))
         return pd.DataFrame(rows, columns=["removed", "spans", "kept"])
 
-    joined = keyed.join(ranges.withColumnsRenamed({"t1": "_t1", "t2": "_t2"}), ["_t1", "_t2"], "left")
+    joined = texts.join(ranges, ["t1", "t2"], "left")
     hit = F.col("_ranges").isNotNull()
-    joined = joined.withColumn("_cut", cut(F.when(hit, F.col(text)), F.col("_ranges")))
+    joined = joined.withColumn("_cut", cut(F.when(hit, F.col("text")), F.col("_ranges")))
     return joined.select(
-        *[c for c in documents.columns if c != text],
-        F.octet_length(text).cast("long").alias("n_bytes"),
+        *[F.col("own")[c].alias(c) for c in others],
+        F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("_cut.removed", F.lit(0)).alias("n_removed"),
         F.coalesce("_cut.spans", F.lit(0)).alias("n_spans"),
-        F.when(hit, F.col("_cut.kept")).otherwise(F.encode(text, "UTF-8")).alias("kept"),
+        F.when(hit, F.col("_cut.kept")).otherwise(F.encode("text", "UTF-8")).alias("kept"),
     )
