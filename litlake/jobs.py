@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from litlake import schemas
 from litlake.config import DEFAULT
-from litlake.plans import analytics, corrections, expectations, gold, models, named, profiling, publish, quality, silver
+from litlake.plans import analytics, audits, corrections, expectations, gold, models, named, profiling, publish, quality, silver
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
 from litlake.sources.lake import point_table, write_snapshot
@@ -236,6 +236,26 @@ def approx_distinct_students(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_students(_students(spark, root))
 
 
+def target_vs_result_national(spark: SparkSession, root: str) -> DataFrame:
+    """The national rate of each year against its target and the microdata."""
+    return audits.target_vs_result_national(_read(spark, root, "metas_brasil"), _targets(spark, root), _students(spark, root))
+
+
+def student_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Students per pair of states in 2023 and 2024."""
+    return audits.student_transitions(_students(spark, root))
+
+
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest groups in which a child could be recognised."""
+    return audits.reidentification_risk(_read(spark, root, "alunos"))
+
+
+def published_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published municipal value with its corrections as versions."""
+    return audits.published_value_history(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
+
+
 # ---- Quality rules -----------------------------------------------------------
 
 def _territory(spark, root):

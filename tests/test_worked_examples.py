@@ -59,7 +59,7 @@ TABLES = {
         {"ano": 2024, "sigla_uf": "PR", "rede": "Pública", "meta_alfabetizacao_2025": 60.0},
         {"ano": 2024, "sigla_uf": "RR", "rede": "Pública", "meta_alfabetizacao_2024": 60.0},
     ],
-    "metas_brasil": [{"ano": 2024, "rede": "Pública", "meta_alfabetizacao_2024": 60.0}],
+    "metas_brasil": [{"ano": 2024, "rede": "Pública", RATE: 59.0, "meta_alfabetizacao_2024": 60.0}],
     "dicionario": [
         {"id_tabela": "alunos", "nome_coluna": "presenca", "chave": "1", "valor": "Sim"},
         {"id_tabela": "alunos", "nome_coluna": "presenca", "chave": "0", "valor": "Não"},
@@ -103,6 +103,10 @@ EXPECTED = {
         (SP2, 2023, "SP", "Sudeste", 50.0, 700.0, None, None, 0, 0, None, None),
         (SP2, 2024, "SP", "Sudeste", 45.0, 700.0, 50.0, None, 1, 1, None, 100.0),
         (PR1, 2024, "PR", "Sul", None, 700.0, None, None, 0, 0, None, None)],
+    "target_vs_result_national": [(2024, 59.0, 60.0, -1.0, False, "comparavel", 87.5)],
+    "student_transitions": [
+        ("sem_registro", "alfabetizado", 2), ("sem_registro", "nao_alfabetizado", 2), ("sem_registro", "nao_avaliado", 1)],
+    "reidentification_risk": [(2024, SP1, 1, 4, 0, 4), (2024, SP2, 1, 1, 1, 1)],
     "rule_coverage": [("Q6", "alerta", 3, 2, False)],
     "profile_absent_labels": [(1, 1)],
     "profile_presence_crosstab": [(2023, 2, 0), (2024, 3, 2)],
@@ -147,3 +151,17 @@ def test_corrections_merge(spark, root):
     expected[0] = (2023, SP1, "3", 43.0, 700.0)
     expected[1], expected[2] = (2024, SP1, "3", 50.0, None), (2024, SP1, "3", 60.0, None)
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_published_value_history(spark, root):
+    """Versions follow each other without gaps; the last is what the merge gives."""
+    history = jobs.published_value_history(spark, root).where("id_municipio = '3500001' AND campo IN ('taxa_alfabetizacao', 'media_portugues')")
+    found = history.orderBy("campo", "ano", "versao").selectExpr(
+        "campo", "ano", "versao", "valor", "day(valido_de)", "day(valido_ate)", "id_evento").collect()
+    assert list(map(tuple, found)) == [
+        (MEAN, 2023, 0, 700.0, None, None, None),
+        (MEAN, 2024, 0, 700.0, None, 1, None), (MEAN, 2024, 1, 650.0, 1, 2, 5), (MEAN, 2024, 2, None, 2, None, 6),
+        (RATE, 2023, 0, 40.0, None, 1, None), (RATE, 2023, 1, 99.0, 1, 2, 4), (RATE, 2023, 2, 41.0, 2, 3, 1),
+        (RATE, 2023, 3, 43.0, 3, None, 3),
+        (RATE, 2024, 0, 60.0, None, None, None),
+    ]
