@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from litlake import schemas
 from litlake.config import DEFAULT
-from litlake.plans import analytics, audits, corrections, expectations, gold, models, named, profiling, publish, quality, silver
+from litlake.plans import analytics, audits, corrections, expectations, gold, models, named, profiling, publish, quality, scorecard, silver
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
 from litlake.sources.lake import point_table, write_snapshot
@@ -498,6 +498,14 @@ def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_gate(spark, built, bronze_tables, f"{lake_root(spark)}/reports", raise_on_block=False)
 
 
+def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and observed values of all Bronze expectations and Silver
+    rules, saved as a report as well."""
+    bronze_tables = _bronze_inputs(spark, root)
+    built = silver.build_silver(spark, bronze_tables)
+    return scorecard.run_scorecard(spark, built, bronze_tables, f"{lake_root(spark)}/reports")
+
+
 def bronze_expectations(spark: SparkSession, root: str) -> DataFrame:
     """Run the three Bronze suites, saving definitions and results as JSON."""
     tables = {n: read_first_available(spark, [f"{root}/{n}.parquet"]) for n in ("municipios", "metas_municipios", "alunos")}

@@ -165,3 +165,15 @@ def test_published_value_history(spark, root):
         (RATE, 2023, 3, 43.0, 3, None, 3),
         (RATE, 2024, 0, 60.0, None, None, None),
     ]
+
+
+def test_quality_scorecard(spark, root):
+    card = {(r.regra, r.tabela, r.medida): tuple(r)[3:] for r in jobs.quality_scorecard(spark, root).collect()}
+    assert len(card) == 27
+    assert card["expect_unique", "municipios", "id_municipio,ano,serie,rede"] == ("alerta", 0, 2, 7, False)
+    assert card["expect_not_null", "alunos", "id_aluno"] == ("alerta", 0, 0, 5, True)
+    assert card["Q3", "fato_indicador_municipio", "observado"] == ("bloqueante", 0, 1, 7, False)
+    assert card["Q5", "alunos", "observado"] == ("bloqueante", 0, 0, 4, True)
+    assert card["Q6", "fato_indicador_municipio", "municipios"] == ("alerta", 5550, 3, 7, False)
+    assert card["Q6", "fato_indicador_municipio", "anos"] == ("alerta", 2, 2, 7, False)
+    assert card["Q8", "fato_indicador_municipio", "silver"] == ("bloqueante", 7, 7, 7, True)
