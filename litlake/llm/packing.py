@@ -10,8 +10,10 @@ the shortest permitted length that holds its contents.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,6 +25,10 @@ LENGTHS = (512, 1024, 2048, 4096)
 #: Cost of a sequence in training: a fixed share, one for each word, and
 #: attention, which grows with the square and equals the linear part here.
 OVERHEAD, ATTENTION = 128, 8192
+#: Words are parted by ASCII white space.
+WORD = re.compile(r"\S+", re.ASCII)
+#: Characters per word of a load at which it is packed before it has all its words.
+WIDEST = 32
 
 
 def best_length(size: int, remaining: Sequence[int], lengths: Sequence[int]) -> int:
@@ -67,13 +73,19 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[li
     return place, [lengths[bisect_left(lengths, n)] for n in used]
 
 
-def pieces(texts: list[str | None], longest: int) -> list[tuple[int, int, list[str]]]:
-    """Row, first word and words of each text, cut where it exceeds
-    ``longest``. A text without words is one empty piece."""
+def pieces(texts: list[str | None], longest: int) -> list[tuple[int, int, int, str]]:
+    """Row, first word, number of words and text of each piece. A text of more
+    than ``longest`` words is cut where a word starts, so its pieces joined
+    are the text again. A text without words is one piece."""
     found = []
     for row, text in enumerate(texts):
-        words = (text or "").encode().split()
-        found += [(row, a, words[a : a + longest]) for a in range(0, max(len(words), 1), longest)]
+        text = text or ""
+        count = len(text.encode().split())
+        cuts = [0]
+        if count > longest:
+            cuts += [word.start() for word in islice(WORD.finditer(text), longest, None, longest)]
+        for number, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(text)])):
+            found.append((row, number * longest, min(longest, count - number * longest), text[a:b]))
     return found
 
 
@@ -81,7 +93,7 @@ def pack(
     documents: DataFrame, lengths: Sequence[int] = LENGTHS, load: int = 2_000_000, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row per document piece: its id, ``start`` (first word),
-    ``n_words``, ``piece`` (the words, parted by single spaces),
+    ``n_words``, ``piece`` (that stretch of the text, white space included),
     ``sequence_id``, ``offset`` within the sequence and ``length``, the
     sequence's permitted length.
 
@@ -94,25 +106,26 @@ def pack(
         context = TaskContext.get()
         first = (context.partitionId() if context else 0) << 40
         held: list[tuple] = []
-        words = 0
+        words = characters = 0
 
         def flush() -> pd.DataFrame:
-            nonlocal first, held, words
-            place, length = best_fit([len(p[2]) for p in held], lengths)
+            nonlocal first, held, words, characters
+            place, length = best_fit([p[2] for p in held], lengths)
             filled = [0] * len(length)
             rows = []
-            for (own, start, text), number in zip(held, place):
-                rows.append((own, start, len(text), b" ".join(text).decode(), first + number, filled[number], length[number]))
-                filled[number] += len(text)
-            first, held, words = first + len(length), [], 0
+            for (own, start, size, piece), number in zip(held, place):
+                rows.append((own, start, size, piece, first + number, filled[number], length[number]))
+                filled[number] += size
+            first, held, words, characters = first + len(length), [], 0, 0
             return pd.DataFrame(rows, columns=["id", "start", "n_words", "piece", "sequence_id", "offset", "length"])
 
         for batch in batches:
             ids = batch["id"].tolist()
-            for row, start, own in pieces(batch["text"].tolist(), lengths[-1]):
-                held.append((None if pd.isna(ids[row]) else int(ids[row]), start, own))
-                words += len(own)
-                if words >= load:
+            for row, start, size, piece in pieces(batch["text"].tolist(), lengths[-1]):
+                held.append((None if pd.isna(ids[row]) else int(ids[row]), start, size, piece))
+                words += size
+                characters += len(piece)
+                if words >= load or characters >= WIDEST * load:
                     yield flush()
         if held:
             yield flush()

@@ -142,7 +142,8 @@ def test_packing_places_every_word_once(documents, nothing):
     rows = packing.pack(documents, lengths=(8, 64, 256), load=5000).collect()
     words = defaultdict(list)
     for r in sorted(rows, key=lambda r: r.start):
-        words[r.doc_id] += r.piece.split(" ") if r.piece else []
+        words[r.doc_id] += WORDS(r.piece)
+        assert len(WORDS(r.piece)) == r.n_words
     expected = defaultdict(list)
     for id, text, *_ in corpus():
         expected[id] += WORDS(text or "")
@@ -157,3 +158,11 @@ def test_packing_places_every_word_once(documents, nothing):
             used += r.n_words
         assert own[0].length == min(n for n in (8, 64, 256) if n >= used)
     assert packing.pack(nothing).count() == 0
+
+
+def test_packed_pieces_joined_are_the_unchanged_text(documents):
+    pieces = defaultdict(dict)
+    for r in packing.pack(documents, lengths=(8, 64), load=5000).collect():
+        pieces[r.doc_id][r.start] = r.piece
+    texts = {id: text or "" for id, text, *_ in corpus()}
+    assert {id: "".join(own[start] for start in sorted(own)) for id, own in pieces.items()} == texts
