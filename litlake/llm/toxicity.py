@@ -5,8 +5,8 @@ letters, which carry the stem in inflected languages. Filters of several
 widths slide over the whole text and each keeps its strongest response, so a
 single insult in a very long document counts in full. The share of a word in
 every filter depends on the word alone and is computed once per distinct
-word. Decision thresholds are set per language on labelled texts kept out of
-the training, and the language is read off the text's function words.
+word. Decision thresholds are set per language on all labelled texts that were
+not trained on, and the language is read off the text's function words.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ LANGUAGES = [*FUNCTION_WORDS, "other"]
 TOXIC_SCORE = 0.7
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 18, 8, 8, (1, 2, 3)
 STEMS = (4, 5, 6)
+#: One in so many labelled documents is never trained on, however few there are.
+KEPT_OUT = 5
+#: Steps per unit of a logit in which labelled documents are counted.
+STEPS = 100
 TAPS = [(width, tap) for width in WIDTHS for tap in range(width)]
 _VOTES = {w: LANGUAGES.index(lang) for lang, words in FUNCTION_WORDS.items() for w in words.split()}
 EDGES = re.compile(r"^\W+|\W+$")
@@ -106,7 +110,7 @@ def responses(shares: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.1) -> Model:
     """Fit by Adagrad; the gradient of a text flows only through the places
-    where a filter responded most. A fifth of the texts sets the thresholds."""
+    where a filter responded most. All thresholds are left at a logit of 0."""
     random = np.random.default_rng(7)
     model = Model(
         random.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32),
@@ -120,15 +124,13 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
     if len(set(toxic.tolist())) < 2:  # nothing to tell apart
         model.output[:], model.offset = 0, 4.0 if toxic.any() else -4.0
         return model
-    order = random.permutation(len(texts))
-    held, fitted = order[::5], np.delete(order, np.s_[::5])
+    fitted = random.permutation(len(texts))
     vocabulary = {"": 0}
     encoded = {}
     for i in fitted:
         words = texts[i].lower().split() + [""] * max(WIDTHS)
         encoded[i] = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], dtype=np.int32)
-    # From here on there are only numbers, and the texts kept out of training.
-    texts = [texts[i] for i in held]
+    del texts  # from here on there are only numbers
     known = iter(vocabulary)
     buckets = np.concatenate([features([*islice(known, 50_000)]) for _ in range(0, len(vocabulary), 50_000)]).astype(np.int32)
     del vocabulary, known
@@ -172,28 +174,42 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 64,
             np.maximum(model.output, 0, out=model.output)  # harmless passages never excuse an insult
             offset_square += float(error.sum()) ** 2
             model.offset -= rate * float(error.sum()) / offset_square**0.5
-    scorer = Scorer(model)
-    logits, languages = scorer.logits(texts)
-    everywhere = threshold(logits, toxic[held])
-    for code in range(len(LANGUAGES)):
-        own = languages == code
-        enough = min(toxic[held][own].sum(), (1 - toxic[held][own]).sum()) >= 20
-        model.thresholds[code] = threshold(logits[own], toxic[held][own]) if enough else everywhere
     return model
 
 
-def threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the fewest errors; among equals the one in the widest gap."""
-    if not 0 < toxic.sum() < len(toxic):
+def threshold(counts: pd.DataFrame) -> float:
+    """The cut with the fewest errors; among equals the one in the widest gap.
+
+    ``counts`` has the ``clean`` and ``toxic`` documents at each ``step``."""
+    if not (counts["clean"].any() and counts["toxic"].any()):
         return 0.0
-    order = np.argsort(logits)
-    values, labels = logits[order], toxic[order]
-    errors = np.cumsum(labels)[:-1] + (1 - labels)[::-1].cumsum()[::-1][1:]
-    best = np.flatnonzero(errors == errors.min())
+    steps = counts.groupby("step")[["clean", "toxic"]].sum()
+    # Empty steps at both ends let all documents lie on one side of the cut.
+    steps = steps.reindex([steps.index[0] - 1, *steps.index, steps.index[-1] + 1], fill_value=0)
+    values, clean, toxic = steps.index.to_numpy() / STEPS, steps["clean"].to_numpy(), steps["toxic"].to_numpy()
+    errors = np.cumsum(toxic)[:-1] + clean[::-1].cumsum()[::-1][1:]
+    best = np.flatnonzero(np.isclose(errors, errors.min()))
     cut = best[np.diff(values)[best].argmax()]
     return float(values[cut : cut + 2].mean())
 
 
+def thresholds(counts: pd.DataFrame, clean: int, toxic: int) -> np.ndarray:
+    """The threshold of each language; languages with fewer than 20 documents
+    of a label take that of all together.
+
+    ``counts`` has the ``clean`` and ``toxic`` documents per ``language`` and
+    ``step``. Training took a larger part of the rarer label, so the counts
+    are raised to ``clean`` and ``toxic``, the totals of all labelled ones."""
+    totals = {"clean": clean, "toxic": toxic}
+    raised = counts.assign(**{k: counts[k] * (n / max(counts[k].sum(), 1)) for k, n in totals.items()})
+    found = np.full(len(LANGUAGES), threshold(raised))
+    for code in range(len(LANGUAGES)):
+        own = counts["language"] == code
+        if counts.loc[own, ["clean", "toxic"]].sum().min() >= 20:
+            found[code] = threshold(raised[own])
+    return found
+
+
 class Scorer:
     def __init__(self, model: Model):
         self.model = model
@@ -229,15 +245,18 @@ class Scorer:
 
 
 def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 4000, id: str = "doc_id", text: str = "text") -> Model:
-    """Train on at most ``per_class`` documents of each label.
+    """Train on at most ``per_class`` documents of each label and set the
+    thresholds on all others that have one.
 
     ``labelled`` has the ids and ``toxic`` (1 or 0; rows without either are
     ignored). The sample is the same at every run: ids in the order of their
     hash. With labels of one kind only, or none, the model gives every text
     the same score."""
     labels = labelled.where(F.col("toxic").isin(0, 1)).groupBy(id).agg(F.max("toxic").alias("toxic")).where(F.col(id).isNotNull())
-    chosen = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64(id), id).limit(per_class) for kind in (0, 1)]
-    sample = documents.select(id, text).join(F.broadcast(chosen[0].unionByName(chosen[1])), id).dropDuplicates([id])
+    open_to_training = labels.where(F.pmod(F.xxhash64(id, F.lit("kept out")), F.lit(KEPT_OUT)) != 0)
+    chosen = [open_to_training.where(F.col("toxic") == kind).orderBy(F.xxhash64(id), id).limit(per_class) for kind in (0, 1)]
+    chosen = chosen[0].unionByName(chosen[1]).checkpoint()
+    sample = documents.select(id, text).join(F.broadcast(chosen), id).dropDuplicates([id])
     sample = sample.select(F.col(id).alias("id"), F.col(text).alias("text"), "toxic")
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,7 +270,38 @@ def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 4000, id: st
 
     # The sample is bounded, so one task trains on it and the driver gets the model only.
     found = sample.coalesce(1).mapInPandas(fitted, "model binary").first()
-    return pickle.loads(found["model"]) if found else train([], np.zeros(0, dtype=np.int64))
+    if not found:
+        return train([], np.zeros(0, dtype=np.int64))
+    model = pickle.loads(found["model"])
+    if model.output.any():
+        others = labels.join(F.broadcast(chosen.select(id)), id, "left_anti")
+        total = labels.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+        model.thresholds = thresholds(label_counts(others, documents, model, id, text), total["clean"], total["toxic"])
+    return model
+
+
+def label_counts(labels: DataFrame, documents: DataFrame, model: Model, id: str, text: str) -> pd.DataFrame:
+    """How many ``clean`` and ``toxic`` documents lie at each ``step`` of the
+    logit in each ``language``. There are few steps, however many documents."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            if len(batch):
+                logits, languages = scorer.logits(batch["text"].fillna("").tolist())
+                steps = np.round(np.clip(logits, -500, 500) * STEPS).astype(np.int64)
+                yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "language": languages, "step": steps})
+
+    given = documents.select(id, text).join(labels, id)
+    given = given.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    schema = f"id {given.schema['id'].dataType.simpleString()}, toxic int, language int, step long"
+    # Rows of the same id count once.
+    once = given.mapInPandas(placed, schema).groupBy("id").agg(F.min(F.struct("language", "step", "toxic")).alias("at")).select("at.*")
+    counts = once.groupBy("language", "step").agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")
+    )
+    return pd.DataFrame([r.asDict() for r in counts.collect()], columns=["language", "step", "clean", "toxic"]).astype("int64")
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", output: str = "score") -> DataFrame:

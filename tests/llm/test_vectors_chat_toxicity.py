@@ -99,3 +99,17 @@ def test_toxicity_on_texts_never_seen(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
     unlabelled = toxicity.fit(table.where("false").select("doc_id", "toxic"), table.select("doc_id", "text"))
     assert all(r.score < toxicity.TOXIC_SCORE for r in toxicity.score(odd, unlabelled).collect())
+
+
+def test_toxicity_thresholds_count_all_labels_not_trained_on(spark):
+    """Few clean documents are trained on, but all others weigh in the thresholds."""
+    pick = random.Random(2)
+    word = lambda: "".join(pick.choices("abcdefg", k=5))
+    # Made-up texts: the word "insult" stands in all toxic ones and in a tenth of the many clean ones.
+    rows = [(i, int(i % 20 == 0), i % 20 == 0 or i % 10 == 1) for i in range(4000)]
+    rows = [(i, " ".join([word(), "insult" if marked else word(), word()]), toxic) for i, toxic, marked in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "toxic"), table.select("doc_id", "text"), per_class=100)
+    called = [r for r in toxicity.score(table, model).collect() if r.score >= toxicity.TOXIC_SCORE]
+    # Marked texts are clean twice as often as toxic, so calling them toxic errs more than it finds.
+    assert sum(not r.toxic for r in called) <= 200 / 2
