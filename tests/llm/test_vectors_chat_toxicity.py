@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 
 import numpy as np
@@ -113,3 +114,7 @@ def test_toxicity_thresholds_count_all_labels_not_trained_on(spark):
     called = [r for r in toxicity.score(table, model).collect() if r.score >= toxicity.TOXIC_SCORE]
     # Marked texts are clean twice as often as toxic, so calling them toxic errs more than it finds.
     assert sum(not r.toxic for r in called) <= 200 / 2
+
+
+def test_toxicity_sample_size():
+    assert inspect.signature(toxicity.fit).parameters["per_class"].default == 6000
