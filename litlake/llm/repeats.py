@@ -26,6 +26,11 @@ TRIGGER = 64
 PLACE = np.uint64((1 << 24) - 1)
 #: Strings of a phrase that are compared in the same task, by their distance to the trigger.
 BAND = 32
+#: Phrases of one trigger whose bands are compared whole. The strings of more
+#: common triggers are dealt out one by one, which bounds a task's memory.
+MANY = 50_000
+#: Strings that are equal agree in these columns.
+GROUP = ["trigger", "band", "part"]
 BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -97,12 +102,18 @@ def parse(texts: DataFrame, length: int) -> DataFrame:
 
 def string_bands(texts: DataFrame, contested: DataFrame, length: int) -> DataFrame:
     """Hashes of the single strings of contested phrases, in bands of equal
-    distance to the trigger."""
+    distance to the trigger. Where ``many`` phrases share the trigger, each
+    string has a row of its own, and ``part`` is its hash instead of 0."""
+    columns = [*GROUP, "phrase", "once", "t1", "t2", "first", "keys"]
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
+                if (row.t1, row.t2) == before:  # a copy of the same text
+                    continue
+                before = row.t1, row.t2
                 text = row.text.encode()
                 for p in row.phrases:
                     data = text[p["first"] : p["last"] + length]
@@ -110,20 +121,28 @@ def string_bands(texts: DataFrame, contested: DataFrame, length: int) -> DataFra
                     at = int(triggers(np.frombuffer(data[:length], dtype=np.uint8), length)[0])
                     distance = at - np.arange(len(strings))
                     keys = mixed(strings + np.uint64(BASE) * distance.astype(np.uint64)) ^ np.uint64(p["trigger"] & (2**64 - 1))
-                    cuts = [0, *(np.flatnonzero(np.diff(distance // BAND)) + 1).tolist(), len(strings)]
-                    for a, b in zip(cuts, cuts[1:]):
-                        rows.append((p["trigger"], int(distance[a]) // BAND, p["phrase"], p["once"], row.t1, row.t2, p["first"] + a, keys[a:b].tobytes()))
-            yield pd.DataFrame(rows, columns=["trigger", "band", "phrase", "once", "t1", "t2", "first", "keys"])
-
-    asked = contested.groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "last", "trigger", "phrase", "once")).alias("phrases"))
-    schema = "trigger long, band int, phrase long, once boolean, t1 long, t2 long, first int, keys binary"
+                    if p["many"]:
+                        cuts, parts = range(len(strings) + 1), keys.view(np.int64).tolist()
+                    else:
+                        cuts = [0, *(np.flatnonzero(np.diff(distance // BAND)) + 1).tolist(), len(strings)]
+                        parts = [0] * len(cuts)
+                    for part, a, b in zip(parts, cuts, cuts[1:]):
+                        place = p["trigger"], int(distance[a]) // BAND, part
+                        rows.append((*place, p["phrase"], p["once"], row.t1, row.t2, p["first"] + a, keys[a:b].tobytes()))
+                    if len(rows) >= MANY:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
+    asked = contested.groupBy("t1", "t2").agg(F.collect_list(F.struct("first", "last", "trigger", "phrase", "once", "many")).alias("phrases"))
+    schema = "trigger long, band int, part long, phrase long, once boolean, t1 long, t2 long, first int, keys binary"
     # All columns go along, so that this join and the last one share a shuffle of the texts.
     return texts.join(asked, ["t1", "t2"]).mapInPandas(hashed, schema)
 
 
 def shared_strings(bands: pd.DataFrame, length: int) -> pd.DataFrame:
     """Byte ranges of phrases found once whose strings stand in another phrase too."""
-    bands = bands.drop_duplicates(["trigger", "band", "phrase"])
+    bands = bands.drop_duplicates([*GROUP, "phrase"])
     sizes = bands["keys"].map(len).to_numpy() // 8
     keys = np.frombuffer(b"".join(bands["keys"]), dtype=np.uint64)
     order = np.argsort(keys, kind="stable")
@@ -145,22 +164,27 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges ``a`` up to ``b`` of each text ``t1``, ``t2`` that repeated strings cover."""
     parsed = parse(texts, length)
     seen = parsed.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1")
+    seen = seen.withColumn("many", F.col("n") > MANY)
     # Joined from its checkpoint, so that the planner may split a trigger found very often.
     often = parsed.join(seen.drop("n").checkpoint(), "trigger").checkpoint()
     place = F.struct("t1", "t2", "first", "last")
-    classes = often.where("differ").groupBy("trigger", "phrase").agg(F.count("*").alias("n"), F.min(place).alias("place"))
+    classes = often.where("differ").groupBy("trigger", "phrase", "many").agg(F.count("*").alias("n"), F.min(place).alias("place"))
     classes = classes.checkpoint()
-    contested = classes.select("place.*", "trigger", "phrase", (F.col("n") == 1).alias("once"))
-    bands = string_bands(texts, contested, length).repartition("trigger", "band").sortWithinPartitions("trigger", "band")
+    contested = classes.select("place.*", "trigger", "phrase", (F.col("n") == 1).alias("once"), "many")
+    bands = string_bands(texts, contested, length).repartition(*GROUP).sortWithinPartitions(*GROUP)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             last = held.iloc[-1]
-            open_band = ((held["trigger"] == last["trigger"]) & (held["band"] == last["band"])).to_numpy()
-            yield shared_strings(held[~open_band], length)
-            held = held[open_band]
+            open_group = np.logical_and.reduce([(held[c] == last[c]).to_numpy() for c in GROUP])
+            yield shared_strings(held[~open_group], length)
+            held = held[open_group]
+            if last["part"] and held["phrase"].nunique() > 1:
+                # All these strings are equal, so one of them is enough to tell those to come.
+                yield shared_strings(held, length)
+                held = held.iloc[:1].assign(once=False)
         if held is not None:
             yield shared_strings(held, length)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from litlake.llm import lines, mixing, packing, repeats, simhash, tokens
@@ -92,7 +95,9 @@ def test_repeated_lines(documents, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
-def test_repeated_strings(documents, nothing):
+@pytest.mark.parametrize("many", [repeats.MANY, 3])
+def test_repeated_strings(documents, nothing, monkeypatch, many):
+    monkeypatch.setattr(repeats, "MANY", many)
     texts = [(text or "").encode() for _, text, *_ in corpus()]
     count = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
     expected = Counter()
@@ -109,6 +114,19 @@ def test_repeated_strings(documents, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_strings_around_a_common_passage_are_dealt_out(spark):
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choices("abcdefgh", k=n))
+    passage = letters(250)
+    rows = [(i, i, letters(400) + passage + letters(400)) for i in range(40)]
+    texts = spark.createDataFrame(rows, "t1 long, t2 long, text string")
+    contested = repeats.parse(texts, 400).withColumns({"once": F.lit(True), "many": F.lit(True)})
+    bands = repeats.string_bands(texts, contested, 400).cache()
+    largest = lambda columns: bands.groupBy(columns).count().agg(F.max("count")).first()[0]
+    assert largest(["trigger"]) > 40
+    assert largest(repeats.GROUP) == 1
+
+
 def test_mix_meets_targets(documents, nothing):
     found = mixing.mix(documents, weights=(5, 2, 1), block=16).collect()
     assert len(found) == len(corpus())
