@@ -67,8 +67,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing.pack(table(spark, root, "documents")).drop("piece")
+    """The pieces of every document and where they lie in the training sequences."""
+    return packing.pack(table(spark, root, "documents"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

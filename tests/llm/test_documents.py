@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from litlake.llm import lines, mixing, packing, repeats, simhash, tokens
+from litlake.llm import lines, mixing, packing, queries, repeats, simhash, tokens
 from tests.llm.conftest import corpus
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -184,3 +184,10 @@ def test_packed_pieces_joined_are_the_unchanged_text(documents):
         pieces[r.doc_id][r.start] = r.piece
     texts = {id: text or "" for id, text, *_ in corpus()}
     assert {id: "".join(own[start] for start in sorted(own)) for id, own in pieces.items()} == texts
+
+
+def test_packed_sequences_hold_the_text(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.packed_sequences(spark, str(tmp_path))
+    assert found.columns == packing.pack(documents).columns
+    assert found.where("piece = 'no id here'").count() == 1
