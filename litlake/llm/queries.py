@@ -9,7 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm import grid_join, lines, mixing, packing, repeats, simhash, tokens, topk, toxicity
+from litlake.llm import grid_join, interactions, lines, mixing, packing, repeats, simhash, tokens, topk, toxicity, warc
+from litlake.session import checkpoint_root, new_run_id
 
 TOKEN_LIMIT = 512
 
@@ -91,3 +92,16 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     elsewhere too, and the digest of what is left."""
     kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, read all records back and report their payloads and
+    which of them only refer to another."""
+    folder = f"{checkpoint_root(spark)}/archives-{new_run_id()}"
+    records = warc.read_records(warc.write_archives(table(spark, root, "pages"), folder), folder)
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return interactions.audit(table(spark, root, "documents"), table(spark, root, "labels"))
