@@ -26,8 +26,8 @@ WORD_START = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])"
 MOST_PASSES = 3
 #: Words whose positions one window counts; larger sources take more windows.
 CHUNK = 4_000_000
-#: Slots that one row expands to before they are dealt out.
-SEGMENT = 65_536
+#: Slots that one row expands to, and such rows that one task takes at most.
+SEGMENT, SEGMENTS = 16_384, 64
 
 
 def permuted(position: Column, count: Column, *seed: Column) -> Column:
@@ -80,7 +80,11 @@ def mix_slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     """One row per slot: its ``shard`` and ``place`` there, and the ``number``
     of the source and ``block`` that fill it."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SEGMENT).cast("long")))
-    parts = sources.where("slots > 0").withColumn("from", starts).repartition("number", "from")
+    parts = sources.where("slots > 0").withColumn("from", starts)
+    # These rows are tiny before they expand, so the number of tasks is set by the slots.
+    count = sources.agg(F.sum(F.ceil(F.col("slots") / SEGMENT))).first()[0] or 0
+    tasks = max(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(count) // SEGMENTS))
+    parts = parts.repartition(tasks, "number", "from")
     last = F.least(F.col("slots"), F.col("from") + SEGMENT) - 1
     slots = parts.withColumn("slot", F.explode(F.sequence("from", last)))
     place = permuted(F.col("first") + F.col("slot"), F.col("all_slots"), F.lit(seed))
@@ -90,12 +94,16 @@ def mix_slots(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     return slots.select("number", "block", F.floor(F.col("place") / shard_slots).alias("shard"), (F.col("place") % shard_slots).alias("place"))
 
 
+def with_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    return sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+
+
 def document_blocks(sized: DataFrame, sources: DataFrame, block: int) -> DataFrame:
     """One row per document and block it reaches into: the columns of
     ``sized``, ``number``, ``row`` (a key of the document's row), ``block``
     and the words ``from`` up to ``until`` of the document that lie in it.
-    Documents without words have one row with neither."""
-    located = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+    Documents without words reach into none."""
+    located = with_source(sized.where("size > 0"), sources)
     chunks = F.ceil(F.col("source_size") / CHUNK) + 1
     located = located.withColumn("chunk", F.pmod(F.xxhash64("own", F.lit("chunk")), chunks))
     totals = located.groupBy("number", "chunk").agg(F.sum("size").alias("words"))
@@ -107,7 +115,7 @@ def document_blocks(sized: DataFrame, sources: DataFrame, block: int) -> DataFra
     placed = located.withColumn("row", row).withColumn("before", before).join(offsets, ["number", "chunk"])
     start = F.col("offset") + F.col("before")
     reached = F.sequence(F.floor(start / block), F.floor((start + F.col("size") - 1) / block))
-    spread = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, reached)))
+    spread = placed.withColumn("block", F.explode(reached))
     return spread.select(
         *sized.columns, "source_size", "target", "number", "row", "block",
         F.greatest(F.lit(0), F.col("block") * block - start).alias("from"),
@@ -115,13 +123,17 @@ def document_blocks(sized: DataFrame, sources: DataFrame, block: int) -> DataFra
     )
 
 
-def _taken_blocks(documents: DataFrame, weights: Sequence[float], block: int, seed: int, id: str, text: str, source: str) -> DataFrame:
-    """``document_blocks`` with ``times``, how often the mix takes each."""
+def _sized(documents: DataFrame, weights: Sequence[float], block: int, id: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """The documents' ids, sizes and keys, and their sources."""
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     keys = F.xxhash64(id, text).alias("own"), F.xxhash64(text, id).alias("other")
     sized = documents.select(F.col(id).alias("id"), F.col(source).alias("source"), size.alias("size"), *keys)
     sized = sized.checkpoint()  # one pass over the texts
-    sources = source_slots(source_targets(sized, weights), block).checkpoint()
+    return sized, source_slots(source_targets(sized, weights), block).checkpoint()
+
+
+def _taken_blocks(sized: DataFrame, sources: DataFrame, block: int, seed: int) -> DataFrame:
+    """``document_blocks`` with ``times``, how often the mix takes each."""
     times = mix_slots(sources, 4096, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
     # The planner takes the few rows that slots are made of for their size, and
     # would broadcast a table that grows with the corpus.
@@ -139,10 +151,12 @@ def mix(
     ``target`` (its source's words in the mix) and ``taken`` (repeats counted,
     at most MOST_PASSES times the size). A null text has no words, a null
     source is a source of its own, repeated rows count each. Reruns agree."""
-    taken = F.sum(F.coalesce(F.col("until") - F.col("from"), F.lit(0)) * F.col("times")).cast("long")
-    found = _taken_blocks(documents, weights, block, seed, id, text, source)
-    found = found.groupBy("row", "id", "size", "source_size", "target").agg(taken.alias("taken"))
-    return found.select(F.col("id").alias(id), "size", "source_size", "target", "taken")
+    sized, sources = _sized(documents, weights, block, id, text, source)
+    words = ((F.col("until") - F.col("from")) * F.col("times")).cast("long")
+    found = _taken_blocks(sized, sources, block, seed)
+    found = found.groupBy("row", "id", "size", "source_size", "target").agg(F.sum(words).alias("taken")).drop("row")
+    empty = with_source(sized.where("size = 0"), sources).select("id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
+    return found.unionByName(empty).withColumnRenamed("id", id)
 
 
 def mixed_documents(
@@ -154,7 +168,7 @@ def mixed_documents(
     taken. Most documents are taken whole and keep their text as it is; of
     others only the taken words stay, with the white space between them.
     Documents without words are left out."""
-    found = _taken_blocks(documents, weights, block, seed, id, text, source).where("times > 0")
+    found = _taken_blocks(*_sized(documents, weights, block, id, text, source), block, seed).where("times > 0")
     copies = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
     order = Window.partitionBy("row", "copy").orderBy("block")
     stretches = copies.withColumn("stretch", F.col("block") - F.row_number().over(order))

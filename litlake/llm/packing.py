@@ -52,9 +52,12 @@ def best_length(size: int, remaining: Sequence[int], lengths: Sequence[int]) ->
 def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int]]:
     """The sequence number of each piece, and each sequence's length.
 
-    No piece may exceed the longest length; empty pieces take no room."""
-    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    remaining = sorted(sizes)
+    No piece may exceed the longest length. Empty pieces take no room and lie in
+    the first sequence; where there are no others, it has the shortest length."""
+    order = sorted((i for i, size in enumerate(sizes) if size), key=lambda i: -sizes[i])
+    if not order:
+        return [0] * len(sizes), [lengths[0]] * bool(sizes)
+    remaining = sorted(sizes[i] for i in order)
     place, opened, used = [0] * len(sizes), [], []
     free: list[tuple[int, int]] = []  # room left and number of each open sequence, ascending
     for i in order:

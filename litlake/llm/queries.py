@@ -52,17 +52,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
-    """The classifier trained on the folder's labelled documents."""
-    labels = table(spark, root, "labels").where(~held_out())
-    return toxicity.fit(labels, table(spark, root, "documents"))
+def open_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labels that may be learnt."""
+    return table(spark, root, "labels").where(~held_out())
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of
     the held-out third."""
-    documents = table(spark, root, "documents").select("doc_id", "text")
-    scored = toxicity.score(documents, toxicity_model(spark, root))
+    scored = toxicity.fit_and_score(open_labels(spark, root), table(spark, root, "documents"), keep=["doc_id"])
     toxic = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", toxic.alias("predicted"))
 

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litlake.llm.tokens import slices
@@ -237,21 +237,17 @@ class Scorer:
             languages.append(votes.argmax(axis=1))
         return np.concatenate(logits), np.concatenate(languages)
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """Probabilities moved so that each language's threshold lies at TOXIC_SCORE."""
-        logits, languages = self.logits(texts)
-        level = np.log(TOXIC_SCORE / (1 - TOXIC_SCORE))
-        return 1 / (1 + np.exp(np.clip(self.model.thresholds[languages] - logits - level, -500, 500)))
 
+@dataclass
+class Labels:
+    """Which labelled documents were trained on, and how many there are."""
 
-def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 6000, id: str = "doc_id", text: str = "text") -> Model:
-    """Train on at most ``per_class`` documents of each label and set the
-    thresholds on all others that have one.
+    others: DataFrame  # id and ``toxic`` of those that were not
+    clean: int
+    toxic: int
 
-    ``labelled`` has the ids and ``toxic`` (1 or 0; rows without either are
-    ignored). The sample is the same at every run: ids in the order of their
-    hash. With labels of one kind only, or none, the model gives every text
-    the same score."""
+
+def _trained(labelled: DataFrame, documents: DataFrame, per_class: int, id: str, text: str) -> tuple[Model, Labels]:
     labels = labelled.where(F.col("toxic").isin(0, 1)).groupBy(id).agg(F.max("toxic").alias("toxic")).where(F.col(id).isNotNull())
     open_to_training = labels.where(F.pmod(F.xxhash64(id, F.lit("kept out")), F.lit(KEPT_OUT)) != 0)
     chosen = [open_to_training.where(F.col("toxic") == kind).orderBy(F.xxhash64(id), id).limit(per_class) for kind in (0, 1)]
@@ -270,49 +266,84 @@ def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 6000, id: st
 
     # The sample is bounded, so one task trains on it and the driver gets the model only.
     found = sample.coalesce(1).mapInPandas(fitted, "model binary").first()
-    if not found:
-        return train([], np.zeros(0, dtype=np.int64))
-    model = pickle.loads(found["model"])
-    if model.output.any():
-        others = labels.join(F.broadcast(chosen.select(id)), id, "left_anti")
-        total = labels.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
-        model.thresholds = thresholds(label_counts(others, documents, model, id, text), total["clean"], total["toxic"])
-    return model
+    model = pickle.loads(found["model"]) if found else train([], np.zeros(0, dtype=np.int64))
+    total = labels.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    return model, Labels(labels.join(F.broadcast(chosen.select(id)), id, "left_anti"), total["clean"], total["toxic"])
 
 
-def label_counts(labels: DataFrame, documents: DataFrame, model: Model, id: str, text: str) -> pd.DataFrame:
-    """How many ``clean`` and ``toxic`` documents lie at each ``step`` of the
-    logit in each ``language``. There are few steps, however many documents."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _placed(text: Column, model: Model) -> Column:
+    """``logit`` and ``language`` number of a text; a null text is an empty one."""
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(shared.value)
+    packed = pickle.dumps(model)
+
+    @F.pandas_udf("logit double, language int")
+    def placed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(pickle.loads(packed))
         for batch in batches:
-            if len(batch):
-                logits, languages = scorer.logits(batch["text"].fillna("").tolist())
-                steps = np.round(np.clip(logits, -500, 500) * STEPS).astype(np.int64)
-                yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "language": languages, "step": steps})
-
-    given = documents.select(id, text).join(labels, id)
-    given = given.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    schema = f"id {given.schema['id'].dataType.simpleString()}, toxic int, language int, step long"
+            found = scorer.logits(batch.fillna("").tolist()) if len(batch) else ([], [])
+            yield pd.DataFrame(dict(zip(("logit", "language"), found))).astype({"logit": "float64", "language": "int32"})
+
+    return placed(text)
+
+
+def _thresholds(placed: DataFrame, labels: Labels, id: str) -> np.ndarray:
+    """Each language's threshold. ``placed`` has the ids and places of all
+    documents; only those and the labels are joined, never texts."""
+    step = F.round(F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("place.logit"))) * STEPS).cast("long")
+    given = placed.select(id, F.col("place.language").alias("language"), step.alias("step")).join(labels.others, id)
     # Rows of the same id count once.
-    once = given.mapInPandas(placed, schema).groupBy("id").agg(F.min(F.struct("language", "step", "toxic")).alias("at")).select("at.*")
+    once = given.groupBy(id).agg(F.min(F.struct("language", "step", "toxic")).alias("at")).select("at.*")
     counts = once.groupBy("language", "step").agg(
         F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")
     )
-    return pd.DataFrame([r.asDict() for r in counts.collect()], columns=["language", "step", "clean", "toxic"]).astype("int64")
+    # There are few steps, however many documents.
+    counts = pd.DataFrame([r.asDict() for r in counts.collect()], columns=["language", "step", "clean", "toxic"]).astype("int64")
+    return thresholds(counts, labels.clean, labels.toxic)
+
+
+def _with_score(placed: DataFrame, columns: Sequence[str], model: Model, output: str) -> DataFrame:
+    """Some ``columns`` of each ``row`` and its probability, moved so that each
+    language's threshold lies at TOXIC_SCORE."""
+    level = float(np.log(TOXIC_SCORE / (1 - TOXIC_SCORE)))
+    own = F.element_at(F.array(*[F.lit(float(t)) for t in model.thresholds]), F.col("place.language") + 1)
+    away = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), own - F.col("place.logit") - level))
+    kept = [F.col("row")[c].alias(c) for c in columns if c != output]
+    return placed.select(*kept, (1 / (1 + F.exp(away))).alias(output))
+
+
+def fit(labelled: DataFrame, documents: DataFrame, per_class: int = 6000, id: str = "doc_id", text: str = "text") -> Model:
+    """Train on at most ``per_class`` documents of each label and set the
+    thresholds on all others that have one.
+
+    ``labelled`` has the ids and ``toxic`` (1 or 0; rows without either are
+    ignored). The sample is the same at every run: ids in the order of their
+    hash. With labels of one kind only, or none, the model gives every text
+    the same score."""
+    model, labels = _trained(labelled, documents, per_class, id, text)
+    if model.output.any():
+        model.thresholds = _thresholds(documents.select(id, _placed(F.col(text), model).alias("place")), labels, id)
+    return model
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", output: str = "score") -> DataFrame:
     """Add the toxicity of every whole text, from 0 to 1; TOXIC_SCORE and
     above mean toxic. Only the text counts; a null text scores as an empty one."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(shared.value)
-        for batch in batches:
-            yield pd.Series(scorer.scores(batch.fillna("").tolist()) if len(batch) else [], dtype="float64")
-
-    return documents.withColumn(output, scored(F.col(text)))
+    placed = documents.select(F.struct("*").alias("row"), _placed(F.col(text), model).alias("place"))
+    return _with_score(placed, documents.columns, model, output)
+
+
+def fit_and_score(
+    labelled: DataFrame, documents: DataFrame, keep: Sequence[str] | None = None, per_class: int = 6000,
+    id: str = "doc_id", text: str = "text", output: str = "score",
+) -> DataFrame:
+    """``fit`` on some documents and ``score`` all of them, each text once.
+
+    Returns the columns ``keep`` of the documents (all by default) and their
+    score. These are held in the checkpoint folder until the thresholds are known."""
+    model, labels = _trained(labelled, documents, per_class, id, text)
+    keep = keep or documents.columns
+    rows = documents.select(F.struct(*keep).alias("row"), F.col(id).alias("id"), _placed(F.col(text), model).alias("place"))
+    rows = rows.checkpoint()
+    if model.output.any():
+        model.thresholds = _thresholds(rows.select(F.col("id").alias(id), "place"), labels, id)
+    return _with_score(rows, keep, model, output)

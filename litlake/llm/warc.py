@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 1 << 30
 #: Bytes between two records that are read over rather than skipped, and those of one read.
 GAP, READ = 1 << 16, 1 << 22
+#: Bytes of records that one task reads at most.
+TASK_BYTES = 1 << 27
 #: Parts into which the copies of one payload are dealt.
 PARTS = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -168,4 +170,8 @@ def read_records(chosen: DataFrame, folder: str) -> DataFrame:
 
     schema = "id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
     order = ["archive", "offset"]
-    return chosen.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(read, schema)
+    places = chosen.select(*order, "length")
+    # Index rows are tiny whatever they stand for, so the number of tasks is set by the records' size.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
+    return places.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(read, schema)

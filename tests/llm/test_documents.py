@@ -143,6 +143,23 @@ def test_mix_meets_targets(documents, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mix_shares_five_to_two_to_one(spark):
+    rows = [(i, "word " * 50, s) for i, s in enumerate(["a"] * 100 + ["b"] * 100 + ["c"] * 100 + [None] * 100)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block=16)
+    targets = {r.doc_id // 100: r.target for r in mixed.collect()}
+    # The sources weigh 5, 2, 1 and 5 again, and share all 20,000 words.
+    assert [round(targets[i] * 13 / 20_000, 6) for i in range(4)] == [5, 2, 1, 5]
+
+
+def test_slots_of_a_mix_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SEGMENT", 100)
+    sources = spark.createDataFrame([(0, 4000, 6000, 0, 9000), (1, 3000, 3000, 6000, 9000)], "number int, blocks long, slots long, first long, all_slots long")
+    slots = mixing.mix_slots(sources, 64, 1).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in slots.groupBy("task").count().collect()]
+    assert sum(per_task) == slots.select("shard", "place").distinct().count() == 9000
+    assert len(per_task) > 4 and max(per_task) < 4000
+
+
 def test_mixed_documents_hold_the_taken_words(documents, nothing):
     planned = sum(r.taken for r in mixing.mix(documents, block=16).collect())
     mixed = mixing.mixed_documents(documents, block=16)
@@ -178,6 +195,24 @@ def test_packing_places_every_word_once(documents, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+@pytest.mark.parametrize("load", [3, 5000])
+def test_packing_texts_without_words(spark, load):
+    rows = [(1, "a b c"), (2, ""), (3, None), (4, " \n")]
+    for given in (rows, rows[1:]):
+        found = packing.pack(spark.createDataFrame(given, "doc_id long, text string").coalesce(1), load=load).collect()
+        assert [(r.doc_id, r.piece, r.n_words) for r in found] == [(i, t or "", len((t or "").split())) for i, t in given]
+        assert all(r.length == packing.LENGTHS[0] for r in found)
+
+
+def test_pieces_go_where_they_fit_best_and_cost_least():
+    place, lengths = packing.best_fit([100, 90, 38, 20, 0], (64, 128))
+    # 38 words fit beside 90 only, and 20 leave the least room beside 100.
+    assert place[:4] == [place[0], place[1], place[1], place[0]] and place[0] != place[1] and lengths == [128, 128]
+    # A single short piece pays for no more length than it needs, many fill the longest.
+    assert packing.best_length(5, [], (8, 64, 128)) == 8
+    assert packing.best_length(60, [4] * 17, (64, 128)) == 128
+
+
 def test_packed_pieces_joined_are_the_unchanged_text(documents):
     pieces = defaultdict(dict)
     for r in packing.pack(documents, lengths=(8, 64), load=5000).collect():

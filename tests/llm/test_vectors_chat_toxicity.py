@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import inspect
+import hashlib
 import random
 
 import numpy as np
@@ -78,6 +78,13 @@ def test_formatting_can_be_read_back(spark):
         own = [(r or "", x or "") for c, _, r, x in turns if c == conversation]
         assert [(t.role, t.text) for t in found] == own
         assert learnt == "".join(x for r, x in own if r == "assistant")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    sizes = {r.conv_id: len(r.formatted) for r in rendered.collect()}
+    for r in chat.formatted_digests(given).collect():
+        own = [(role or "", x or "") for c, _, role, x in turns if c == r.conv_id]
+        learnt = "".join(x for role, x in own if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(own), digest("".join(f"{role}\n{x}\n" for role, x in own)))
+        assert (r.loss_chars, r.loss_sha256, r.formatted_chars) == (len(learnt), digest(learnt), sizes[r.conv_id])
     assert chat.formatted_digests(given.where("false")).count() == 0
 
 
@@ -116,5 +123,13 @@ def test_toxicity_thresholds_count_all_labels_not_trained_on(spark):
     assert sum(not r.toxic for r in called) <= 200 / 2
 
 
-def test_toxicity_sample_size():
-    assert inspect.signature(toxicity.fit).parameters["per_class"].default == 6000
+def test_fitting_and_scoring_in_one_pass(spark):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices(["one", "two", "insult"], [5, 5, i % 2], k=20)) for i in range(600)]  # made up
+    table = spark.createDataFrame([(i, t, i % 2, "own", 1) for i, t in enumerate(texts)], "doc_id long, text string, toxic int, place string, row int")
+    model = toxicity.fit(table.select("doc_id", "toxic"), table.select("doc_id", "text"), per_class=100)
+    expected = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    scored = toxicity.fit_and_score(table.select("doc_id", "toxic"), table, per_class=100)
+    assert scored.columns == [*table.columns, "score"]
+    assert {r.doc_id: r.score for r in scored.collect()} == expected and scored.where("place = 'own' and row = 1").count() == 600
+    assert toxicity.fit_and_score(table.select("doc_id", "toxic"), table, ["doc_id"]).columns == ["doc_id", "score"]
