@@ -17,7 +17,7 @@ from litlake.session import checkpoint_root, new_run_id
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the folder's labelled
     documents, calls toxic."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, sf_dir), output="_toxicity")
+    scored = toxicity.fit_and_score(queries.open_labels(spark, sf_dir), docs, output="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.TOXIC_SCORE).drop("_toxicity")
 
 
