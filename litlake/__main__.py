@@ -13,8 +13,8 @@ import inspect
 import sys
 
 from litlake import jobs
-from litlake.plans import named, publish, quality, silver
-from litlake.session import build_session, lake_root
+from litlake.plans import lake_run, named, publish, quality
+from litlake.session import build_session, lake_root, new_run_id
 
 
 def available_jobs() -> dict:
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
                         help="for named_query: the saved query to run, or 'all' (default)")
     parser.add_argument("--list", action="store_true", help="for named_query: list the saved queries and exit")
     parser.add_argument("--fail-on-block", action="store_true",
-                        help="for silver_quality_gate and silver_staged_publish: fail when a blocking rule fails")
+                        help="for silver_quality_gate, silver_staged_publish and lake_run: fail when a blocking rule fails")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, driver_memory=args.driver_memory)
@@ -46,18 +46,26 @@ def main(argv: list[str] | None = None) -> int:
         if args.list:
             named.list_queries(spark).show(truncate=False)
             return 0
-        if args.query not in named.REGISTRY:
-            print(f"unknown saved query {args.query!r}; known: {', '.join(named.REGISTRY)}", file=sys.stderr)
+        known = named.saved_queries()
+        if args.query not in known:
+            print(f"unknown saved query {args.query!r}; known: {', '.join(known)}", file=sys.stderr)
             return 2
-        bronze = {n: spark.read.parquet(f"{args.raw.rstrip('/')}/{n}.parquet") for n in publish.BRONZE_INPUTS}
-        result = named.run_saved(spark, silver.build_silver(spark, bronze), args.query, f"{lake_root(spark)}/exports")
-        result.show(truncate=False)
+        jobs.silver_build(spark, args.raw)
+        jobs.query_published(spark, args.query).show(truncate=False)
         return 0
-    if args.fail_on_block and args.job in ("silver_quality_gate", "silver_staged_publish"):
+    if args.fail_on_block and args.job == "lake_run":
+        try:
+            result = lake_run.run_lake(spark, args.raw, lake_root(spark))
+        except quality.QualityGateError as err:
+            err.rows.show(args.show, truncate=False)
+            print(f"blocked: {err}", file=sys.stderr)
+            return 2
+    elif args.fail_on_block and args.job in ("silver_quality_gate", "silver_staged_publish"):
         bronze = {n: spark.read.parquet(f"{args.raw.rstrip('/')}/{n}.parquet") for n in publish.BRONZE_INPUTS}
         try:
             if args.job == "silver_quality_gate":
-                result = quality.run_gate(spark, silver.build_silver(spark, bronze), bronze,
+                written = publish.written_silver(spark, bronze, f"{lake_root(spark)}/silver_runs/{new_run_id()}")
+                result = quality.run_gate(spark, written, bronze,
                                           f"{lake_root(spark)}/reports", raise_on_block=True)
             else:
                 result = publish.staged_publish(spark, bronze, lake_root(spark), raise_on_block=True)

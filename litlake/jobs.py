@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from litlake import schemas
 from litlake.config import DEFAULT
-from litlake.plans import analytics, audits, corrections, expectations, gold, models, named, profiling, publish, quality, scorecard, silver
+from litlake.plans import analytics, audits, corrections, expectations, gold, groups, models, named, profiling, publish, quality, scorecard, silver
+from litlake.plans import lake_run as lake
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
 from litlake.sources.lake import point_table, write_snapshot
@@ -37,14 +38,12 @@ def _indicator(spark, root, *years: int):
     return silver.fact_indicator_municipality(raw.where(F.col("ano").isin(*years)) if years else raw)
 
 
-def _students(spark, root, year: int | None = None):
-    """Conformed students; with ``year``, the raw year filter is applied
+def _students(spark, root, *years: int):
+    """Conformed students; with ``years``, the raw year filter is applied
     before conforming so it reaches the Parquet scan (row-group skipping,
     partition pruning) instead of sitting on the conformed cast."""
     raw = _read(spark, root, "alunos")
-    if year is not None:
-        raw = raw.where(F.col("ano") == year)
-    return silver.fact_student(raw)
+    return silver.fact_student(raw.where(F.col("ano").isin(*years)) if years else raw)
 
 
 def _history(spark, root):
@@ -243,7 +242,7 @@ def target_vs_result_national(spark: SparkSession, root: str) -> DataFrame:
 
 def student_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Students per pair of states in 2023 and 2024."""
-    return audits.student_transitions(_students(spark, root))
+    return audits.student_transitions(_students(spark, root, 2023, 2024), 2023, 2024)
 
 
 def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -420,6 +419,16 @@ def target_risk(spark: SparkSession, root: str) -> DataFrame:
     return models.miss_risk(_comparison(spark, root, 2024), _prior_features(spark, root), 2024)
 
 
+def vulnerability_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities grouped by educational profile."""
+    return groups.vulnerability_groups(ml_features(spark, root))
+
+
+def intervention_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities by their risk of missing the 2025 target and their size."""
+    return models.intervention_priority(ml_features(spark, root), _targets(spark, root))
+
+
 # ---- Lake jobs: landing, catalog, Silver, quality, exports -------------------------
 
 def _run_folder(spark: SparkSession, kind: str) -> tuple[str, str]:
@@ -431,6 +440,11 @@ def _bronze_inputs(spark, root):
     return {n: _read(spark, root, n) for n in publish.BRONZE_INPUTS}
 
 
+def _written_silver(spark, bronze_tables):
+    _, folder = _run_folder(spark, "silver_runs")
+    return publish.written_silver(spark, bronze_tables, folder)
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the seven raw tables unchanged in Bronze and count their rows."""
     return bronze.ingest(spark, root, f"{lake_root(spark)}/bronze")
@@ -472,13 +486,19 @@ def gate_published(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 def query_published(spark: SparkSession, name: str = "all") -> DataFrame:
     """Run saved queries on the published Silver tables."""
-    return named.run_saved(spark, read_catalog_tables(spark, "silver", schemas.SILVER), name, f"{lake_root(spark)}/exports")
+    return named.run_saved(spark, name, f"{lake_root(spark)}/exports")
+
+
+def lake_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run all layers of the lake once. A blocked run is reported with its
+    failed rules; ``plans.lake_run.run_lake`` fails it instead."""
+    return lake.run_lake(spark, root, lake_root(spark), raise_on_block=False)
 
 
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Write the Gold consumption tables derived from Silver built from the
     raw tables; rows per table."""
-    built = silver.build_silver(spark, _bronze_inputs(spark, root))
+    built = _written_silver(spark, _bronze_inputs(spark, root))
     return gold.build_gold(spark, built, f"{lake_root(spark)}/gold")
 
 
@@ -490,19 +510,19 @@ def silver_staged_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate the eight rules on Silver built from the raw tables and save
-    the report. Returns the rule table; ``quality.run_gate`` with
-    ``raise_on_block=True`` fails the run instead."""
+    """Build and write Silver from the raw tables, evaluate the eight rules on
+    what was written and save the report. Returns the rule table;
+    ``quality.run_gate`` with ``raise_on_block=True`` fails the run instead."""
     bronze_tables = _bronze_inputs(spark, root)
-    built = silver.build_silver(spark, bronze_tables)
+    built = _written_silver(spark, bronze_tables)
     return quality.run_gate(spark, built, bronze_tables, f"{lake_root(spark)}/reports", raise_on_block=False)
 
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Expected and observed values of all Bronze expectations and Silver
-    rules, saved as a report as well."""
+    """Expected and observed values of all Bronze expectations and of the rules
+    on Silver as written, saved as a report as well."""
     bronze_tables = _bronze_inputs(spark, root)
-    built = silver.build_silver(spark, bronze_tables)
+    built = _written_silver(spark, bronze_tables)
     return scorecard.run_scorecard(spark, built, bronze_tables, f"{lake_root(spark)}/reports")
 
 
@@ -514,9 +534,10 @@ def bronze_expectations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def named_query(spark: SparkSession, root: str) -> DataFrame:
-    """Run every saved query against Silver and save each as CSV."""
-    built = silver.build_silver(spark, _bronze_inputs(spark, root))
-    return named.run_saved(spark, built, "all", f"{lake_root(spark)}/exports")
+    """Build and publish Silver once, run every saved query on it and save
+    each result as CSV."""
+    silver_build(spark, root)
+    return query_published(spark)
 
 
 def corrections_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,24 @@ def share_of_total(df: DataFrame, count_column: str, share_column: str) -> DataF
     window puts all rows in one partition."""
     total = F.sum(F.col(count_column)).over(Window.partitionBy())
     return df.withColumn(share_column, F.lit(100.0) * F.col(count_column) / total)
+
+
+def global_rank(df: DataFrame, order: list[Column], output: str) -> DataFrame:
+    """Number all rows from 1 by ``order``, which must leave no ties.
+
+    Rows are range-partitioned and sorted within partitions, so a row's number
+    is its place there plus the rows of the partitions before; no task sees them
+    all. The checkpoint keeps the partitions as they are."""
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    placed = sorted_rows.withColumn("_place", F.monotonically_increasing_id())
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("rows")).orderBy("_part").collect()
+    if not counts:
+        return df.withColumn(output, F.lit(None).cast("int"))
+    before, starts = 0, []
+    for r in counts:
+        starts += [F.lit(r["_part"]), F.lit(before)]
+        before += r["rows"]
+    start = F.element_at(F.create_map(*starts), part)
+    number = start + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.withColumn(output, number.cast("int")).drop("_place")

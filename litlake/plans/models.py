@@ -20,6 +20,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlake.operators.ranking import global_rank
+
 TEST_SUFFIXES = ("0", "1")
 
 
@@ -113,3 +115,37 @@ def miss_risk(comparison: DataFrame, features: DataFrame, year: int = 2024) -> D
         featuresCol="features", labelCol="label", family="binomial", link="logit", regParam=0.01, maxIter=25)]).fit(train)
     scored = model.transform(data.where(is_test()))
     return scored.select("id_municipio", "atingiu_meta", F.col("prediction").alias("risco"))
+
+
+def intervention_priority(features: DataFrame, resolved_targets: DataFrame, year: int = 2024, network: str = "3") -> DataFrame:
+    """Municipalities of a year by their risk of missing the next year's
+    target, times the size of their network.
+
+    The model learns from the year before: who missed this year's target, told
+    by the rate known then and its distance from that target. It is applied to
+    this year's rates and the next target. Where nobody or everybody missed, all
+    have the same risk. Municipalities without a rate or target have none, and
+    no ``posicao``."""
+    target = resolved_targets.where(
+        (F.col("nivel_territorial") == "municipio") & (F.col("rede_codigo") == network) & (F.col("ano_meta") == year + 1)
+    ).select(F.col("id_municipio").alias("_id"), F.col("meta_alfabetizacao").alias("meta"))
+    now = features.where(F.col("ano") == year).drop("meta").join(target, F.col("id_municipio").eqNullSafe(F.col("_id")), "left")
+    now = now.select("id_municipio", "sigla_uf", "taxa", "meta", "alunos").withColumn("folga", F.col("meta") - F.col("taxa")).checkpoint()
+    missed = (F.col("taxa") < F.col("meta")).cast("double")
+    past = features.where((F.col("ano") == year) & missed.isNotNull() & F.col("taxa_anterior").isNotNull()).select(
+        missed.alias("label"), F.col("taxa_anterior").alias("taxa"), (F.col("meta") - F.col("taxa_anterior")).alias("folga")).checkpoint()
+    seen = past.agg(F.avg("label").alias("share")).first()["share"]
+    inputs = VectorAssembler(inputCols=["taxa", "folga"], outputCol="_raw")
+    known = now.where("folga is not null")
+    if seen is None or seen in (0.0, 1.0):
+        scored = known.withColumn("risco", F.lit(0.5 if seen is None else seen))
+    else:
+        model = Pipeline(stages=[inputs, StandardScaler(inputCol="_raw", outputCol="features", withMean=True), GeneralizedLinearRegression(
+            featuresCol="features", labelCol="label", family="binomial", link="logit", regParam=0.01, maxIter=25)]).fit(past)
+        scored = model.transform(known).withColumn("risco", F.col("prediction"))
+    scored = scored.select("id_municipio", "sigla_uf", "taxa", "meta", "alunos", "risco", (F.col("risco") * F.col("alunos")).alias("prioridade"))
+    ranked = global_rank(scored, [F.col("prioridade").desc(), F.col("id_municipio").asc()], "posicao")
+    every = ranked.unionByName(now.where("folga is null").drop("folga"), allowMissingColumns=True)
+    return every.select(
+        "id_municipio", "sigla_uf", F.col("taxa").alias(f"taxa_{year}"), F.col("meta").alias(f"meta_{year + 1}"), "alunos", "risco", "prioridade", "posicao"
+    )

@@ -75,6 +75,15 @@ def write_silver(
     return paths, rows
 
 
+def written_silver(
+    spark: SparkSession, bronze: dict[str, DataFrame], run_root: str, config: LiteracyConfig = DEFAULT
+) -> dict[str, DataFrame]:
+    """Build Silver once into a run folder and return the tables as written,
+    for work that reads several of them or judges them."""
+    paths, _ = write_silver(spark, bronze, run_root, config)
+    return {name: read_silver(spark, path, name) for name, path in paths.items()}
+
+
 def _bronze_counts(bronze: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     counted = None
     for name in BRONZE_INPUTS:

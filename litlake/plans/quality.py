@@ -48,7 +48,12 @@ GATE_SCHEMA = StructType([
 
 
 class QualityGateError(RuntimeError):
-    """Raised after the report is saved when a blocking rule failed."""
+    """Raised after the report is saved when a blocking rule failed. ``rows``
+    has what the run would have returned, where it returns more than rules."""
+
+    def __init__(self, message: str, rows: DataFrame | None = None):
+        super().__init__(message)
+        self.rows = rows
 
 
 def _rule(df: DataFrame, rule_id: str, passed) -> DataFrame:

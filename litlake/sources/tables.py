@@ -127,11 +127,17 @@ def read_first_available(
 
 def stream_table(spark: SparkSession, root: str, name: str, layout: str = "file", max_files: int | None = None) -> DataFrame:
     """An unbounded stream over the files of one table, with the table's
-    declared schema (streams never infer)."""
+    declared schema (streams never infer).
+
+    Of a table that is landed in snapshots, each snapshot's files are streamed
+    once, in the order in which they were written. A table that is landed whole
+    again therefore comes again whole."""
     reader = spark.readStream.schema(schemas.BRONZE[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name, layout)
+    if latest_snapshot(spark, path):
+        reader = reader.option("recursiveFileLookup", True)
     if is_folder(spark, path):
         return reader.parquet(path)
     # A stream watches folders: for a table that is one file, its parent,

@@ -8,9 +8,11 @@ from tests.conftest import folder as folder_path
 import math
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from litlake import jobs
+from litlake.plans import groups
 
 
 def test_quartiles_within_rank_and_value_error(spark, data_dir):
@@ -70,3 +72,34 @@ def test_miss_risk_ranks_held_out_municipalities(spark, data_dir):
     met = [r.risco for r in scored if r.atingiu_meta is True]
     auc = sum((a > b) + 0.5 * (a == b) for a in missed for b in met) / (len(missed) * len(met))
     assert auc >= 0.65
+
+
+def test_groups_are_compact_and_the_same_at_any_partitioning(spark, data_dir):
+    features = jobs.ml_features(spark, f"{data_dir}/sf0.1").checkpoint()
+    found = groups.vulnerability_groups(features).collect()
+    again = groups.vulnerability_groups(features.repartition(13, "sigla_uf")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, again), key=repr)
+    assert len(found) == features.where("ano = 2024").count()
+    profile = np.array([[r.taxa, r.taxa_anterior, r.pct_proximo_abaixo] for r in found if r.grupo], dtype=float)
+    assert len(profile) == sum(None not in tuple(r)[2:5] for r in found) >= 200
+    own = np.array([r.grupo for r in found if r.grupo])
+    scaled = (profile - profile.mean(axis=0)) / profile.std(axis=0)
+    means = np.array([scaled[own == g].mean(axis=0) for g in range(1, 6)])
+    away = ((scaled[:, None] - means) ** 2).sum(axis=2)
+    assert (away.argmin(axis=1) + 1 == own).mean() >= 0.98
+    assert away[np.arange(len(own)), own - 1].sum() <= 0.25 * (scaled**2).sum()
+    assert (np.diff([profile[own == g, 0].mean() for g in range(1, 6)]) > 0).all()
+    few = features.where("ano = 2024").limit(2)
+    assert groups.vulnerability_groups(few).count() == 2 and groups.vulnerability_groups(few.where("false")).count() == 0
+
+
+def test_priority_follows_risk_and_size(spark, data_dir):
+    rows = jobs.intervention_priority(spark, f"{data_dir}/sf0.1").collect()
+    scored = [r for r in rows if r.risco is not None]
+    assert {r.id_municipio for r in scored} == {r.id_municipio for r in rows if None not in (r.taxa_2024, r.meta_2025)}
+    assert all(0 <= r.risco <= 1 and r.prioridade == r.risco * r.alunos for r in scored)
+    ranked = sorted(scored, key=lambda r: (-r.prioridade, r.id_municipio))
+    assert [r.posicao for r in ranked] == list(range(1, len(scored) + 1))
+    missed = [r.risco for r in scored if r.taxa_2024 < r.meta_2025]
+    met = [r.risco for r in scored if r.taxa_2024 >= r.meta_2025]
+    assert sum((a > b) + 0.5 * (a == b) for a in missed for b in met) / (len(missed) * len(met)) >= 0.75

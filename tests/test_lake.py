@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from litlake import jobs, schemas
-from litlake.plans import named, publish, quality, silver
+from litlake.plans import lake_run, named, publish, quality, silver
 from litlake.sources import bronze, catalog, lake
 from litlake.sources.lake import table_location
+from tests.conftest import assert_same_rows
 from tests.conftest import folder as folder_path
 
 RAW6 = ["municipios", "alfabetizacao", "alunos", "metas_municipios", "metas_uf", "metas_brasil"]
@@ -125,15 +126,47 @@ def test_staged_publish_blocks_and_keeps_published(spark, data_dir, scratch):
 
 
 def test_saved_queries_export_csv(spark, data_dir, scratch):
-    built = silver.build_silver(spark, raw(spark, f"{data_dir}/sf0.01"))
-    runs = {r.consulta: r.linhas for r in named.run_saved(spark, built, "all", scratch).collect()}
-    assert list(runs) == list(named.REGISTRY)
+    publish.build_and_write(spark, raw(spark, f"{data_dir}/sf0.01"), f"{scratch}/silver")
+    runs = {r.consulta: r.linhas for r in named.run_saved(spark, "all", scratch).collect()}
+    assert list(runs) == list(named.saved_queries())
+    for name, query in named.saved_queries().items():  # the SQL and the report of the same name agree
+        report = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+        assert_same_rows(spark.sql(query.text).collect(), report.collect(), report.columns)
     folder = [p for p in os.listdir(scratch) if p.startswith("furthest_from_target_")][0]
     saved = spark.read.option("header", True).csv(f"{scratch}/{folder}")
     assert saved.count() == runs["furthest_from_target"] == 30
     assert saved.columns == ["id_municipio", "sigla_uf", "regiao", "taxa_realizada", "meta", "distancia"]
     with pytest.raises(KeyError):
-        named.run_saved(spark, built, "no_such_query", scratch)
+        named.run_saved(spark, "no_such_query", scratch)
+
+
+def test_a_run_over_all_layers(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    os.makedirs(f"{scratch}/saved")
+    with open(f"{scratch}/saved/by_network.sql", "w") as file:
+        file.write("-- Linhas por rede\nSELECT rede_codigo, count(*) AS n FROM silver.fato_aluno GROUP BY ALL")
+    with pytest.raises(quality.QualityGateError, match="Q2") as blocked:
+        lake_run.run_lake(spark, root, scratch, queries=f"{scratch}/saved")
+    rows = {(r.etapa, r.item): (r.linhas, r.aprovado) for r in blocked.value.rows.collect()}
+    assert len(rows) == 7 + 8 + 8 + 1 and rows["consulta", "by_network"][0] > 0
+    assert rows["bronze", "municipios"] == rows["silver", "fato_indicador_municipio"] == (spark.read.parquet(f"{root}/municipios.parquet").count(), None)
+    assert rows["qualidade", "Q8"] == (None, True)
+    assert len([name for name in os.listdir(f"{scratch}/reports") if name.endswith(".md")]) == 1
+
+
+def test_rules_judge_silver_as_written(spark, data_dir, monkeypatch):
+    """One row is lost between building and writing, which only a count of the
+    written table can show."""
+    put = publish.write_snapshot
+
+    def losing(df, path, *args, **kwargs):
+        return put(df.limit(df.count() - 1) if path.endswith("fato_indicador_municipio") else df, path, *args, **kwargs)
+
+    whole = {r.id: r.aprovado for r in jobs.silver_quality_gate(spark, f"{data_dir}/sf0.001").collect()}
+    monkeypatch.setattr(publish, "write_snapshot", losing)
+    assert whole["Q8"] and not {r.id: r.aprovado for r in jobs.silver_quality_gate(spark, f"{data_dir}/sf0.001").collect()}["Q8"]
+    volume = jobs.quality_scorecard(spark, f"{data_dir}/sf0.001").where("regra = 'Q8'").first()
+    assert volume.observado == volume.esperado - 1 and not volume.aprovado
 
 
 def test_preview_rows_are_input_rows(spark, data_dir):
