@@ -23,6 +23,7 @@ from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
 from litlake.sources.lake import point_table, write_snapshot
 from litlake.sources.tables import read_catalog_tables, read_first_available, read_table, read_tables
+from litlake.streaming import attainment as stream_attainment
 from litlake.streaming import corrections as stream_corrections
 from litlake.streaming import students as stream_students
 
@@ -590,6 +591,14 @@ def stream_corrections_daily(spark: SparkSession, root: str) -> DataFrame:
     return stream_corrections.daily_counts(spark, folders)
 
 
+def stream_attainment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the corrections feed into the list of municipal results whose
+    target verdict changed, and write the list as a table."""
+    folders = stream_attainment.AttainmentFolders(_stream_folder(spark, "mudancas_meta", root))
+    stream_attainment.run_attainment_stream(spark, root, root, folders)
+    return _replaced(spark, stream_attainment.current_changes(spark, folders), "mudancas_meta")
+
+
 def stream_student_rates(spark: SparkSession, root: str) -> DataFrame:
     """Stream student files into running counts and weighted rates."""
     folders = stream_students.StudentRateFolders(_stream_folder(spark, "alunos", root))

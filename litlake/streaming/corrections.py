@@ -5,8 +5,8 @@ later arrival time occur, and events can be late. Each micro-batch keeps,
 per event id, the copy with the earliest arrival, drops ids landed by
 earlier batches, and writes the new events and their per-day partial counts
 as that batch's output. Landed ids are kept apart in ranges, and a batch
-reads only the ranges its own ids fall in, so its cost does not grow with
-the history. Nothing is dropped for lateness, landed rows are never
+reads only the ranges its own ids fall in, from folders that are merged now and
+then, so its cost hardly grows with the history. Nothing is dropped for lateness, landed rows are never
 rewritten, and a restart from the checkpoint replays at most the last batch,
 whose output is then recognised and skipped.
 
@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from litlake import schemas
 from litlake.sources.tables import stream_table
 from litlake.sources.tables import list_folders
-from litlake.streaming.sinks import BATCH_COLUMN, batch_paths, read_batches, read_paths, write_batch
+from litlake.streaming.sinks import BATCH_COLUMN, history_paths, read_batches, read_paths, write_batch, write_history
 
 #: Event ids that share a folder of landed ids.
 ID_RANGE = 100_000
@@ -80,7 +80,7 @@ def daily_partials(events: DataFrame) -> DataFrame:
 def landed_ids(spark: SparkSession, folder: str, ranges: list[int], before: int) -> DataFrame:
     """Ids landed by batches before one, from the folders of some id ranges only."""
     wanted = {f"{RANGE_COLUMN}={r}" for r in ranges}
-    paths = [f"{path}/{name}" for path in batch_paths(spark, folder, before=before).values()
+    paths = [f"{path}/{name}" for path in history_paths(spark, folder, before)
              for name in list_folders(spark, path) if name in wanted]
     return read_paths(spark, paths, StructType().add("id_evento", LongType())).select("id_evento")
 
@@ -94,7 +94,8 @@ def _process(folders: CorrectionsFolders):
         new = earliest_copies(batch).join(known, "id_evento", "left_anti").select(*EVENT_COLUMNS).persist()
         try:
             write_batch(new, folders.landed, batch_id)
-            write_batch(new.select("id_evento", id_range.alias(RANGE_COLUMN)), folders.ids, batch_id, [RANGE_COLUMN])
+            ids = new.select("id_evento", id_range.alias(RANGE_COLUMN))
+            write_history(ids, folders.ids, batch_id, ids.schema, lambda rows: rows, [RANGE_COLUMN])
             write_batch(daily_partials(new), folders.daily, batch_id)
         finally:
             new.unpersist()

@@ -5,10 +5,15 @@ counts as written only once Spark's commit marker stands in it. A replayed
 batch that finds a complete copy writes nothing; what a crashed attempt left
 behind has no marker and is never read. So the output holds every batch
 exactly once, on file systems without atomic moves as well.
+
+What later batches must read again can be merged in tiers, so that the folders
+a batch looks into grow with the logarithm of their number only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -18,6 +23,8 @@ from litlake.sources.lake import write_snapshot
 from litlake.sources.tables import latest_snapshot, list_folders
 
 BATCH_COLUMN = "lote"
+#: Batches that are merged into one folder, and such folders into one again.
+MERGE = 20
 
 
 def _batch_folder(folder: str, batch_id: int) -> str:
@@ -56,3 +63,44 @@ def read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> Dat
 def read_batches(spark: SparkSession, folder: str, schema: StructType, after: int = -1) -> DataFrame:
     """All rows written so far, or those of batches after one."""
     return read_paths(spark, [*batch_paths(spark, folder, after).values()], schema)
+
+
+def _tier(folder: str, level: int) -> str:
+    return f"{folder.rstrip('/')}-{level}" if level else folder
+
+
+def history_paths(spark: SparkSession, folder: str, before: int) -> list[str]:
+    """Folders that together hold every batch before one: merged ones as far as
+    there are any, then single ones. No folder of all batches is listed."""
+    found, first, level = [], 0, 0
+    while MERGE ** (level + 1) <= before:
+        level += 1
+    while first < before:
+        end = first + MERGE**level
+        path = latest_snapshot(spark, _batch_folder(_tier(folder, level), end - 1)) if end <= before else None
+        if path:
+            found.append(path)
+        if path or not level:  # a batch may have left nothing
+            first = end
+        else:
+            level -= 1
+    return found
+
+
+def write_history(
+    df: DataFrame, folder: str, batch_id: int, schema: StructType, reduce: Callable[[DataFrame], DataFrame],
+    partition_by: list[str] | None = None,
+) -> None:
+    """Write one batch's rows for later batches to read, and merge the last
+    MERGE folders of a tier when they are full. ``reduce`` drops rows that
+    others of the same folders replace; it sees each row's batch."""
+    spark = df.sparkSession
+    write_batch(df, folder, batch_id, partition_by)
+    level = 1
+    while (batch_id + 1) % MERGE**level == 0:
+        step = MERGE ** (level - 1)
+        ends = range(batch_id + step - MERGE**level, batch_id + 1, step)
+        paths = [latest_snapshot(spark, _batch_folder(_tier(folder, level - 1), end)) for end in ends]
+        merged = reduce(read_paths(spark, [path for path in paths if path], schema))
+        write_batch(merged.select(*schema.fieldNames()), _tier(folder, level), batch_id, partition_by)
+        level += 1

@@ -3,6 +3,10 @@ names."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
 
 from litlake import __main__ as cli
@@ -34,3 +38,12 @@ def test_blocked_gate_fails_the_run(spark, data_dir):
     # The raw sf0.01 tables carry malformed ids and flags that contradict
     # scores, so blocking rules fail and the run ends with code 2.
     assert cli.main(["silver_quality_gate", f"{data_dir}/sf0.01", "--fail-on-block"]) == 2
+
+
+def test_a_session_without_a_checkpoint_folder_can_write(data_dir, tmp_path):
+    # An empty configuration folder keeps out what this machine sets by default.
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    env.pop("PYSPARK_SUBMIT_ARGS", None)
+    run = [sys.executable, "-m", "litlake", "rule_volume", f"{data_dir}/sf0.001", "--master", "local[2]"]
+    done = subprocess.run(run, env=env, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0 and "Q8" in done.stdout, done.stderr[-2000:]

@@ -4,12 +4,17 @@ from the checkpoint neither loses nor repeats input."""
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from litlake import jobs
+from litlake.sources import bronze
+from litlake.streaming import attainment as sa
 from litlake.streaming import corrections as sc
+from litlake.streaming import sinks
 from litlake.streaming import students as ss
 from litlake.streaming import streaming_sql
 from litlake.streaming.sinks import batch_paths, write_batch
@@ -164,3 +169,62 @@ def test_merged_student_updates_give_the_same_rates(spark, data_dir, scratch, mo
     assert [*batch_paths(spark, folders.merged)] == [1, 3]
     names, rows = one_batch_answer(data_dir, streaming_sql.STREAM_STUDENT_RATES_SQL, "sf0.001")
     assert_same_rows(ss.current_rates(spark, folders).collect(), rows, names)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attainment_changes_after_restarts(spark, data_dir, scratch, monkeypatch, folder):
+    monkeypatch.setattr(sinks, "MERGE", 3)
+    root = folder_path(data_dir, folder)
+    paths = split_table(f"{root}/retificacoes.parquet", f"{scratch}/staging", 7, arrival="recebido_em")
+    source, folders = f"{scratch}/in/retificacoes", sa.AttainmentFolders(f"{scratch}/out")
+    os.makedirs(source)
+    for i, path in enumerate(paths):
+        os.link(path, f"{source}/{os.path.basename(path)}")
+        if i in (2, 6):  # the stream is stopped and started again
+            sa.run_attainment_stream(spark, f"{scratch}/in", root, folders, layout="folder", max_files=1)
+    found = sa.current_changes(spark, folders).collect()
+    # Rows that changed are those that only one of the two whole comparisons has, but for rows of equal verdict.
+    key = lambda r: (r.id_municipio, r.ano)
+    before, after = (Counter((key(r), r.atingiu_meta, r.situacao_meta) for r in job(spark, root).collect())
+                     for job in (jobs.target_vs_result, jobs.target_vs_result_corrected))
+    assert Counter((key(r), r.atingiu_antes, r.situacao_antes) for r in found) >= before - after
+    assert Counter((key(r), r.atingiu_depois, r.situacao_depois) for r in found) >= after - before
+    assert all((r.atingiu_antes, r.situacao_antes) != (r.atingiu_depois, r.situacao_depois) for r in found)
+    if folder == "sf0.01":
+        assert found and sum((before - after).values()) == len(found)
+
+
+def test_a_verdict_that_returns_leaves_the_list(spark, data_dir, scratch):
+    row = next(r for r in jobs.target_vs_result(spark, f"{data_dir}/sf0.001").collect()
+               if r.atingiu_meta and len(r.id_municipio) == 7 and r.ano == 2024)
+    schema = sa.EVENTS
+    folders = sa.AttainmentFolders(f"{scratch}/out")
+    # Made-up corrections: the rate falls to 0, then an older message arrives, then the rate returns.
+    for n, (day, value, changed) in enumerate([(5, 0.0, True), (3, row.taxa_alfabetizacao, True), (9, row.taxa_alfabetizacao, False)]):
+        when = datetime(2025, 1, day)
+        event = (n, when, when, "orgao_federal", "retificacao", "municipios", 2024, row.id_municipio, "3", "2", "taxa_alfabetizacao", value, None)
+        spark.createDataFrame([event], schema).write.mode("append").parquet(f"{scratch}/in/retificacoes")
+        sa.run_attainment_stream(spark, f"{scratch}/in", f"{data_dir}/sf0.001", folders, layout="folder")
+        found = [r for r in sa.current_changes(spark, folders).collect()]
+        assert bool(found) == changed and all((r.taxa_depois, r.atingiu_depois) == (0.0, False) for r in found)
+
+
+def test_folders_read_per_batch_stop_growing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE", 3)
+    rows = lambda n: spark.createDataFrame([(n,)], "x int")
+    read = []
+    for n in range(28):
+        paths = sinks.history_paths(spark, f"{scratch}/h", n)
+        read.append(len(paths))
+        if n in (9, 17, 27):
+            assert sorted(r.x for r in sinks.read_paths(spark, paths, rows(0).schema).collect()) == list(range(n))
+        sinks.write_history(rows(n), f"{scratch}/h", n, rows(0).schema, lambda df: df)
+    assert max(read) <= 6 and read[27] == 1
+
+
+def test_landed_tables_can_be_streamed(spark, data_dir, scratch):
+    bronze.ingest(spark, f"{data_dir}/sf0.001", f"{scratch}/bronze", ["alunos"], database=None)
+    folders = ss.StudentRateFolders(f"{scratch}/out")
+    ss.run_student_stream(spark, f"{scratch}/bronze", folders, layout="folder")
+    counted = sum(r.alunos for r in ss.current_rates(spark, folders).collect())
+    assert counted == spark.read.parquet(f"{data_dir}/sf0.001/alunos.parquet").count() > 0
