@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from litlake import schemas
 from litlake.config import DEFAULT
-from litlake.plans import analytics, audits, corrections, expectations, gold, groups, models, named, profiling, publish, quality, scorecard, silver
+from litlake.plans import (
+    analytics, audits, corrections, expectations, gold, groups, levels, models, named, profiling, publish, quality, scorecard, silver, students, volumes,
+)
 from litlake.plans import lake_run as lake
 from litlake.session import lake_root, new_run_id
 from litlake.sources import bronze, catalog
@@ -256,6 +258,34 @@ def published_value_history(spark: SparkSession, root: str) -> DataFrame:
     return audits.published_value_history(_read(spark, root, "municipios"), _read(spark, root, "retificacoes"))
 
 
+def attainment_certainty(spark: SparkSession, root: str) -> DataFrame:
+    """Municipal rates from student tests with their margin of error, against
+    the year's target."""
+    return students.attainment_certainty(ml_features(spark, root), _students(spark, root))
+
+
+def inequality_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The spread of scores between regions, states, municipalities, schools
+    and students, per year."""
+    return students.inequality_sources(_students(spark, root))
+
+
+def student_release(spark: SparkSession, root: str) -> DataFrame:
+    """Student results pooled until no child can be recognised, written as a
+    table without student ids."""
+    return _replaced(spark, students.student_release(_students(spark, root)), "alunos_publicacao")
+
+
+def disputed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Published values on which sources contradict each other."""
+    return corrections.disputed_values(_read(spark, root, "retificacoes"))
+
+
+def level_distribution_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distribution over proficiency levels, for both years."""
+    return levels.level_distribution_estimate(_indicator(spark, root))
+
+
 # ---- Quality rules -----------------------------------------------------------
 
 def _territory(spark, root):
@@ -599,6 +629,12 @@ def stream_attainment_changes(spark: SparkSession, root: str) -> DataFrame:
     return _replaced(spark, stream_attainment.current_changes(spark, folders), "mudancas_meta")
 
 
+def volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the lake month by month and flag runs with implausible counts."""
+    published = {n: _read(spark, root, n) for n in stream_attainment.PUBLISHED}
+    return volumes.replay(spark, published, _read(spark, root, "retificacoes"), _stream_folder(spark, "volumes", root))
+
+
 def stream_student_rates(spark: SparkSession, root: str) -> DataFrame:
     """Stream student files into running counts and weighted rates."""
     folders = stream_students.StudentRateFolders(_stream_folder(spark, "alunos", root))

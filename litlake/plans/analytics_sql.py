@@ -183,3 +183,65 @@ FROM m
 LEFT JOIN ftm t ON t.id_municipio = m.id_municipio AND t.ano_meta = 2030
 LEFT JOIN states s ON s.code = substr(m.id_municipio, 1, 2)
 WHERE m.taxa_base IS NOT NULL"""
+
+ATTAINMENT_CERTAINTY_SQL = SILVER_CTES + f"""
+, features AS (SELECT DISTINCT f.id_municipio, f.ano, f.sigla_uf, t.meta_alfabetizacao AS meta FROM fim f
+               JOIN ftm t ON t.id_municipio = f.id_municipio AND t.ano_meta = f.ano
+               WHERE f.rede_codigo = '3' AND t.meta_alfabetizacao IS NOT NULL),
+sample AS (SELECT *, CASE WHEN alfabetizado THEN 100.0::DOUBLE ELSE 0 END AS y FROM fa
+           WHERE rede_codigo = '3' AND aluno_valido AND peso_aluno > 0),
+rates AS (SELECT id_municipio, ano, sum(peso_aluno * y) / sum(peso_aluno) AS taxa, sum(peso_aluno) AS peso FROM sample GROUP BY ALL),
+schools AS (SELECT s.id_municipio, s.ano, s.id_escola, sum(s.peso_aluno * (s.y - r.taxa)) AS resto
+            FROM sample s JOIN rates r USING (id_municipio, ano) GROUP BY ALL),
+errors AS (SELECT id_municipio, ano, count(*) AS escolas, sum(resto * resto) AS restos FROM schools GROUP BY ALL),
+certain AS (
+  SELECT *, CASE WHEN escolas > 1 THEN sqrt(escolas / (escolas - 1) * restos) / peso END AS erro
+  FROM features LEFT JOIN rates USING (id_municipio, ano) LEFT JOIN errors USING (id_municipio, ano)),
+bounds AS (SELECT *, round(taxa - 1.96 * erro, 6) AS inferior, round(taxa + 1.96 * erro, 6) AS superior FROM certain)
+SELECT id_municipio, ano, sigla_uf, meta, coalesce(escolas, 0)::BIGINT AS escolas, round(taxa, 6) AS taxa, round(erro, 6) AS erro_padrao,
+       inferior AS limite_inferior, superior AS limite_superior,
+       CASE WHEN superior < meta THEN 'abaixo' WHEN inferior >= meta THEN 'acima' WHEN erro IS NOT NULL THEN 'incerto' END AS veredito
+FROM bounds"""
+
+# Each level's mean is taken over the rows of its groups, from the year down.
+_NESTED = ["ano", "regiao", "sigla_uf", "id_municipio", "id_escola"]
+_MEANS = ", ".join(
+    f"sum(w * x) OVER (PARTITION BY {', '.join(_NESTED[:i + 1])}) / sum(w) OVER (PARTITION BY {', '.join(_NESTED[:i + 1])}) AS m{i}"
+    for i in range(len(_NESTED)))
+_PARTS = " UNION ALL ".join(
+    f"SELECT ano, '{name}' AS nivel, {groups} AS grupos, sum(w * ({own} - m{i}) ** 2) / sum(w) AS v FROM means GROUP BY ano"
+    for i, (name, own, groups) in enumerate([
+        *[(name, f"m{i}", f"count(DISTINCT ({', '.join(['ano', *_NESTED[1:i + 1]])}))")
+          for i, name in enumerate(["regiao", "uf", "municipio", "escola"], 1)],
+        ("aluno", "x", "count(*)")]))
+INEQUALITY_SOURCES_SQL = SILVER_CTES + f"""
+, scores AS (SELECT {', '.join(_NESTED)}, proficiencia AS x, peso_aluno AS w FROM fa
+             WHERE aluno_valido AND proficiencia IS NOT NULL AND peso_aluno > 0),
+means AS (SELECT *, {_MEANS} FROM scores), parts AS ({_PARTS})
+SELECT ano, nivel, grupos, round(v, 6) AS variancia, round({pct('v', 'sum(v) OVER (PARTITION BY ano)')}, 6) AS percentual FROM parts"""
+
+_RELEASE_KEYS = ["ano", "rede_codigo", "sigla_uf", "id_municipio", "id_escola"]
+
+
+def _release_level(level: str, source: str, keys: list[str]) -> str:
+    """A level's groups, and the rows of those that are not safe."""
+    same = " AND ".join(f"r.{k} IS NOT DISTINCT FROM g.{k}" for k in keys)
+    return f"""
+g_{level} AS (
+  SELECT {', '.join(keys)}, count(DISTINCT id_aluno) AS alunos, count(*) FILTER (WHERE aluno_valido) AS validos,
+         {pct("coalesce(sum(peso_aluno) FILTER (WHERE aluno_valido AND alfabetizado), 0)", "sum(peso_aluno) FILTER (WHERE aluno_valido)")} AS taxa_ponderada,
+         avg(proficiencia) FILTER (WHERE aluno_valido) AS proficiencia_media,
+         count(DISTINCT id_aluno) FILTER (WHERE aluno_valido) >= 10 AND count(*) FILTER (WHERE aluno_valido AND alfabetizado) > 0
+           AND count(*) FILTER (WHERE aluno_valido AND NOT alfabetizado) > 0 AS segura
+  FROM {source} GROUP BY ALL),
+rest_{level} AS (SELECT r.* FROM {source} r JOIN g_{level} g ON {same} WHERE NOT g.segura)"""
+
+
+_RELEASE = {"escola": 5, "municipio": 4, "uf": 3, "brasil": 2}
+_SOURCES = ["fa", "rest_escola", "rest_municipio", "rest_uf"]
+STUDENT_RELEASE_SQL = SILVER_CTES + ", " + ",".join(
+    _release_level(level, source, _RELEASE_KEYS[:n]) for (level, n), source in zip(_RELEASE.items(), _SOURCES)
+) + " UNION ALL ".join(
+    f"""
+SELECT ano, rede_codigo, '{level}' AS nivel, {', '.join(k if i < n else f'NULL::VARCHAR AS {k}' for i, k in enumerate(_RELEASE_KEYS) if i > 1)},
+       alunos, validos, taxa_ponderada, proficiencia_media FROM g_{level} WHERE segura""" for level, n in _RELEASE.items())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from litlake.functions.columns import nan_to_null
+from litlake.operators.ranking import latest_per_group
+
 ADDRESS = ["ano", "id_municipio", "serie", "rede"]
 # Targets are addressed by vintage, municipality and network text.
 TARGET_ADDRESS = ["ano", "id_municipio", "rede"]
@@ -84,3 +87,22 @@ def feed_profile(events: DataFrame, late_after_hours: float = 24.0) -> DataFrame
         )
         .orderBy("fonte", "tipo")
     )
+
+
+def disputed_values(events: DataFrame) -> DataFrame:
+    """Published values on which sources contradict each other: one row per
+    value and source with what the source said last, ``vigente`` marking the one
+    in force. A removal says that there is no value.
+
+    Events are reduced to one per value and source first, redeliveries with
+    them; the window holds the sources of one value."""
+    value = ["tabela", *ADDRESS, "campo"]
+    said = events.withColumn("valor", F.when(F.col("tipo") != "remocao", nan_to_null("valor")))
+    last = latest_per_group(said, [*value, "fonte"], ["publicado_em", "id_evento"], ["valor"])
+    own = Window.partitionBy(*value)
+    given, sources = F.count("valor").over(own), F.count("*").over(own)
+    differ = (F.min("valor").over(own) != F.max("valor").over(own)) | ((given > 0) & (given < sources))
+    moment = F.struct("publicado_em", "id_evento")
+    marked = last.select("*", F.coalesce(differ, F.lit(False)).alias("_differ"), (moment == F.max(moment).over(own)).alias("vigente"))
+    return marked.where("_differ").select(
+        "tabela", "ano", "id_municipio", "rede", "serie", "campo", "fonte", "valor", "publicado_em", "id_evento", "vigente")

@@ -56,3 +56,18 @@ TARGET_VS_RESULT_CORRECTED_SQL = (
     + silver_ctes("municipios_corrigidos", "metas_municipios_corrigidas")[len("WITH"):]
     + "SELECT * FROM tvr"
 )
+
+DISPUTED_VALUES_SQL = """
+WITH e AS (
+  SELECT DISTINCT id_evento, publicado_em, fonte, tabela, ano, id_municipio, rede, serie, campo,
+         CASE WHEN tipo <> 'remocao' AND NOT isnan(valor) THEN valor END AS valor FROM retificacoes),
+said AS (
+  SELECT * FROM e QUALIFY row_number() OVER (
+    PARTITION BY tabela, ano, id_municipio, rede, serie, campo, fonte ORDER BY publicado_em DESC, id_evento DESC) = 1),
+disputed AS (
+  SELECT tabela, ano, id_municipio, rede, serie, campo, max((publicado_em, id_evento)) AS newest FROM said
+  GROUP BY ALL HAVING count(DISTINCT coalesce(valor::VARCHAR, 'none')) > 1)
+SELECT s.tabela, s.ano, s.id_municipio, s.rede, s.serie, s.campo, s.fonte, s.valor, s.publicado_em, s.id_evento,
+       s.id_evento = d.newest[2] AS vigente
+FROM said s JOIN disputed d ON s.tabela = d.tabela AND s.ano = d.ano AND s.id_municipio = d.id_municipio AND s.rede = d.rede
+  AND s.serie IS NOT DISTINCT FROM d.serie AND s.campo = d.campo"""

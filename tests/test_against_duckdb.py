@@ -69,6 +69,10 @@ CASES = {
     "corrections_merge": (jobs.corrections_merge, CS.CORRECTIONS_MERGE_SQL),
     "corrections_merge_targets": (jobs.corrections_merge_targets, CS.CORRECTIONS_MERGE_TARGETS_SQL),
     "corrections_feed_profile": (jobs.corrections_feed_profile, CS.CORRECTIONS_FEED_PROFILE_SQL),
+    "attainment_certainty": (jobs.attainment_certainty, A.ATTAINMENT_CERTAINTY_SQL),
+    "inequality_sources": (jobs.inequality_sources, A.INEQUALITY_SOURCES_SQL),
+    "student_release": (jobs.student_release, A.STUDENT_RELEASE_SQL),
+    "disputed_values": (jobs.disputed_values, CS.DISPUTED_VALUES_SQL),
     "target_vs_result_corrected": (jobs.target_vs_result_corrected, CS.TARGET_VS_RESULT_CORRECTED_SQL),
 }
 
