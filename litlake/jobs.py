@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from litlake import schemas
 from litlake.config import DEFAULT
 from litlake.plans import (
-    analytics, audits, corrections, expectations, gold, groups, levels, models, named, profiling, publish, quality, scorecard, silver, students, volumes,
+    analytics, audits, corrections, expectations, gold, groups, housekeeping, levels, models, named, profiling, publish, quality, scorecard, silver, students, volumes,
 )
 from litlake.plans import lake_run as lake
 from litlake.session import lake_root, new_run_id
@@ -614,6 +614,13 @@ def corrections_landing(spark: SparkSession, root: str) -> DataFrame:
     return stream_corrections.landed_events(spark, folders)
 
 
+def tidy_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Archive older copies of the tables that ``bronze_ingest`` landed, and
+    merge the small files that ``corrections_landing`` wrote."""
+    corrections = stream_corrections.CorrectionsFolders(_stream_folder(spark, "retificacoes", root))
+    return housekeeping.tidy(spark, f"{lake_root(spark)}/bronze", corrections)
+
+
 def stream_corrections_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corrections feed into per-day counts and worst delays."""
     folders = stream_corrections.CorrectionsFolders(_stream_folder(spark, "retificacoes", root))

@@ -21,6 +21,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def complete_snapshots(spark: SparkSession, table_folder: str) -> list[str]:
+    """Run ids of all complete snapshots below a table folder, oldest first."""
+    return [n for n in list_folders(spark, table_folder) if is_complete(spark, f"{table_folder.rstrip('/')}/{n}")]
+
+
 def latest_snapshot(spark: SparkSession, table_folder: str) -> str | None:
     """Newest complete snapshot below a table folder (run ids sort by time),
     or None."""
@@ -86,6 +91,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it is absent)."""
     jvm = spark.sparkContext._jvm

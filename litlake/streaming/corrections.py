@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from litlake import schemas
 from litlake.sources.tables import stream_table
 from litlake.sources.tables import list_folders
-from litlake.streaming.sinks import BATCH_COLUMN, history_paths, read_batches, read_paths, write_batch, write_history
+from litlake.streaming.sinks import BATCH_COLUMN, history_paths, read_batches, read_merged, read_paths, write_batch, write_history
 
 #: Event ids that share a folder of landed ids.
 ID_RANGE = 100_000
@@ -124,7 +124,7 @@ def run_corrections_stream(
 
 def landed_events(spark: SparkSession, folders: CorrectionsFolders) -> DataFrame:
     """The landed table: every distinct event once, all thirteen columns."""
-    return read_batches(spark, folders.landed, schemas.BRONZE["retificacoes"]).select(*EVENT_COLUMNS)
+    return read_merged(spark, folders.landed, schemas.BRONZE["retificacoes"]).select(*EVENT_COLUMNS)
 
 
 def daily_counts(spark: SparkSession, folders: CorrectionsFolders) -> DataFrame:

@@ -7,11 +7,13 @@ behind has no marker and is never read. So the output holds every batch
 exactly once, on file systems without atomic moves as well.
 
 What later batches must read again can be merged in tiers, so that the folders
-a batch looks into grow with the logarithm of their number only.
+a batch looks into grow with the logarithm of their number only. The output
+itself can be merged as well, for readers of the whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,13 @@ from pyspark.sql.types import LongType, StructType
 
 from litlake.session import new_run_id
 from litlake.sources.lake import write_snapshot
-from litlake.sources.tables import latest_snapshot, list_folders
+from litlake.sources.tables import folder_bytes, latest_snapshot, list_folders
 
 BATCH_COLUMN = "lote"
 #: Batches that are merged into one folder, and such folders into one again.
 MERGE = 20
+#: Size of the files that merged output is written in.
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def _batch_folder(folder: str, batch_id: int) -> str:
@@ -65,6 +69,51 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType, after: in
     return read_paths(spark, [*batch_paths(spark, folder, after).values()], schema)
 
 
+def _merged(folder: str) -> str:
+    return f"{folder.rstrip('/')}-unidos"
+
+
+def merged_paths(spark: SparkSession, folder: str) -> tuple[list[str], int]:
+    """Folders of merged batches, and the first batch that is not in them. Each
+    is named for its first and last batch, and the next one starts where it ends,
+    so of two merges that ran at the same time only one is read."""
+    ends: dict[int, list[int]] = {}
+    for name in list_folders(spark, _merged(folder)):
+        first, last = map(int, name.split("-"))
+        ends.setdefault(first, []).append(last)
+    found, first = [], 0
+    while first in ends:
+        for last in sorted(ends[first], reverse=True):
+            path = latest_snapshot(spark, f"{_merged(folder)}/{first:010d}-{last:010d}")
+            if path:
+                found.append(path)
+                first = last + 1
+                break
+        else:
+            break
+    return found, first
+
+
+def read_merged(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All rows written so far, from merged batches as far as there are any."""
+    merged, first = merged_paths(spark, folder)
+    return read_paths(spark, [*merged, *batch_paths(spark, folder, first - 1).values()], schema)
+
+
+def merge_batches(spark: SparkSession, folder: str, schema: StructType) -> bool:
+    """Write the batches since the last merge together, in few files. The single
+    batches stay, so that a replayed one is still known; returns False when there
+    is nothing to merge."""
+    _, first = merged_paths(spark, folder)
+    batches = batch_paths(spark, folder, first - 1)
+    if len(batches) < 2:
+        return False
+    files = math.ceil(sum(folder_bytes(spark, path) for path in batches.values()) / FILE_BYTES)
+    rows = read_paths(spark, [*batches.values()], schema).coalesce(max(1, files))
+    write_snapshot(rows, f"{_merged(folder)}/{first:010d}-{max(batches):010d}/{new_run_id()}")
+    return True
+
+
 def _tier(folder: str, level: int) -> str:
     return f"{folder.rstrip('/')}-{level}" if level else folder
 

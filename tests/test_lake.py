@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from litlake import jobs, schemas
-from litlake.plans import lake_run, named, publish, quality, silver
+from litlake.plans import housekeeping, lake_run, named, publish, quality, silver
 from litlake.sources import bronze, catalog, lake
 from litlake.sources.lake import table_location
+from litlake.streaming import corrections as sc
 from tests.conftest import assert_same_rows
 from tests.conftest import folder as folder_path
+from tests.test_streaming import split_table
 
 RAW6 = ["municipios", "alfabetizacao", "alunos", "metas_municipios", "metas_uf", "metas_brasil"]
 
@@ -326,3 +328,53 @@ def test_jobs_write_the_tables_they_report(spark, data_dir):
     for job, table in ((jobs.corrections_merge, "municipios_retificados"), (jobs.quarantine_rows, "quarentena")):
         assert job(spark, root).count() == spark.table(f"silver.{table}").count()
     assert jobs.rule_volume(spark, root).first().silver == spark.table("silver.fato_indicador_municipio").count()
+
+
+def test_housekeeping_changes_nothing_for_readers(spark, data_dir, scratch):
+    root, landed = folder_path(data_dir, "odd"), f"{scratch}/bronze"
+    small = spark.read.parquet(f"{root}/dicionario.parquet").limit(3)
+    bronze.land_table(spark, small, landed, "dicionario", "20200101T000000Z-a", database=None)
+    os.makedirs(f"{landed}/dicionario/20200102T000000Z-stopped")  # never completed, so no copy
+    for _ in range(2):
+        bronze.ingest(spark, root, landed, ["dicionario", "municipios"], database=None)
+
+    source, folders = f"{scratch}/in", sc.CorrectionsFolders(f"{scratch}/out")
+    split_table(f"{root}/retificacoes.parquet", f"{source}/retificacoes", 4, arrival="recebido_em")
+    later = f"{source}/retificacoes/part-0003.parquet"
+    os.rename(later, f"{scratch}/later.parquet")
+    stream = lambda: sc.run_corrections_stream(spark, source, folders, layout="folder", max_files=1)
+    stream()
+    rows = lambda: sorted(map(repr, sc.landed_events(spark, folders).collect()))
+    before = rows()
+
+    tidy = lambda: {r.tabela: tuple(r)[1:] for r in housekeeping.tidy(
+        spark, landed, folders, ["dicionario", "municipios"], archive="archive_t").collect()}
+    first = tidy()
+    assert first["dicionario"][1:3] == (1, 2) and first["municipios"][1:3] == (1, 1)
+    assert first["dicionario"][0] == spark.read.parquet(f"{root}/dicionario.parquet").count()
+    assert first["retificacoes"][:3] == (len(before), 1, 0)
+    assert first["retificacoes"][3] >= 3 and first["retificacoes"][4] == 1
+    assert rows() == before
+    old = spark.table("archive_t.dicionario_20200101t000000z_a")
+    assert sorted(map(repr, old.collect())) == sorted(map(repr, small.collect()))
+    assert len(spark.catalog.listTables("archive_t")) == 3
+    again = tidy()
+    assert again["retificacoes"] == (len(before), 1, 0, 1, 1) and again["dicionario"] == first["dicionario"]
+
+    os.rename(f"{scratch}/later.parquet", later)  # the stream goes on after the merge
+    stream()
+    events = spark.read.parquet(f"{root}/retificacoes.parquet").select("id_evento").distinct().count()
+    assert len(rows()) == events > len(before)
+    with pytest.raises(ValueError):
+        housekeeping.archive_copies(spark, landed, "dicionario", keep=0)
+
+
+def test_tidying_what_the_jobs_landed(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        jobs.bronze_ingest(spark, root)
+    tidied = {r.tabela: r for r in jobs.tidy_lake(spark, root).collect()}
+    assert set(tidied) == {*schemas.BRONZE_SOURCES, "retificacoes"}
+    assert all(r.copias == 1 for r in tidied.values())
+    assert all(tidied[n].arquivadas >= 1 for n in schemas.BRONZE_SOURCES)
+    assert tidied["alunos"].linhas == spark.read.parquet(f"{root}/alunos.parquet").count()
