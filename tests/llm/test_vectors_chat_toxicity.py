@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from litlake.llm import chat, grid_join, topk, toxicity
@@ -40,11 +41,12 @@ def test_top_products(spark, monkeypatch):
     assert topk.top_products(given.where("false"), F.lit(True)).count() == 0
 
 
-def test_near_duplicate_vectors(spark, monkeypatch):
-    monkeypatch.setattr(grid_join, "BLOCK_ROWS", 16)
+@pytest.mark.parametrize("kind", ["double", "float"])
+def test_near_duplicate_vectors(spark, monkeypatch, kind):
+    monkeypatch.setattr(grid_join, "BLOCK_BYTES", 16 * 6 * 8)
     monkeypatch.setattr(grid_join, "PART_ROWS", 5)
     monkeypatch.setattr(grid_join, "FAN_OUT", 2)
-    given = spark.createDataFrame(vectors(), "vec_id long, embedding array<double>, node string")
+    given = spark.createDataFrame(vectors(), f"vec_id long, embedding array<{kind}>, node string")
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in vectors() if usable(v) and any(v)}
     links = {i: {j for j in unit if j != i and len(unit[j]) == len(unit[i]) and unit[i] @ unit[j] >= 0.9} for i in unit}
     root = {i: i for i, *_ in vectors()}
