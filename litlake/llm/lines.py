@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litlake.llm.names import unused
+
 #: ASCII white space, stripped from both ends of a line.
 BLANK = b" \t\n\v\f\r"
 #: Stands for a missing document id: smaller than every other.
@@ -126,8 +128,9 @@ def drop_repeated_lines(
     with the same id count as one document; a null id is one more id, the
     smallest."""
     bitmaps = keep_bitmaps(documents, min_length, min_documents, id, text)
-    bitmaps = bitmaps.toDF("_doc", "_own", "_dropped", "_keep")
-    same = (F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)) == F.col("_doc")) & (F.xxhash64(text) == F.col("_own"))
+    doc, own, dropped, keep = unused(documents.columns, "_doc", "_own", "_dropped", "_keep")
+    bitmaps = bitmaps.toDF(doc, own, dropped, keep)
+    same = (F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)) == F.col(doc)) & (F.xxhash64(text) == F.col(own))
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
@@ -139,11 +142,11 @@ def drop_repeated_lines(
         return pd.Series([cut(t, b) if b else None for t, b in zip(texts, bitmaps)], dtype="object")
 
     joined = documents.join(bitmaps, same, "left")
-    touched = F.col("_keep").isNotNull()
+    touched = F.col(keep).isNotNull()
     lines = F.size(F.split(text, "\n", -1))
     return joined.select(
         *[c for c in documents.columns if c not in (text, "n_lines", "n_dropped")],
-        F.when(touched, kept(F.when(touched, F.col(text)), "_keep")).otherwise(F.col(text)).alias(text),
+        F.when(touched, kept(F.when(touched, F.col(text)), keep)).otherwise(F.col(text)).alias(text),
         F.when(F.isnull(text), 1).otherwise(lines).cast("long").alias("n_lines"),
-        F.coalesce("_dropped", F.lit(0)).alias("n_dropped"),
+        F.coalesce(dropped, F.lit(0)).alias("n_dropped"),
     )

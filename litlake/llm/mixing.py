@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litlake.llm.names import unused
+
 #: Words are parted by ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_START = r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])"
@@ -173,14 +175,15 @@ def mixed_documents(
     order = Window.partitionBy("row", "copy").orderBy("block")
     stretches = copies.withColumn("stretch", F.col("block") - F.row_number().over(order))
     stretches = stretches.groupBy("row", "copy", "stretch", "own", "other", "size")
-    stretches = stretches.agg(F.min("from").alias("_from"), F.max("until").alias("_until"))
-    stretches = stretches.select(F.col("own").alias("_own"), F.col("other").alias("_other"), F.col("size").alias("_size"), "_from", "_until")
-    keyed = documents.withColumn("_own", F.xxhash64(id, text)).withColumn("_other", F.xxhash64(text, id))
+    own, other, size, first, end, n = unused(documents.columns, "_own", "_other", "_size", "_from", "_until", "_n")
+    stretches = stretches.agg(F.min("from").alias(first), F.max("until").alias(end))
+    stretches = stretches.select(F.col("own").alias(own), F.col("other").alias(other), F.col("size").alias(size), first, end)
+    keyed = documents.withColumn(own, F.xxhash64(id, text)).withColumn(other, F.xxhash64(text, id))
     # Rows that are repeated have stretches of their own; their text is needed once.
-    alike = Window.partitionBy("_own", "_other").orderBy("_own")
-    once = keyed.withColumn("_n", F.row_number().over(alike)).where("_n = 1").drop("_n")
+    alike = Window.partitionBy(own, other).orderBy(own)
+    once = keyed.withColumn(n, F.row_number().over(alike)).where(F.col(n) == 1).drop(n)
     words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), WORD_START)
-    part = F.array_join(F.slice(words, (F.col("_from") + 1).cast("int"), (F.col("_until") - F.col("_from")).cast("int")), "")
-    whole = (F.col("_from") == 0) & (F.col("_until") == F.col("_size"))
-    joined = once.join(stretches, ["_own", "_other"])
+    part = F.array_join(F.slice(words, (F.col(first) + 1).cast("int"), (F.col(end) - F.col(first)).cast("int")), "")
+    whole = (F.col(first) == 0) & (F.col(end) == F.col(size))
+    joined = once.join(stretches, [own, other])
     return joined.withColumn(text, F.when(whole, F.col(text)).otherwise(part)).select(documents.columns)

@@ -202,9 +202,10 @@ def remove_repeats(documents: DataFrame, length: int = 400, text: str = "text")
     Matches never cross documents and are judged on the texts as given. All
     columns are returned but the text, and ``n_bytes``, ``n_removed``,
     ``n_spans`` (unbroken removed ranges) and ``kept``, the bytes that are
-    left, which may begin or end within a character. A null text is an empty
-    one; repeated rows repeat each other's strings."""
-    others = [c for c in documents.columns if c != text]
+    left, which may begin or end within a character. Columns that have one of
+    these names are replaced. A null text is an empty one; repeated rows repeat
+    each other's strings."""
+    others = [c for c in documents.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     filled = F.coalesce(F.col(text), F.lit(""))
     own = F.struct(*others) if others else F.lit(None)
     texts = documents.select(

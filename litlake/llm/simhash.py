@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litlake.llm.components import connected_components, spanning_links
+from litlake.llm.names import unused
 
 #: Fingerprints of one bucket that a task compares with each other at a time.
 TILE = 2048
@@ -149,6 +150,7 @@ def keep_one_per_group(
     with the smallest id (of several texts under one id, the one with the
     smallest hash), with all its columns."""
     groups = _grouped(documents, words, max_bits, id, text)
-    kept = groups.select(F.col("first.*")).distinct().toDF("_missing", "_id", "_hash")
-    same = F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    missing, own, digest = unused(documents.columns, "_missing", "_id", "_hash")
+    kept = groups.select(F.col("first.*")).distinct().toDF(missing, own, digest)
+    same = F.col(id).eqNullSafe(F.col(own)) & (F.xxhash64(text) == F.col(digest))
     return documents.join(kept, same, "left_semi").dropDuplicates([id, text])

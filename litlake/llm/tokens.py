@@ -31,6 +31,16 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def check_supported(tokenizer: dict) -> None:
+    """Raise unless texts are cut and merged as here: byte-level BPE with the
+    usual pre-tokens and no changes to the text before."""
+    model, split = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    altered = [k for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges") if model.get(k)]
+    if model.get("type", "BPE") != "BPE" or tokenizer.get("normalizer") or not plain or altered:
+        raise ValueError("only byte-level BPE vocabularies without a normalizer and with the usual pre-tokens are supported")
+
+
 class PairRanks:
     """Merge ranks of a vocabulary file as sorted arrays, so that a whole
     array of symbol pairs is looked up at once."""
@@ -38,6 +48,7 @@ class PairRanks:
     NONE = np.iinfo(np.int32).max
 
     def __init__(self, tokenizer: dict):
+        check_supported(tokenizer)
         vocab = tokenizer["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
         pairs = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], dtype=np.int64)
@@ -144,7 +155,7 @@ def count_tokens(texts: DataFrame, tokenizer_path: str, text: str = "text", outp
     """Add the number of tokens of every whole text.
 
     ``tokenizer_path`` is a byte-level BPE vocabulary in the JSON format of
-    the ``tokenizers`` library, read on the driver. No begin, end or padding
+    the ``tokenizers`` library, read on the driver; others raise ValueError. No begin, end or padding
     tokens are counted; a special string inside a text is one token, as that
     library treats it. A null or empty text has 0 tokens. Other columns pass
     through; an existing column named ``output`` is replaced.

@@ -44,6 +44,27 @@ def test_token_counts_equal_the_library(documents, nothing):
     assert tokens.count_tokens(nothing, path).count() == 0
 
 
+def test_other_kinds_of_vocabulary_are_refused():
+    model = {"type": "BPE", "vocab": {}, "merges": []}
+    split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    tokens.check_supported({"model": model, "pre_tokenizer": split})
+    for change in ({"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": None}, {"pre_tokenizer": split | {"add_prefix_space": True}},
+                   {"model": model | {"end_of_word_suffix": "</w>"}}, {"model": model | {"type": "Unigram"}}):
+        with pytest.raises(ValueError):
+            tokens.check_supported({"model": model, "pre_tokenizer": split} | change)
+
+
+def test_columns_named_like_internal_ones_pass_through(documents):
+    mine = ["_own", "_KEEP", "_dropped", "_id", "_hash", "_from", "_n"]
+    given = documents.withColumns({c: F.lit(c) for c in mine})
+    for change in (lines.drop_repeated_lines, simhash.keep_one_per_group, mixing.mixed_documents):
+        found = change(given)
+        assert found.select(mine).distinct().collect() == [tuple(mine)]
+        assert found.count() == change(documents).count()
+    again = repeats.remove_repeats(given.withColumns({"n_bytes": F.lit(-1), "kept": F.lit("x")}))
+    assert len(set(again.columns)) == len(again.columns) and again.where("n_bytes < 0").count() == 0
+
+
 def test_fingerprints_and_groups(documents, nothing):
     def fingerprint(text):
         words = WORDS((text or "").translate(LOWER))
