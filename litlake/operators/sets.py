@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,6 +76,18 @@ def period_pair(
     )
 
 
+def _surplus(df: DataFrame) -> DataFrame:
+    """Rows, distinct rows and their difference.
+
+    Where rows hardly repeat, hash aggregates would hold almost every row of a
+    task in memory. Rows are sorted instead, and the first of each kind is counted.
+    The first column should be a hash, which settles most comparisons."""
+    same = Window.partitionBy(*df.columns).orderBy(df.columns[0])
+    return df.select(F.row_number().over(same).alias("_vez")).agg(
+        F.count("*").alias("linhas"), F.count_if(F.col("_vez") == 1).alias("distintas"),
+    ).withColumn("excedentes", F.col("linhas") - F.col("distintas"))
+
+
 def surplus_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, distinct key tuples (NULL equal to NULL) and their difference.
 
@@ -87,6 +99,16 @@ def surplus_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("excedentes", F.col("linhas") - F.col("distintas"))
 
 
+def surplus_copies(df: DataFrame) -> DataFrame:
+    """Rows, distinct whole rows (NULL equal to NULL, NaN to NaN) and their
+    difference. Two 64-bit hashes stand for a row, so that wide tables need no
+    more memory or shuffle than narrow ones."""
+    columns = [F.col(c) for c in df.columns]
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    missing = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    return _surplus(df.select(F.xxhash64(missing, *columns).alias("_hash"), F.xxhash64(F.lit(1), missing, *columns).alias("_other")))
+
+
 def rows_in_repeated_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     """Total rows belonging to a key group of more than one row; rows whose
     key columns are all NULL are skipped. Partial aggregation per key keeps a

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from litlake import jobs
+from litlake.operators.sets import surplus_copies
 from litlake.plans.corrections import merge_corrections
 from litlake.sources.tables import read_table
 
@@ -73,3 +74,15 @@ def test_year_filters_reach_the_results_scan(spark, data_dir, scratch, job):
         [scan] = [s for s in scans(plan_of(job(spark, folder))) if "/municipios.parquet" in s]
         filters = re.search(rf"{kind}: \[(.*?)\], [A-Z]", scan).group(1)
         assert "ano" in filters and "2024" in filters
+
+
+def keyed_aggregates(df) -> list[str]:
+    return re.findall(r"Aggregate\(keys=\[([^\]]+)\]", plan_of(df))
+
+
+def test_surplus_copies_are_counted_without_holding_rows(spark):
+    nan = float("nan")
+    rows = [(0.0, None, "a"), (-0.0, None, "a"), (nan, "a", None), (nan, "a", None), (None, "a", None), (None, None, "a")]
+    counted = surplus_copies(spark.createDataFrame(rows, "x double, y string, z string"))
+    assert tuple(counted.first()) == (6, 4, 2)
+    assert keyed_aggregates(counted) == []
