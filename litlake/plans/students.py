@@ -79,20 +79,17 @@ def inequality_sources(students: DataFrame) -> DataFrame:
         "ano", "r.nivel", "r.grupos", F.round("r.v", 6).alias("variancia"), F.round(C.percent(F.col("r.v"), F.col("total")), 6).alias("percentual"))
 
 
-def _groups(students: DataFrame, keys: list[str], smallest: int) -> DataFrame:
-    """Measures of each group and whether it hides every child in it."""
-    literate = _valid() & F.coalesce(F.col("alfabetizado"), F.lit(False))
-    failed = _valid() & ~F.coalesce(F.col("alfabetizado"), F.lit(True))
-    per_child = students.groupBy(*keys, "id_aluno").agg(
-        C.count_where(_valid()).alias("validos"), F.bool_or(literate).alias("sim"), F.bool_or(failed).alias("nao"),
-        C.sum_where(F.col("peso_aluno"), _valid()).alias("peso"), C.sum_where(F.col("peso_aluno"), literate).alias("peso_sim"),
-        C.sum_where(F.col("proficiencia"), _valid()).alias("pontos"), F.count(F.when(_valid(), F.col("proficiencia"))).alias("provas"))
+def _per_child(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group and child, from test rows or from finer groups' children."""
+    sums = [F.sum(c).alias(c) for c in ("validos", "peso", "peso_sim", "pontos", "provas")]
+    return rows.groupBy(*keys, "id_aluno").agg(F.bool_or("sim").alias("sim"), F.bool_or("nao").alias("nao"), *sums)
+
+
+def _totals() -> dict[str, Column]:
+    """Aggregates over the children of a group."""
     tested = F.count(F.when(F.col("validos") > 0, F.col("id_aluno")))
-    return per_child.groupBy(*keys).agg(
-        F.count("id_aluno").alias("alunos"), F.sum("validos").alias("validos"),
-        C.percent(F.coalesce(F.sum("peso_sim"), F.lit(0.0)), F.sum("peso")).alias("taxa_ponderada"),
-        F.try_divide(F.sum("pontos"), F.sum("provas")).alias("proficiencia_media"),
-        ((tested >= smallest) & F.bool_or("sim") & F.bool_or("nao")).alias("segura"))
+    return {"alunos": F.count("id_aluno"), "testados": tested, "ha_sim": F.bool_or("sim"), "ha_nao": F.bool_or("nao")} | {
+        f"t_{c}": F.sum(c) for c in ("validos", "peso", "peso_sim", "pontos", "provas")}
 
 
 def student_release(students: DataFrame, smallest: int = 10) -> DataFrame:
@@ -101,15 +98,34 @@ def student_release(students: DataFrame, smallest: int = 10) -> DataFrame:
     students of all other groups are pooled one level up, and those left over at
     the end are not published.
 
-    A level's groups, one row each, are kept before the next is formed, so each
-    level reads the students again but shuffles only those not yet published."""
-    names = ["brasil", "uf", "municipio", "escola"]
-    rest, keys, released = students, RELEASE_KEYS, []
-    for level in reversed(names):
-        groups = _groups(rest, keys, smallest).checkpoint()
+    All test rows are shuffled once, to their school. What is kept of that is one
+    row for each safe school and the children of the others; only these children
+    are read and shuffled again for the wider levels."""
+    literate = _valid() & F.coalesce(F.col("alfabetizado"), F.lit(False))
+    failed = _valid() & ~F.coalesce(F.col("alfabetizado"), F.lit(True))
+    tests = students.select(*RELEASE_KEYS, "id_aluno", "aluno_valido", "alfabetizado", "peso_aluno", "proficiencia")
+    measured = tests.repartition(*RELEASE_KEYS).select(
+        *RELEASE_KEYS, "id_aluno", literate.alias("sim"), failed.alias("nao"), _valid().cast("int").alias("validos"),
+        F.when(_valid(), F.col("peso_aluno")).alias("peso"), F.when(literate, F.col("peso_aluno")).alias("peso_sim"),
+        F.when(_valid(), F.col("proficiencia")).alias("pontos"),
+        (_valid() & F.col("proficiencia").isNotNull()).cast("int").alias("provas"))
+    safe = (F.col("testados") >= smallest) & F.col("ha_sim") & F.col("ha_nao")
+    school = Window.partitionBy(*RELEASE_KEYS)
+    totals = {name: total.over(school) for name, total in _totals().items()}
+    schools = _per_child(measured, RELEASE_KEYS).withColumns(totals | {"primeiro": F.min("id_aluno").over(school)})
+    schools = schools.withColumn("segura", safe).where(~F.col("segura") | (F.col("id_aluno") == F.col("primeiro"))).checkpoint()
+    released = [schools.where("segura").withColumn("nivel", F.lit("escola"))]
+    rest, keys = schools.where("not segura").drop(*totals, "primeiro", "segura"), RELEASE_KEYS[:-1]
+    for level in ("municipio", "uf", "brasil"):
+        groups = _per_child(rest, keys).groupBy(*keys).agg(*[total.alias(name) for name, total in _totals().items()])
+        groups = groups.withColumn("segura", safe).checkpoint()
         released.append(groups.where("segura").withColumn("nivel", F.lit(level)))
         unsafe = groups.where("not segura").select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         rest, keys = rest.join(unsafe, same, "left_semi"), keys[:-1]
-    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), released)
-    return every.select("ano", "rede_codigo", "nivel", *RELEASE_KEYS[2:], "alunos", "validos", "taxa_ponderada", "proficiencia_media")
+    columns = [*RELEASE_KEYS, "nivel", *_totals()]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [r.select(*[c for c in columns if c in r.columns]) for r in released])
+    return every.select(
+        "ano", "rede_codigo", "nivel", *RELEASE_KEYS[2:], "alunos", F.col("t_validos").alias("validos"),
+        C.percent(F.coalesce("t_peso_sim", F.lit(0.0)), F.col("t_peso")).alias("taxa_ponderada"),
+        F.try_divide("t_pontos", "t_provas").alias("proficiencia_media"))

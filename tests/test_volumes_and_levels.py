@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from litlake import jobs, schemas
 from litlake.plans import levels, silver, volumes
 from litlake.plans.corrections_sql import TARGET_VS_RESULT_CORRECTED_SQL
+from litlake.plans.students import student_release
 from litlake.sources.tables import read_table
 from tests.conftest import duck, folder
 
@@ -89,3 +90,25 @@ def test_without_published_levels_all_are_equal(spark):
     raw = results.select("*", *[F.lit(None).cast("double").alias(f"proporcao_aluno_{c}") for c in LEVELS])
     row = levels.level_distribution_estimate(silver.fact_indicator_municipality(raw)).first()
     assert [row[c] for c in LEVELS] == pytest.approx([100 / 9] * 9)
+
+
+def test_release_reads_every_test_once(spark):
+    """Schools of 12, 8 and 1 children: the first is published, the others only together."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(child):
+        read.add(1)
+        return child
+
+    sizes = {"a": 12, "b": 8, "c": 1, "d": 3}
+    rows = [(2024, "3", "SP", "35" if school < "d" else None, school, f"{school}{n}", True, n % 2 == 0, 700.0 + n, 1.0)
+            for school, size in sizes.items() for n in range(size)]
+    tests = spark.createDataFrame(
+        rows, "ano int, rede_codigo string, sigla_uf string, id_municipio string, id_escola string, id_aluno string,"
+        " aluno_valido boolean, alfabetizado boolean, proficiencia double, peso_aluno double")
+    found = student_release(tests.withColumn("id_aluno", seen("id_aluno")), smallest=9).collect()
+    assert {(r.nivel, r.id_municipio, r.id_escola, r.alunos, r.validos) for r in found} == {
+        ("escola", "35", "a", 12, 12), ("municipio", "35", None, 9, 9)}
+    assert {r.nivel: round(r.taxa_ponderada, 6) for r in found} == {"escola": 50.0, "municipio": 55.555556}
+    assert read.value == len(rows)
