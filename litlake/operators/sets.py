@@ -89,14 +89,8 @@ def _surplus(df: DataFrame) -> DataFrame:
 
 
 def surplus_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows, distinct key tuples (NULL equal to NULL) and their difference.
-
-    Counting ``DISTINCT struct(...)`` keeps tuples with NULL members, which
-    ``count(DISTINCT a, b)`` would skip."""
-    return df.agg(
-        F.count("*").alias("linhas"),
-        F.count_distinct(F.struct(*[F.col(k) for k in keys])).alias("distintas"),
-    ).withColumn("excedentes", F.col("linhas") - F.col("distintas"))
+    """Rows, distinct key tuples (NULL equal to NULL) and their difference."""
+    return _surplus(df.select(F.xxhash64(*keys).alias("_hash"), *keys))
 
 
 def surplus_copies(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from litlake import jobs
-from litlake.operators.sets import surplus_copies
+from litlake.operators.sets import surplus_copies, surplus_rows
 from litlake.plans.corrections import merge_corrections
 from litlake.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def test_surplus_copies_are_counted_without_holding_rows(spark):
     counted = surplus_copies(spark.createDataFrame(rows, "x double, y string, z string"))
     assert tuple(counted.first()) == (6, 4, 2)
     assert keyed_aggregates(counted) == []
+
+
+def test_surplus_rows_are_counted_without_holding_keys(spark):
+    counted = surplus_rows(spark.createDataFrame([(1, None), (1, None), (None, "a"), (1, "a")], "x int, y string"), ["x", "y"])
+    assert tuple(counted.first()) == (4, 3, 1)
+    assert keyed_aggregates(counted) == []
