@@ -135,6 +135,24 @@ def test_repeated_strings(documents, nothing, monkeypatch, many):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("many", [repeats.MANY, 3])
+def test_passages_more_common_than_a_batch_is_long(spark, monkeypatch, many):
+    monkeypatch.setattr(repeats, "MANY", many)
+    pick = random.Random(4)
+    letters = lambda n: "".join(pick.choices("abcdefgh", k=n))
+    passage = letters(450)
+    # Made-up texts; the capitals end the passage at the same place in each.
+    rows = [(letters(400) + edge + passage + edge + letters(400),) for edge in "ABCDEFGHIJKLMNOPQRST"]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 4)
+    try:
+        found = repeats.remove_repeats(spark.createDataFrame(rows, "text string")).select("n_removed", "n_spans").collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert found == [(450, 1)] * len(rows)
+
+
 def test_strings_around_a_common_passage_are_dealt_out(spark):
     pick = random.Random(3)
     letters = lambda n: "".join(pick.choices("abcdefgh", k=n))
